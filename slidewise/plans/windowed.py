@@ -127,6 +127,31 @@ def recompute_window_range_frame(readings: DataFrame, from_ms: int, to_ms: int)
                      (F.col("window_start") < F.timestamp_millis(F.lit(to_ms))))
 
 
+def recompute_window_range(spark: SparkSession, data_dir: str, from_ms: int | None = None,
+                           to_ms: int | None = None, results_path: str | None = None) -> DataFrame:
+    """Recompute the shipped averages of windows starting in ``[from_ms, to_ms)`` and
+    replace that range in the results table (insert, update and delete); rows
+    outside the range stay as they are.
+
+    Without explicit bounds the range is the whole span of the data, so the
+    job recomputes every window.
+    """
+    from slidewise.session import run_dir
+    from slidewise.sinks.tables import merge_by_key
+
+    readings = conformed(spark, data_dir)
+    if from_ms is None or to_ms is None:
+        lo, hi = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
+        from_ms = (lo - lo % SLIDE_MS) - SIZE_MS if from_ms is None else from_ms
+        to_ms = (hi - hi % SLIDE_MS) + SLIDE_MS if to_ms is None else to_ms
+    fresh = recompute_window_range_frame(readings, from_ms, to_ms)
+    path = results_path or run_dir(spark, "window-results")
+    in_range = ((F.col("window_start") >= F.timestamp_millis(F.lit(from_ms))) &
+                (F.col("window_start") < F.timestamp_millis(F.lit(to_ms))))
+    merge_by_key(spark, path, fresh, ["window_start"], delete_where=in_range)
+    return fresh
+
+
 def sliding_average_unit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unit-weight 3 s / 1 s average over the ts-events topic as a batch backfill.
 
