@@ -37,18 +37,23 @@ DEFAULT_ROWS_PER_BLOCK = 1 << 22
 def block_shift(df: DataFrame, column: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
     """Choose the right shift of ``column`` that gives about ``rows_per_block`` rows per block.
 
-    Runs one small aggregate (min, max and count of one column).  The shift
-    only sizes the blocks; every choice gives the same results.
+    The density is taken over the central 98% of values (approximate 1st and
+    99th percentiles), so a few far-off values (a timestamp of 0, a series
+    stamped in seconds) do not make every block too wide.  Runs one small
+    aggregate over one column; the shift only sizes blocks and never changes
+    results.
     """
-    row = df.agg(F.min(column), F.max(column), F.count(column)).first()
-    if row is None or not row[2]:
+    row = df.agg(F.percentile_approx(column, [0.01, 0.99], 1000), F.count(column)).first()
+    if row is None or not row[1] or row[0] is None:
         return 0
-    span = int(row[1]) - int(row[0]) + 1
-    per_block = span / row[2] * rows_per_block
+    lo, hi = int(row[0][0]), int(row[0][1])
+    span = hi - lo + 1
+    per_block = span / max(row[1] * 0.98, 1.0) * rows_per_block
     return max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
 
 
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
+                     lead_shift: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                      position: str | None = None, group_count: str | None = None,
                      sum_before: tuple[str, str] | None = None,
                      max_before: tuple[str, str] | None = None,
@@ -56,7 +61,13 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """Add order-dependent columns computed over the *earlier* rows of each group.
 
     ``order`` sorts rows within a group; its last column must be an integer
-    that is unique within the group (an arrival number or an offset).
+    that is unique within the group (an arrival number or an offset), and
+    ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
+    has leading columns, the first one is cut into coarse ranges of
+    ``2**lead_shift`` (computed when not given); a coarse range holding more
+    than ``rows_per_block`` rows is split further by the full leading values
+    and the shifted last column.  The list of such hot ranges has at most
+    rows / ``rows_per_block`` entries, so it is broadcast.
 
     * ``position``: name of a 0-based rank column.
     * ``group_count``: name of a column holding the group's row count.
@@ -67,9 +78,27 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     group, order = list(group), list(order)
     lead, tiebreak = order[:-1], order[-1]
-    blk = "_blk"
-    rows = df.withColumn(blk, F.shiftright(F.col(tiebreak), shift))
-    bkeys = group + lead + [blk]
+    rows = df
+    if lead:
+        if lead_shift is None:
+            lead_shift = block_shift(df, lead[0], rows_per_block)
+        types = dict(df.dtypes)
+        rows = rows.withColumn("_c1", F.shiftright(F.col(lead[0]).cast("long"), lead_shift))
+        hot = (rows.groupBy(*group, "_c1").agg(F.count(F.lit(1)).alias("_n"))
+               .where(F.col("_n") > rows_per_block).select(*group, "_c1", F.lit(True).alias("_hot")))
+        rows = rows.join(F.broadcast(hot), on=group + ["_c1"], how="left")
+        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
+        fine = []
+        for i, col in enumerate(lead):
+            rows = rows.withColumn(f"_f{i}", F.when(is_hot, F.col(col)).otherwise(F.lit(0).cast(types[col])))
+            fine.append(f"_f{i}")
+        rows = rows.withColumn("_blk", F.when(is_hot, F.shiftright(F.col(tiebreak), shift)).otherwise(F.lit(0)))
+        block_order = ["_c1"] + fine + ["_blk"]
+        rows = rows.drop("_hot")
+    else:
+        rows = rows.withColumn("_blk", F.shiftright(F.col(tiebreak), shift))
+        block_order = ["_blk"]
+    bkeys = group + block_order
 
     aggs: list[Column] = [F.count(F.lit(1)).alias("_bc")]
     if sum_before:
@@ -80,7 +109,7 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
         aggs.append(F.max_by(F.struct(*previous[0]), F.struct(*order)).alias("_bl"))
     blocks = rows.groupBy(*bkeys).agg(*aggs)
 
-    by_block = Window.partitionBy(*group).orderBy(*lead, blk)
+    by_block = Window.partitionBy(*group).orderBy(*block_order)
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
     prefix: list[Column] = [F.coalesce(F.sum("_bc").over(earlier_blocks), F.lit(0)).alias("_bo")]
     if group_count:
@@ -111,4 +140,4 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
         cols, name = previous
         out = out.withColumn(name, F.when(row_no == 1, F.col("_blp"))
                              .otherwise(F.lag(F.struct(*cols)).over(in_block)))
-    return out.drop(blk, "_bo", "_bsb", "_bmb", "_blp")
+    return out.drop(*block_order, "_bo", "_bsb", "_bmb", "_blp")
