@@ -15,6 +15,16 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """A path a file stream can read one landed table from.
+
+    The file source lists a folder or a glob; a glob that matches just the
+    table's file lets one landed file be replayed as a stream.  A folder of
+    landed files is passed as it is.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one landed table (``readings``, ``messages``, ``reading_lines`` or ``series``)."""
     schema = TABLE_SCHEMAS.get(name)
