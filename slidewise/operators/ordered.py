@@ -52,6 +52,24 @@ def block_shift(df: DataFrame, column: str, rows_per_block: int = DEFAULT_ROWS_P
     return max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
 
 
+def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> dict[str, int]:
+    """:func:`block_shift` for several columns from one aggregate (one scan)."""
+    aggs = []
+    for col in columns:
+        aggs += [F.percentile_approx(col, [0.01, 0.99], 1000), F.count(col)]
+    row = df.agg(*aggs).first()
+    out = {}
+    for k, col in enumerate(columns):
+        q, n = row[2 * k], row[2 * k + 1]
+        if not n or q is None:
+            out[col] = 0
+            continue
+        span = int(q[1]) - int(q[0]) + 1
+        per_block = span / max(n * 0.98, 1.0) * rows_per_block
+        out[col] = max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
+    return out
+
+
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
                      lead_shift: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                      position: str | None = None, group_count: str | None = None,

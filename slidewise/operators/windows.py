@@ -26,7 +26,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slidewise.operators.ordered import block_shift, with_order_stats
+from slidewise.operators.ordered import block_shifts, with_order_stats
 
 _UNITS_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
 
@@ -114,19 +114,27 @@ def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: i
 
 
 def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int, slide_ms: int,
-                     keys: Sequence[str] = (), shift: int | None = None) -> DataFrame:
-    """Fan rows out to their windows with ``position`` (0-based by time, then tiebreak) and ``window_count``."""
+                     keys: Sequence[str] = (), shift: int | None = None,
+                     time_shift: int | None = None) -> DataFrame:
+    """Fan rows out to their windows with ``position`` (0-based by time, then tiebreak) and ``window_count``.
+
+    ``shift`` and ``time_shift`` size the rank blocks of the tiebreak and
+    time columns; both are measured on ``df`` when not given.
+    """
     keys = list(keys)
-    if shift is None:
-        shift = block_shift(df, tiebreak)
+    if shift is None or time_shift is None:
+        measured = block_shifts(df, [tiebreak, time_col])
+        shift = measured[tiebreak] if shift is None else shift
+        time_shift = measured[time_col] if time_shift is None else time_shift
     placed = assign_windows(df, time_col, size_ms, slide_ms)
     return with_order_stats(placed, keys + ["window_start_ms"], [time_col, tiebreak], shift=shift,
-                            position="position", group_count="window_count")
+                            lead_shift=time_shift, position="position", group_count="window_count")
 
 
 def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestamp", value_col: str = "reading",
                      tiebreak: str = "seq", size: int | str = 3000, slide: int | str = 1000,
-                     keys: Sequence[str] = (), shift: int | None = None) -> DataFrame:
+                     keys: Sequence[str] = (), shift: int | None = None,
+                     time_shift: int | None = None) -> DataFrame:
     """Weighted average of ``value_col`` over sliding windows.
 
     Returns ``keys…, window_start, window_end, n_readings, weighted_avg``.
@@ -147,7 +155,7 @@ def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestam
         return stats.select(*keys, *window_bounds(F.col("window_start_ms"), size_ms),
                             F.col("n").alias("n_readings"), avg.alias("weighted_avg"))
     placed = window_positions(df.select(*keys, time_col, tiebreak, value_col), time_col, tiebreak,
-                              size_ms, slide_ms, keys, shift)
+                              size_ms, slide_ms, keys, shift, time_shift)
     w = weight(F.col(value_col), F.col("position"), F.col("window_count"))
     weighted = placed.select(*keys, "window_start_ms", F.col(value_col), w.alias("_w"))
     sums = weighted.groupBy(*keys, "window_start_ms").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.functions.payload import decode_reading
-from slidewise.operators.ordered import block_shift
+from slidewise.operators.ordered import block_shifts
 from slidewise.schema import DEFAULT_TOPIC
 from slidewise.session import apply_defaults
 from slidewise.sources.readings import valid_readings
@@ -21,7 +21,23 @@ def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seq_shift(spark: SparkSession, data_dir: str) -> int:
     """Block shift for ``seq`` from the raw table (a one-column scan)."""
-    return block_shift(read_table(spark, data_dir, "readings").select("seq"), "seq")
+    return order_shifts(spark, data_dir)[0]
+
+
+def order_shifts(spark: SparkSession, data_dir: str) -> tuple[int, int]:
+    """Block shifts for ``seq`` and ``timestamp``, from one scan of two raw columns.
+
+    They only size the blocks of the ordered statistics, so the raw table
+    (before de-duplication) is good enough and much cheaper to scan.
+    """
+    shifts = block_shifts(read_table(spark, data_dir, "readings").select("seq", "timestamp"), ["seq", "timestamp"])
+    return shifts["seq"], shifts["timestamp"]
+
+
+def rank_shifts(spark: SparkSession, data_dir: str) -> dict[str, int]:
+    """Keyword arguments ``shift`` and ``time_shift`` for the window rank plans."""
+    seq, ts = order_shifts(spark, data_dir)
+    return {"shift": seq, "time_shift": ts}
 
 
 def distinct_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slidewise.functions.noise import DEFAULT_SEED, gaussian
 from slidewise.functions.payload import encode_reading
 from slidewise.operators.ordered import block_shift, with_order_stats
-from slidewise.plans.common import conformed, seq_shift
+from slidewise.plans.common import conformed, order_shifts, seq_shift
 from slidewise.session import apply_defaults, run_dir
 from slidewise.sinks.topics import publish
 from slidewise.sources.registry import parse_registry, runnable_series
@@ -43,7 +43,8 @@ def random_walk(spark: SparkSession, data_dir: str, mean: float = 0.0, std: floa
 
 def _with_previous(spark: SparkSession, data_dir: str) -> DataFrame:
     finite = conformed(spark, data_dir).where(_finite())
-    return with_order_stats(finite, ["id"], ["timestamp", "seq"], shift=seq_shift(spark, data_dir),
+    seq, ts = order_shifts(spark, data_dir)
+    return with_order_stats(finite, ["id"], ["timestamp", "seq"], shift=seq, lead_shift=ts,
                             previous=(["seq", "reading"], "prev"))
 
 
@@ -60,16 +61,18 @@ def parse_series_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.select("series_id", "generator", "runnable", "reason", "mean", "std", "start")
 
 
-def _series_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per id: count, moments of readings and of successive differences, first reading."""
+def _series_features(spark: SparkSession, data_dir: str, quartiles: bool = False) -> DataFrame:
+    """Per id: count, moments of readings and of successive differences, first reading,
+    and optionally the quartiles of readings and of differences."""
     placed = _with_previous(spark, data_dir)
     diff = F.col("reading") - F.col("prev.reading")
-    return placed.groupBy("id").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("reading").alias("mean"), F.stddev_samp("reading").alias("std"),
-        F.avg(diff).alias("diff_mean"), F.stddev_samp(diff).alias("diff_std"),
-        F.min_by("reading", F.struct("timestamp", "seq")).alias("first"),
-        F.percentile_approx("reading", [0.25, 0.75], 1000).alias("xq"),
-        F.percentile_approx(diff, [0.25, 0.75], 1000).alias("dq"))
+    aggs = [F.count(F.lit(1)).alias("n"), F.avg("reading").alias("mean"), F.stddev_samp("reading").alias("std"),
+            F.avg(diff).alias("diff_mean"), F.stddev_samp(diff).alias("diff_std"),
+            F.min_by("reading", F.struct("timestamp", "seq")).alias("first")]
+    if quartiles:
+        aggs += [F.percentile_approx("reading", [0.25, 0.75], 1000).alias("xq"),
+                 F.percentile_approx(diff, [0.25, 0.75], 1000).alias("dq")]
+    return placed.groupBy("id").agg(*aggs)
 
 
 def estimate_generator_parameters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +117,7 @@ def classify_series_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     in closed form), unlabelled series against the full means.
     """
     eps = F.lit(1e-12)
-    feats = _series_features(spark, data_dir).where(F.col("n") >= 30).select(
+    feats = _series_features(spark, data_dir, quartiles=True).where(F.col("n") >= 30).select(
         "id", F.log((F.col("dq")[1] - F.col("dq")[0] + eps) / (F.col("xq")[1] - F.col("xq")[0] + eps)).alias("f"))
     labels = runnable_series(read_table(spark, data_dir, "series")).select("id", F.col("generator").alias("label"))
     data = feats.join(labels, on="id", how="left")

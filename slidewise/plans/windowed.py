@@ -9,9 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, pane_stats, weighted_average,
-                                         window_bounds, window_positions)
-from slidewise.plans.common import conformed, decoded_records, seq_shift
+from slidewise.operators.ordered import block_shifts, with_order_stats
+from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, assign_windows, pane_stats,
+                                         weighted_average, window_bounds, window_positions)
+from slidewise.plans.common import conformed, decoded_records, rank_shifts
+from slidewise.session import run_dir
+from slidewise.sinks.tables import merge_by_key
+from slidewise.sources.tables import read_table
 
 SIZE_MS, SLIDE_MS = 3000, 1000
 
@@ -25,7 +29,7 @@ def sliding_average_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
 def sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Designed exponential decay over 3 s / 1 s windows: w_i = exp(-i / n), oldest first."""
     return weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
-                            shift=seq_shift(spark, data_dir))
+                            **rank_shifts(spark, data_dir))
 
 
 # A user weight of value, position and count: later readings and large
@@ -38,14 +42,14 @@ TAPERED_INVERSE_MAGNITUDE = Weight(
 def sliding_average_custom_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding average under a user weight that reads value, position and window count."""
     return weighted_average(conformed(spark, data_dir), TAPERED_INVERSE_MAGNITUDE, size=SIZE_MS,
-                            slide=SLIDE_MS, shift=seq_shift(spark, data_dir))
+                            slide=SLIDE_MS, **rank_shifts(spark, data_dir))
 
 
 def window_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (window, reading) pair with the reading's 0-based position by
     (timestamp, seq) and the window's row count: the inputs of any positional weight."""
     placed = window_positions(conformed(spark, data_dir).select("seq", "timestamp"), "timestamp", "seq",
-                              SIZE_MS, SLIDE_MS, shift=seq_shift(spark, data_dir))
+                              SIZE_MS, SLIDE_MS, **rank_shifts(spark, data_dir))
     return placed.select(F.timestamp_millis("window_start_ms").alias("window_start"), "seq",
                          "position", F.col("window_count").cast("long").alias("window_count"))
 
@@ -58,14 +62,14 @@ def keyed_sliding_average_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series designed decay average over 3 s / 1 s windows."""
     return weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, keys=["id"],
-                            shift=seq_shift(spark, data_dir))
+                            **rank_shifts(spark, data_dir))
 
 
 def hourly_decay_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and designed decay average over 3 h windows sliding by 1 h, all series together."""
     readings = conformed(spark, data_dir)
     size, slide = 3 * 3_600_000, 3_600_000
-    decay = weighted_average(readings, DECAY, size=size, slide=slide, shift=seq_shift(spark, data_dir))
+    decay = weighted_average(readings, DECAY, size=size, slide=slide, **rank_shifts(spark, data_dir))
     means = pane_stats(readings, "timestamp", {"_sum": F.col("reading")}, size, slide)
     means = means.select(F.timestamp_millis("window_start_ms").alias("window_start"),
                          (F.col("_sum") / F.col("n")).alias("mean"))
@@ -104,8 +108,6 @@ def approx_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
     ``percentile_approx`` keeps a bounded sketch per window and merges
     partial sketches, so a crowded window never gathers its rows in one place.
     """
-    from slidewise.operators.windows import assign_windows
-
     finite = conformed(spark, data_dir).where(~F.isnan("reading") & (F.abs("reading") != float("inf")))
     placed = assign_windows(finite.select("timestamp", "reading"), "timestamp", SIZE_MS, SLIDE_MS)
     stats = placed.groupBy("window_start_ms").agg(
@@ -136,9 +138,6 @@ def recompute_window_range(spark: SparkSession, data_dir: str, from_ms: int | No
     Without explicit bounds the range is the whole span of the data, so the
     job recomputes every window.
     """
-    from slidewise.session import run_dir
-    from slidewise.sinks.tables import merge_by_key
-
     readings = conformed(spark, data_dir)
     if from_ms is None or to_ms is None:
         lo, hi = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
@@ -166,22 +165,21 @@ def sliding_average_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_keyed_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series designed decay average over the topic's decodable records.
 
-    Ties in payload time are broken by broker time, partition and offset.
-    The rank helper needs one integer tiebreak, so those three are folded
-    into a rank-preserving composite: the broker instant in microseconds,
-    then the partition, then the offset, compared as a struct.
+    Ties in payload time are broken by broker time, partition and offset;
+    the offset is unique within a partition, so it is the rank's tiebreak.
     """
     recs = decoded_records(spark, data_dir).where(F.col("d.ok"))
     readings = recs.select(F.col("d.id").alias("id"), F.col("d.reading").alias("reading"),
                            F.col("d.timestamp").alias("timestamp"),
                            F.unix_micros("timestamp").alias("broker_us"), "partition", "offset")
-    from slidewise.operators.ordered import block_shift, with_order_stats
-    from slidewise.operators.windows import assign_windows
-
+    # Block sizes come from the raw records (offsets, and broker time as a
+    # stand-in for payload time), a cheap scan that needs no decoding.
+    raw = read_table(spark, data_dir, "messages").select("offset", F.unix_millis("timestamp").alias("t"))
+    shifts = block_shifts(raw, ["offset", "t"])
     placed = assign_windows(readings, "timestamp", SIZE_MS, SLIDE_MS)
-    shift = block_shift(readings, "offset")
     ranked = with_order_stats(placed, ["id", "window_start_ms"], ["timestamp", "broker_us", "partition", "offset"],
-                              shift=shift, position="position", group_count="window_count")
+                              shift=shifts["offset"], lead_shift=shifts["t"], position="position",
+                              group_count="window_count")
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
     sums = ranked.groupBy("id", "window_start_ms").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))
