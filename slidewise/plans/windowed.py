@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from slidewise.operators.ordered import block_shifts, with_order_stats
 from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, assign_windows, pane_stats,
-                                         weighted_average, window_bounds, window_positions)
+                                         weighted_average, window_bounds, window_positions,
+                                         window_starts)
 from slidewise.plans.common import conformed, decoded_records, rank_shifts
 from slidewise.session import run_dir
 from slidewise.sinks.tables import merge_by_key
@@ -102,18 +103,28 @@ def multi_resolution_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
+# Size of the quantile sketches: rank error well under 1% of a window's rows,
+# and exact for windows with fewer rows than this.
+SKETCH_K = 2000
+
+
 def approx_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median reading per 3 s / 1 s window, finite readings only.
 
-    ``percentile_approx`` keeps a bounded sketch per window and merges
-    partial sketches, so a crowded window never gathers its rows in one place.
+    Each 1 s pane is summarised once by a KLL quantile sketch (map-side
+    partial aggregation), and a window merges the sketches of its three
+    panes, so rows are never copied to their three windows and a crowded
+    window never gathers its rows in one place.  The median returned is one
+    of the window's readings.
     """
     finite = conformed(spark, data_dir).where(~F.isnan("reading") & (F.abs("reading") != float("inf")))
-    placed = assign_windows(finite.select("timestamp", "reading"), "timestamp", SIZE_MS, SLIDE_MS)
-    stats = placed.groupBy("window_start_ms").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.percentile_approx("reading", 0.5, 10_000).alias("approx_median"))
-    return stats.select(*window_bounds(F.col("window_start_ms"), SIZE_MS), "n_readings", "approx_median")
+    panes = finite.groupBy((F.col("timestamp") - F.pmod("timestamp", F.lit(SLIDE_MS))).alias("pane_ms")).agg(
+        F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("reading", SKETCH_K).alias("sketch"))
+    fanned = panes.withColumn("window_start_ms", F.explode(window_starts(F.col("pane_ms"), SIZE_MS, SLIDE_MS)))
+    stats = fanned.groupBy("window_start_ms").agg(
+        F.sum("n").alias("n_readings"), F.kll_merge_agg_double("sketch", SKETCH_K).alias("sketch"))
+    return stats.select(*window_bounds(F.col("window_start_ms"), SIZE_MS), "n_readings",
+                        F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("approx_median"))
 
 
 def recompute_window_range_frame(readings: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
