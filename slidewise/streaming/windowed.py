@@ -26,7 +26,7 @@ as soon as they are emitted, so the state holds only open windows.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slidewise.operators.late import windows_dropped, with_prior_max
 from slidewise.operators.ordered import block_shift, with_order_stats
-from slidewise.operators.windows import SHIPPED_DECAY, UNIT, Weight, assign_windows, window_bounds
+from slidewise.operators.windows import SHIPPED_DECAY, UNIT, Weight, assign_windows, floor_to, window_bounds
 
 _STATE_PREFIX = "batch="
 
@@ -53,7 +53,6 @@ class WindowSpec:
     arrival: tuple[str, ...] = ("seq",)
     # Order of readings inside a window for positional weights.
     within: tuple[str, ...] = ("timestamp", "seq")
-    extra: tuple[str, ...] = field(default=())
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -108,7 +107,6 @@ class ClosedWindowWriter:
 
     # -- one micro-batch -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spec = self.spec
         spark = batch.sparkSession
         carry_max, state = self._load_state(spark, batch_id)
         batch = batch.persist()
@@ -133,22 +131,30 @@ class ClosedWindowWriter:
             ranked = ranked.withColumn("prior_max", F.greatest(F.col("prior_max"), F.lit(carry_max)))
         ranked = ranked.withColumn("dropped", windows_dropped(F.col("timestamp"), F.col("prior_max"),
                                                               spec.size_ms, spec.slide_ms, spec.delay_ms))
-        placed = assign_windows(ranked, "timestamp", spec.size_ms, spec.slide_ms)
         windows = spec.size_ms // spec.slide_ms
-        k = (F.floor((F.col("timestamp") - F.pmod("timestamp", F.lit(spec.slide_ms)) - F.col("window_start_ms"))
-                     / F.lit(spec.slide_ms))).cast("int")
-        kept = placed.where(k < F.lit(windows) - F.col("dropped"))
-
         if positional:
+            # Positional weights need the kept rows themselves until the window closes.
+            placed = assign_windows(ranked, "timestamp", spec.size_ms, spec.slide_ms)
+            k = ((F.col("timestamp") - F.pmod("timestamp", F.lit(spec.slide_ms)) - F.col("window_start_ms"))
+                 / F.lit(spec.slide_ms)).cast("int")
+            kept = placed.where(k < F.lit(windows) - F.col("dropped"))
             cols = keys + ["window_start_ms"] + [c for c in spec.within if c not in keys] + ["reading"]
             fresh = kept.select(*dict.fromkeys(cols))
         else:
-            w = spec.weight(F.col("reading"), F.lit(0), F.lit(1))
+            # Sums only: rows are summed once per (pane, windows dropped) and the
+            # pane sums are fanned out to the windows they are kept in.
             unit = spec.weight in (UNIT, SHIPPED_DECAY)
-            fresh = kept.groupBy(*keys, "window_start_ms").agg(
+            w = F.lit(1.0) if unit else spec.weight(F.col("reading"), F.lit(0), F.lit(1))
+            panes = ranked.groupBy(*keys, floor_to(F.col("timestamp"), spec.slide_ms).alias("pane_ms"),
+                                   "dropped").agg(
                 F.count(F.lit(1)).alias("n"),
                 F.sum(F.col("reading") if unit else F.col("reading") * w).alias("num"),
-                F.sum(F.lit(1.0) if unit else w).alias("den"))
+                F.sum(w).alias("den"))
+            fanned = panes.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(windows - 1)))).where(
+                F.col("k") < F.lit(windows) - F.col("dropped"))
+            fanned = fanned.withColumn("window_start_ms", F.col("pane_ms") - F.col("k") * F.lit(spec.slide_ms))
+            fresh = fanned.groupBy(*keys, "window_start_ms").agg(
+                F.sum("n").alias("n"), F.sum("num").alias("num"), F.sum("den").alias("den"))
         if state is not None:
             fresh = state.unionByName(fresh)
             if not positional:
