@@ -1,7 +1,7 @@
 """Fixed schemas of the service's inputs and outputs.
 
 A reading is ``(id INT, reading DOUBLE, timestamp BIGINT)``, the timestamp in
-UTC epoch milliseconds by contract.  Landed tables add ``seq``, the arrival
+UTC epoch milliseconds by convention.  Landed tables add ``seq``, the arrival
 number, which orders arrivals and breaks timestamp ties.
 """
 

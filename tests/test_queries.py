@@ -1,4 +1,4 @@
-"""Every query with a reference SQL statement matches it on the smallest tables."""
+"""Every query that has a SQL statement of its result matches it on the smallest tables."""
 
 import os
 
