@@ -200,6 +200,22 @@ class ClosedWindowWriter:
                            F.try_divide("_num", "_den").alias("weighted_avg"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state (the seen arrival numbers of the de-duplication) in RocksDB.
+
+    The set of seen keys grows with the stream, so it must live off-heap and
+    spill to local disk, checkpointed with the query, rather than in the
+    executors' heap.  Only switches from Spark's default provider.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_window_stream(readings: DataFrame, spec: WindowSpec, *, checkpoint_dir: str, state_dir: str,
                         output_dir: str, sinks: Sequence = (), available_now: bool = True,
                         dedupe_on: Sequence[str] = ("seq",)) -> StreamingQuery:
@@ -208,6 +224,7 @@ def start_window_stream(readings: DataFrame, spec: WindowSpec, *, checkpoint_dir
     ``readings`` must carry ``timestamp``, ``reading``, the arrival columns
     and the keys; rows with a null field should already be filtered out.
     """
+    use_rocksdb_state(readings.sparkSession)
     deduped = readings.dropDuplicates(list(dedupe_on)) if dedupe_on else readings
     writer = ClosedWindowWriter(spec, state_dir, output_dir, sinks)
     stream = deduped.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint_dir)
@@ -215,6 +232,35 @@ def start_window_stream(readings: DataFrame, spec: WindowSpec, *, checkpoint_dir
     return stream.start()
 
 
+def start_watermark_stream(readings: DataFrame, spec: WindowSpec, *, checkpoint_dir: str, output_dir: str,
+                           available_now: bool = True) -> StreamingQuery:
+    """The same window means with Spark's own event-time watermark and append mode.
+
+    Spark advances the watermark (largest event time minus ``delay``) between
+    micro-batches and drops rows older than the previous batch's watermark,
+    so late rows are judged per batch rather than per row; windows are
+    emitted once the watermark passes their end.  State and eviction are
+    handled entirely by Spark's state store.  Use it when batch-level late
+    handling is acceptable; :func:`start_window_stream` applies the per-row
+    rule.
+    """
+    if spec.weight.positional:
+        raise ValueError("the watermark stream supports weights of value only")
+    use_rocksdb_state(readings.sparkSession)
+    w = spec.weight(F.col("reading"), F.lit(0), F.lit(1))
+    timed = readings.withColumn("event_time", F.timestamp_millis("timestamp"))
+    timed = timed.withWatermark("event_time", f"{spec.delay_ms} milliseconds")
+    windows = F.window("event_time", f"{spec.size_ms} milliseconds", f"{spec.slide_ms} milliseconds")
+    agg = timed.groupBy(windows.alias("w"), *spec.keys).agg(
+        F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))
+    out = agg.select(*spec.keys, F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                     "n_readings", F.try_divide("_num", "_den").alias("weighted_avg"))
+    stream = (out.writeStream.outputMode("append").format("parquet").option("path", output_dir)
+              .option("checkpointLocation", checkpoint_dir))
+    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 second")
+    return stream.start()
+
+
 def read_emitted(spark: SparkSession, output_dir: str) -> DataFrame:
     """Every window the stream emitted, across all batches."""
     return spark.read.parquet(output_dir).drop("batch")

@@ -56,3 +56,39 @@ def test_stream_writer_matches_rule_in_any_batching_and_retries(spark, tmp_path)
         assert got[8000] == (1, 1.0) and got[9000] == (1, 1.0)
         assert got[10000][0] == 3 and math.isclose(got[10000][1], 13 / 3)
         assert got[13000] == (1, 2.0)
+
+
+def _land_batches(spark, folder, batches):
+    import os
+
+    for k, rows in enumerate(batches):
+        part = os.path.join(folder, f"batch-{k:03d}")
+        spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(part)
+        for f in os.listdir(part):
+            if f.endswith(".parquet"):
+                target = os.path.join(folder, f"b{k:03d}.parquet")
+                os.rename(os.path.join(part, f), target)
+                os.utime(target, (1_000_000 + k, 1_000_000 + k))
+
+
+def test_watermark_stream_and_exact_stream_on_late_rows(spark, tmp_path):
+    from slidewise.plans.stream_jobs import closed_window_stream
+    from slidewise.streaming.windowed import start_watermark_stream
+
+    batches = [[ARRIVALS[0]], [ARRIVALS[1]], [ARRIVALS[2]], ARRIVALS[3:5], [(5, 0, 32.0, 17000)]]
+    source = tmp_path / "landed"
+    source.mkdir()
+    _land_batches(spark, str(source), batches)
+    reader = spark.readStream.schema(SCHEMA).option("maxFilesPerTrigger", "1")
+    q = start_watermark_stream(reader.parquet(str(source) + "/*.parquet"), WindowSpec(),
+                               checkpoint_dir=str(tmp_path / "ck"), output_dir=str(tmp_path / "out"))
+    q.awaitTermination()
+    native = {r.s: (r.n_readings, r.weighted_avg) for r in spark.read.parquet(str(tmp_path / "out")).select(
+        F.unix_millis("window_start").alias("s"), "n_readings", "weighted_avg").collect()}
+    # Spark judges lateness with the previous batch's watermark, so the row at 10500 still counts at 8000.
+    assert native[8000] == (2, 2.5) and native[9000] == (2, 2.5)
+    assert 5000 not in native
+    exact = closed_window_stream(spark, str(source) + "/*.parquet", work_dir=str(tmp_path / "exact"),
+                                 max_files_per_trigger=1)
+    got = {r.s: r.n_readings for r in exact.select(F.unix_millis("window_start").alias("s"), "n_readings").collect()}
+    assert got[8000] == 1 and got[9000] == 1 and got[10000] == 3 and 5000 not in got
