@@ -70,6 +70,20 @@ def late_window_corrections(spark: SparkSession, data_dir: str, results_path: st
     return corrections
 
 
+def late_share_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how many readings the late-data rule leaves out of a window.
+
+    Late rows come from emitters whose clocks lag or whose batches are
+    delayed; this names them.  Returns ``id, readings, late_readings`` (left
+    out of at least one window), ``dropped_windows`` (reading-window pairs
+    left out) and ``late_share``.
+    """
+    per_id = _with_drops(spark, data_dir).groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"), F.count(F.when(F.col("dropped") > 0, 1)).alias("late_readings"),
+        F.sum("dropped").cast("long").alias("dropped_windows"))
+    return per_id.withColumn("late_share", F.col("late_readings") / F.col("readings"))
+
+
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after each arrival: largest timestamp so far minus 1 s and 1 ms."""
     placed = with_prior_max(conformed(spark, data_dir).select("seq", "timestamp"),

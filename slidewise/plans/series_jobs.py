@@ -54,6 +54,27 @@ def walk_steps(spark: SparkSession, data_dir: str) -> DataFrame:
         "id", "seq", F.col("prev.seq").alias("prev_seq"), (F.col("reading") - F.col("prev.reading")).alias("step"))
 
 
+def series_gap_report(spark: SparkSession, data_dir: str, gap_ms: int = 10_000) -> DataFrame:
+    """Per series, silences longer than ``gap_ms`` between consecutive readings in event order.
+
+    An emitter that stops and restarts leaves such gaps; windows during a gap
+    are simply absent from the window results, so they are easy to miss.
+    Returns ``id, readings, gaps, longest_gap_ms, silent_ms`` (the total of
+    the gaps) for every series with at least one gap.
+    """
+    readings = conformed(spark, data_dir)
+    seq, ts = order_shifts(spark, data_dir)
+    placed = with_order_stats(readings, ["id"], ["timestamp", "seq"], shift=seq, lead_shift=ts,
+                              previous=(["timestamp"], "prev"))
+    gap = F.col("timestamp") - F.col("prev.timestamp")
+    per_id = placed.groupBy("id").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(gap > gap_ms, 1)).alias("gaps"),
+        F.max(F.when(gap > gap_ms, gap)).alias("longest_gap_ms"),
+        F.coalesce(F.sum(F.when(gap > gap_ms, gap)), F.lit(0)).cast("long").alias("silent_ms"))
+    return per_id.where(F.col("gaps") > 0)
+
+
 def parse_series_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each registry row parsed into the parameters the emitter would use, or why it cannot start."""
     apply_defaults(spark)

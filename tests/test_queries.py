@@ -39,6 +39,8 @@ QUERIES = {
     "late_rows_dropped": late_jobs.late_rows_dropped,
     "late_window_corrections": late_jobs.late_window_corrections,
     "watermark_trace": late_jobs.watermark_trace,
+    "late_share_per_series": late_jobs.late_share_per_series,
+    "series_gap_report": series_jobs.series_gap_report,
     "decode_payloads": topic_jobs.decode_payloads,
     "decode_error_report": topic_jobs.decode_error_report,
     "partition_offset_summary": topic_jobs.partition_offset_summary,
