@@ -33,10 +33,3 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
-
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a folder of Parquet files holding one landed table as a stream."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
