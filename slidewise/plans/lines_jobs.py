@@ -20,14 +20,38 @@ def path_series_id(path_col: str = "path"):
     return F.when(text.rlike(r"^[+-]?[0-9]+$"), text.try_cast("int"))
 
 
+# The canonical line an emitter writes, in either key order.  JSON numbers
+# (no leading zeros) for the reading; at most 18 digits for the timestamp, so
+# it always fits 64 bits.
+_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+_STAMP = r"-?(?:0|[1-9][0-9]{0,17})"
+_READING_FIRST = rf'^\{{"reading": ({_NUMBER}), "timestamp": ({_STAMP})\}}$'
+_STAMP_FIRST = rf'^\{{"timestamp": ({_STAMP}), "reading": ({_NUMBER})\}}$'
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
-    """Distinct lines with ``id``, ``reason`` (null when the line conforms), ``reading`` and ``timestamp``."""
+    """Distinct lines with ``id``, ``reason`` (null when the line conforms), ``reading`` and ``timestamp``.
+
+    Lines in the canonical form are parsed with built-in regular expressions
+    and casts inside generated code; only the others (other spacing, quoted
+    numbers, extra keys, faults) go through the per-line JSON check.
+    """
     once = lines.dropDuplicates(["path", "line_no"]).withColumn("id", path_series_id())
-    parsed = once.withColumn("p", F.when(F.col("id").isNotNull(), parse_line("value")))
-    return parsed.select(
+    value = F.col("value")
+    reading_first, stamp_first = value.rlike(_READING_FIRST), value.rlike(_STAMP_FIRST)
+    canonical = F.coalesce(reading_first | stamp_first, F.lit(False)) & F.col("id").isNotNull()
+    fast = once.where(canonical).select(
+        "path", "line_no", "value", "id", F.lit(None).cast("string").alias("reason"),
+        F.when(reading_first, F.regexp_extract(value, _READING_FIRST, 1))
+        .otherwise(F.regexp_extract(value, _STAMP_FIRST, 2)).cast("double").alias("reading"),
+        F.when(reading_first, F.regexp_extract(value, _READING_FIRST, 2))
+        .otherwise(F.regexp_extract(value, _STAMP_FIRST, 1)).cast("long").alias("timestamp"))
+    rest = once.where(~canonical).withColumn("p", F.when(F.col("id").isNotNull(), parse_line("value")))
+    slow = rest.select(
         "path", "line_no", "value", "id",
         F.when(F.col("id").isNull(), F.lit("bad_path_id")).otherwise(F.col("p.reason")).alias("reason"),
         F.col("p.reading").alias("reading"), F.col("p.timestamp").alias("timestamp"))
+    return fast.unionByName(slow)
 
 
 def conformed_lines(classified: DataFrame) -> DataFrame:

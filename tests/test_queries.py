@@ -105,11 +105,12 @@ def test_landed_lines_against_plain_python(spark, data_root, tmp_path):
         fits = sid.lstrip("+-").isdigit() and -(2 ** 31) <= int(sid) < 2 ** 31
         reason, reading, ts = ("bad_path_id", None, None) if not fits else classify_line(value)
         if reason is None:
-            want_ok[(path, line_no)] = (int(sid), ts)
+            want_ok[(path, line_no)] = (int(sid), ts, "NaN" if reading != reading else reading)
         else:
             want_reasons.setdefault(reason, set()).add((path, line_no))
     got = lines_jobs.land_lines_to_table(spark, odd, str(tmp_path / "landed")).collect()
-    assert {(r.path, r.line_no): (r.id, r.timestamp) for r in got} == want_ok
+    assert {(r.path, r.line_no): (r.id, r.timestamp, "NaN" if r.reading != r.reading else r.reading)
+            for r in got} == want_ok
     reasons = {r.reason: r.lines for r in lines_jobs.line_quarantine_reasons(spark, odd).collect()}
     assert reasons == {k: len(v) for k, v in want_reasons.items()}
 
