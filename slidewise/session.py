@@ -9,7 +9,6 @@ private temporary folder when running in local mode with nothing configured
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -71,11 +70,41 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of ``job`` under the shared folder."""
-    path = f"{shared_dir(spark)}/slidewise/{job}/{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new folder name for one run of ``job`` under the shared folder.
+
+    Nothing is created here: Spark's writers create the folder on whatever
+    file system the path names.
+    """
+    return f"{shared_dir(spark)}/slidewise/{job}/{uuid.uuid4().hex}"
+
+
+# Upper bound on shuffle partitions: beyond it the map-output bookkeeping on
+# the driver grows faster than the tasks shrink.
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def cluster_settings(input_bytes: int, executor_cores: int, executors: int,
+                     target_partition_bytes: int = 512 << 20) -> dict[str, str]:
+    """Shuffle and scan sizing for a run over ``input_bytes`` of landed data.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    of the largest shuffle (the raw readings, shuffled once by arrival number
+    for de-duplication), with at least two waves of tasks and at most
+    ``MAX_SHUFFLE_PARTITIONS``; AQE then coalesces
+    small partitions and splits skewed ones at run time.  Scan splits are kept
+    at 128 MiB so each task reads a bounded slice of the Parquet files.
+    """
+    slots = max(1, executor_cores * executors)
+    partitions = min(MAX_SHUFFLE_PARTITIONS, max(2 * slots, -(-input_bytes // target_partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(128 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
