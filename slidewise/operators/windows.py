@@ -12,9 +12,11 @@ Two physical plans, chosen from the weight:
   out to their windows.  Each row is touched once, not ``size / slide`` times,
   and a skewed window costs nothing extra.
 * **Positions** for weights of position and window count (the designed decay,
-  user weights): rows are fanned out to their windows and ranked by
-  ``(timestamp, tiebreak)`` with :func:`with_order_stats`, which splits hot
-  windows into bounded blocks, then weighted and summed.
+  user weights): rows are ranked by ``(timestamp, tiebreak)`` once inside
+  their pane with :func:`with_order_stats`, which splits hot panes into
+  bounded blocks; a small table of pane counts gives each window's offsets,
+  and joining it copies each row to its windows, where it is weighted and
+  summed with map-side partial aggregation.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewise.operators.ordered import block_shifts, with_order_stats
@@ -115,20 +117,47 @@ def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: i
 
 def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int, slide_ms: int,
                      keys: Sequence[str] = (), shift: int | None = None,
-                     time_shift: int | None = None) -> DataFrame:
+                     time_shift: int | None = None, between: Sequence[str] = ()) -> DataFrame:
     """Fan rows out to their windows with ``position`` (0-based by time, then tiebreak) and ``window_count``.
 
+    A window is a run of slide-sized panes, so a row's position in a window
+    is the number of rows in the window's earlier panes plus its rank inside
+    its own pane.  Rows are therefore ranked once per pane (one shuffle of
+    the rows, hot panes split into blocks by :func:`with_order_stats`), and
+    the per-window offsets come from a small table of pane counts; joining
+    that table is what copies each row to its windows.  The table has
+    ``size / slide`` rows per non-empty pane, so AQE broadcasts it when it is
+    small, and otherwise splits skewed panes of the join.
+
+    Rows are ordered by ``time_col``, then the ``between`` columns, then
+    ``tiebreak`` (an integer unique among rows with equal preceding values).
     ``shift`` and ``time_shift`` size the rank blocks of the tiebreak and
     time columns; both are measured on ``df`` when not given.
     """
     keys = list(keys)
+    order = [time_col, *between, tiebreak]
     if shift is None or time_shift is None:
         measured = block_shifts(df, [tiebreak, time_col])
         shift = measured[tiebreak] if shift is None else shift
         time_shift = measured[time_col] if time_shift is None else time_shift
-    placed = assign_windows(df, time_col, size_ms, slide_ms)
-    return with_order_stats(placed, keys + ["window_start_ms"], [time_col, tiebreak], shift=shift,
-                            lead_shift=time_shift, position="position", group_count="window_count")
+    if size_ms % slide_ms:
+        placed = assign_windows(df, time_col, size_ms, slide_ms)
+        return with_order_stats(placed, keys + ["window_start_ms"], order, shift=shift,
+                                lead_shift=time_shift, position="position", group_count="window_count")
+    rows = df.withColumn("pane_ms", floor_to(F.col(time_col), slide_ms))
+    ranked = with_order_stats(rows, keys + ["pane_ms"], order, shift=shift,
+                              lead_shift=time_shift, position="_in_pane")
+    counts = rows.groupBy(*keys, "pane_ms").agg(F.count(F.lit(1)).alias("_c"))
+    spans = counts.withColumn("window_start_ms", F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
+    by_window = Window.partitionBy(*keys, "window_start_ms")
+    spans = spans.select(
+        *keys, "pane_ms", "window_start_ms",
+        F.coalesce(F.sum("_c").over(by_window.orderBy("pane_ms").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_before"),
+        F.sum("_c").over(by_window).alias("window_count"))
+    placed = ranked.join(spans, on=keys + ["pane_ms"])
+    return placed.withColumn("position", (F.col("_before") + F.col("_in_pane")).cast("long")).drop(
+        "_before", "_in_pane", "pane_ms")
 
 
 def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestamp", value_col: str = "reading",

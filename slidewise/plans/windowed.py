@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.operators.ordered import block_shifts, with_order_stats
-from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, assign_windows, pane_stats,
+from slidewise.operators.ordered import block_shifts
+from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, pane_stats,
                                          weighted_average, window_bounds, window_positions,
                                          window_starts)
 from slidewise.plans.common import conformed, decoded_records, rank_shifts
@@ -187,10 +187,8 @@ def topic_keyed_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     # stand-in for payload time), a cheap scan that needs no decoding.
     raw = read_table(spark, data_dir, "messages").select("offset", F.unix_millis("timestamp").alias("t"))
     shifts = block_shifts(raw, ["offset", "t"])
-    placed = assign_windows(readings, "timestamp", SIZE_MS, SLIDE_MS)
-    ranked = with_order_stats(placed, ["id", "window_start_ms"], ["timestamp", "broker_us", "partition", "offset"],
-                              shift=shifts["offset"], lead_shift=shifts["t"], position="position",
-                              group_count="window_count")
+    ranked = window_positions(readings, "timestamp", "offset", SIZE_MS, SLIDE_MS, keys=["id"],
+                              shift=shifts["offset"], time_shift=shifts["t"], between=["broker_us", "partition"])
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
     sums = ranked.groupBy("id", "window_start_ms").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))
