@@ -132,25 +132,37 @@ def classify_series_generator(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The feature is the log ratio of the interquartile range of successive
     differences to that of the readings: about log(sqrt 2) for noise and far
-    below zero for a walk, whose level wanders.  Quartiles ignore spikes.  A
-    nearest-class-mean rule is fitted on the registry's labels; each labelled
-    series is scored against class means computed without it (leave one out,
-    in closed form), unlabelled series against the full means.
+    below zero for a walk, whose level wanders.  Quartiles ignore spikes.
+    Each class is modelled as a normal distribution of the feature (its own
+    mean and variance, and its share of the labels as prior), fitted on the
+    registry's labels; a labelled series is scored by class statistics with
+    its own contribution removed (leave one out, in closed form), unlabelled
+    series by the full statistics.  The class statistics are six scalar
+    aggregates, so the fit never gathers series anywhere.
     """
     eps = F.lit(1e-12)
     feats = _series_features(spark, data_dir, quartiles=True).where(F.col("n") >= 30).select(
         "id", F.log((F.col("dq")[1] - F.col("dq")[0] + eps) / (F.col("xq")[1] - F.col("xq")[0] + eps)).alias("f"))
     labels = runnable_series(read_table(spark, data_dir, "series")).select("id", F.col("generator").alias("label"))
     data = feats.join(labels, on="id", how="left")
-    noise = data.where(F.col("label") == "gaussian_noise")
-    walk = data.where(F.col("label") == "gaussian_process")
-    s_noise, n_noise = noise.agg(F.sum("f")).scalar(), noise.agg(F.count(F.lit(1))).scalar()
-    s_walk, n_walk = walk.agg(F.sum("f")).scalar(), walk.agg(F.count(F.lit(1))).scalar()
-    is_noise, is_walk = F.col("label") == "gaussian_noise", F.col("label") == "gaussian_process"
-    c_noise = F.when(is_noise, (s_noise - F.col("f")) / (n_noise - 1)).otherwise(s_noise / n_noise)
-    c_walk = F.when(is_walk, (s_walk - F.col("f")) / (n_walk - 1)).otherwise(s_walk / n_walk)
-    nearer_noise = F.abs(F.col("f") - c_noise) <= F.abs(F.col("f") - c_walk)
-    return data.select("id", F.when(nearer_noise, F.lit("gaussian_noise")).otherwise(F.lit("gaussian_process"))
+    f = F.col("f")
+    scores = {}
+    total = data.where(F.col("label").isNotNull()).agg(F.count(F.lit(1))).scalar()
+    for name in ("gaussian_noise", "gaussian_process"):
+        members = data.where(F.col("label") == name)
+        n = members.agg(F.count(F.lit(1))).scalar()
+        s1 = members.agg(F.sum("f")).scalar()
+        s2 = members.agg(F.sum(f * f)).scalar()
+        own = F.col("label") == name
+        n_fit = F.when(own, n - 1).otherwise(n)
+        s1_fit = F.when(own, s1 - f).otherwise(s1)
+        s2_fit = F.when(own, s2 - f * f).otherwise(s2)
+        mean = s1_fit / n_fit
+        var = F.greatest((s2_fit - n_fit * mean * mean) / (n_fit - 1), F.lit(1e-6))
+        prior = n_fit / F.when(F.col("label").isNotNull(), total - 1).otherwise(total)
+        scores[name] = F.log(prior) - F.lit(0.5) * F.log(var) - (f - mean) * (f - mean) / (F.lit(2.0) * var)
+    noise_wins = F.coalesce(scores["gaussian_noise"] >= scores["gaussian_process"], F.lit(True))
+    return data.select("id", F.when(noise_wins, F.lit("gaussian_noise")).otherwise(F.lit("gaussian_process"))
                        .alias("predicted"), F.col("label").isNotNull().alias("labelled"))
 
 
