@@ -194,6 +194,34 @@ def write_partitioned(frame: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "hour").parquet(path))
 
 
+def read_partitioned_range(spark: SparkSession, path: str, from_ms: int, to_ms: int) -> DataFrame:
+    """Readings of a table written by :func:`write_partitioned` with ``from_ms <= timestamp < to_ms``.
+
+    The ``dt`` and ``hour`` predicates select whole partitions, so Spark lists
+    and reads only the hours of the range; the ``timestamp`` predicate is
+    pushed into the Parquet scan of those files.
+    """
+    import datetime
+
+    first = datetime.datetime.fromtimestamp(from_ms / 1000, datetime.timezone.utc).replace(
+        minute=0, second=0, microsecond=0)
+    last = datetime.datetime.fromtimestamp((to_ms - 1) / 1000, datetime.timezone.utc)
+    hours = []
+    t = first
+    while t <= last and len(hours) <= 24 * 366:
+        hours.append((t.strftime("%Y-%m-%d"), t.hour))
+        t += datetime.timedelta(hours=1)
+    table = spark.read.parquet(path)
+    if len(hours) <= 24 * 366:
+        days = sorted({d for d, _ in hours})
+        in_hours = F.lit(False)
+        for day in days:
+            in_hours = in_hours | ((F.col("dt") == day) & F.col("hour").isin([h for d, h in hours if d == day]))
+        table = table.where(in_hours)
+    return table.where((F.col("timestamp") >= F.lit(from_ms)) & (F.col("timestamp") < F.lit(to_ms))).select(
+        *READING_COLUMNS)
+
+
 def write_readings_partitioned(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Conformed readings written as a table partitioned by event date and hour, read back."""
     path = table_path or run_dir(spark, "readings-by-hour")

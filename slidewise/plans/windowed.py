@@ -141,15 +141,24 @@ def recompute_window_range_frame(readings: DataFrame, from_ms: int, to_ms: int)
 
 
 def recompute_window_range(spark: SparkSession, data_dir: str, from_ms: int | None = None,
-                           to_ms: int | None = None, results_path: str | None = None) -> DataFrame:
+                           to_ms: int | None = None, results_path: str | None = None,
+                           hourly_table: str | None = None) -> DataFrame:
     """Recompute the shipped averages of windows starting in ``[from_ms, to_ms)`` and
     replace that range in the results table (insert, update and delete); rows
     outside the range stay as they are.
 
-    Without explicit bounds the range is the whole span of the data, so the
-    job recomputes every window.
+    Readings come from the landed table, or, when ``hourly_table`` names a
+    table written by ``write_readings_partitioned`` (already conformed, one
+    row per arrival), from just the hours that the range's windows can
+    touch.  Without explicit bounds the range is the whole span of the data,
+    so the job recomputes every window.
     """
-    readings = conformed(spark, data_dir)
+    if hourly_table is not None and from_ms is not None and to_ms is not None:
+        from slidewise.plans.readings_jobs import read_partitioned_range
+
+        readings = read_partitioned_range(spark, hourly_table, from_ms, to_ms + SIZE_MS)
+    else:
+        readings = conformed(spark, data_dir)
     if from_ms is None or to_ms is None:
         lo, hi = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
         from_ms = (lo - lo % SLIDE_MS) - SIZE_MS if from_ms is None else from_ms

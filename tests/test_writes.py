@@ -50,3 +50,17 @@ def test_range_recompute_inserts_updates_and_deletes(spark, tmp_path):
     assert got[9] == (1, 2.0) and got[10] == (2, 3.0) and got[11] == (1, 4.0) and got[12] == (1, 4.0)
     assert set(got) == {5, 9, 10, 11, 12, 30}
     assert fresh.count() == 4
+
+
+def test_range_recompute_from_hourly_table_reads_only_its_hours(spark, small_dir, tmp_path):
+    hourly = str(tmp_path / "hourly")
+    readings_jobs.write_partitioned(readings_jobs.partitioned_readings_frame(conformed(spark, small_dir)), hourly)
+    lo = 1_709_514_000_000  # 2024-03-04 01:00 UTC
+    hi = lo + 2 * 3_600_000
+    pruned = readings_jobs.read_partitioned_range(spark, hourly, lo, hi)
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters" in plan and "dt" in plan
+    a = windowed.recompute_window_range(spark, small_dir, lo, hi, str(tmp_path / "r1"), hourly_table=hourly)
+    b = windowed.recompute_window_range(spark, small_dir, lo, hi, str(tmp_path / "r2"))
+    assert sorted((r.window_start, r.n_readings) for r in a.collect()) == \
+           sorted((r.window_start, r.n_readings) for r in b.collect())
