@@ -20,7 +20,7 @@ from slidewise.sinks.tables import merge_by_key, read_latest
 from slidewise.sinks.text import print_results, write_batch
 from slidewise.sources.readings import null_fields
 from slidewise.sources.tables import stream_path
-from slidewise.sources.topics import read_landed_stream
+from slidewise.sources.topics import topic_stream
 from slidewise.streaming.windowed import WindowSpec, read_emitted, start_window_stream
 
 
@@ -82,7 +82,8 @@ def console_preview(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 
 def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail", topic: str = DEFAULT_TOPIC,
-                       work_dir: str | None = None, source: str | None = None) -> DataFrame:
+                       work_dir: str | None = None, source: str | None = None,
+                       bootstrap_servers: str | None = None) -> DataFrame:
     """The topic-fed analysis job: decode one topic's records as a stream and emit closed window means.
 
     Arrival order is broker time, then partition, then offset; redeliveries
@@ -94,7 +95,8 @@ def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail",
         raise ValueError("on_bad must be 'fail' or 'skip'")
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "topic-job")
-    records = read_landed_stream(spark, source or stream_path(data_dir, "messages")).where(F.col("topic") == topic)
+    records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers,
+                           folder=source or stream_path(data_dir, "messages"))
     records = records.dropDuplicates(["partition", "offset"]).withColumn("d", decode_reading("value"))
     if on_bad == "fail":
         records = records.withColumn("d", F.when(F.col("d.ok"), F.col("d")).otherwise(
@@ -130,7 +132,8 @@ def topic_analysis_job_quarantining(spark: SparkSession, data_dir: str, work_dir
 
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
-                          work_dir: str | None = None, source: str | None = None) -> DataFrame:
+                          work_dir: str | None = None, source: str | None = None,
+                          bootstrap_servers: str | None = None) -> DataFrame:
     """Land one topic into a typed readings table, once per record; undecodable records to a quarantine.
 
     Redeliveries are dropped by Spark's streaming de-duplication on
@@ -139,7 +142,8 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
     """
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "ingest-topic")
-    records = read_landed_stream(spark, source or stream_path(data_dir, "messages")).where(F.col("topic") == topic)
+    records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers,
+                           folder=source or stream_path(data_dir, "messages"))
     records = records.dropDuplicates(["partition", "offset"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
@@ -164,7 +168,8 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 
 def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                        source: str | None = None) -> DataFrame:
+                        source: str | None = None, bootstrap_servers: str | None = None,
+                        topics: str = DEFAULT_TOPIC) -> DataFrame:
     """Records and payload bytes per topic and second of broker time, as the records stream in.
 
     Spark keeps the running count per (topic, second) in its state store and
@@ -172,7 +177,9 @@ def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None
     """
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "arrival-rate")
-    records = read_landed_stream(spark, source or stream_path(data_dir, "messages"))
+    # From landed files every topic is counted; a broker is asked for ``topics``.
+    records = topic_stream(spark, topic=topics if bootstrap_servers else None, bootstrap_servers=bootstrap_servers,
+                           folder=source or stream_path(data_dir, "messages"))
     records = records.dropDuplicates(["topic", "partition", "offset"])
     counts = records.groupBy("topic", F.window("timestamp", "1 second").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"))

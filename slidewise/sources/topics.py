@@ -20,7 +20,7 @@ DEFAULT_GROUP = "default-consumer-group"
 
 def subscribe_options(topic: str, bootstrap_servers: str = DEFAULT_BROKER,
                       group_id: str = DEFAULT_GROUP, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options of Spark's Kafka source for one topic."""
+    """Options of Spark's Kafka source for one topic (or a comma-separated list)."""
     if not topic:
         raise ValueError("a topic is required")
     return {
@@ -39,6 +39,21 @@ def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str =
         **subscribe_options(topic, bootstrap_servers, group_id)).load()
 
 
+def topic_stream(spark: SparkSession, *, topic: str | None, bootstrap_servers: str | None,
+                 folder: str | None, starting_offsets: str = "earliest") -> DataFrame:
+    """Topic records as a stream: from a broker when one is given, else from landed files.
+
+    Both give the topic reader's columns, so the jobs downstream are the same.
+    """
+    if bootstrap_servers:
+        return spark.readStream.format("kafka").options(
+            **subscribe_options(topic, bootstrap_servers, starting_offsets=starting_offsets)).load()
+    if folder is None:
+        raise ValueError("give bootstrap_servers or a folder of landed records")
+    records = read_landed_stream(spark, folder)
+    return records if topic is None else records.where(records["topic"] == topic)
+
+
 def read_landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed topic records from a folder of Parquet files."""
     reader = spark.readStream.schema(TOPIC_RECORDS)

@@ -36,3 +36,27 @@ def test_merge_by_key_inserts_updates_and_deletes(spark, tmp_path):
     assert versions(spark, path) == [1, 2]
     assert sorted(tuple(r) for r in read_latest(spark, path).collect()) == [(1, 1.0), (2, 20.0), (4, 40.0),
                                                                            (9, 9.0)]
+
+
+def test_topic_options():
+    from slidewise.sinks.topics import producer_options
+    from slidewise.sources.topics import subscribe_options
+
+    sub = subscribe_options("ts-events", "broker:9092", "readers")
+    assert sub["subscribe"] == "ts-events" and sub["kafka.bootstrap.servers"] == "broker:9092"
+    assert sub["kafka.group.id"] == "readers" and "enable.auto.commit" not in " ".join(sub)
+    prod = producer_options("broker:9092")
+    assert prod["kafka.compression.type"] == "gzip" and prod["kafka.request.timeout.ms"] == "5000"
+    import pytest
+
+    with pytest.raises(ValueError):
+        subscribe_options("")
+
+
+def test_landed_publish_round_trip(spark, tmp_path):
+    from slidewise.sinks.topics import publish, read_landed
+
+    rows = spark.createDataFrame([(None, b"\x02", "a"), (b"7", b"\x04", "b")], "key binary, value binary, topic string")
+    publish(rows, folder=str(tmp_path / "topics"))
+    back = sorted((r.topic, bytes(r.value)) for r in read_landed(spark, str(tmp_path / "topics")).collect())
+    assert back == [("a", b"\x02"), ("b", b"\x04")]
