@@ -79,6 +79,8 @@ class ClosedWindowWriter:
         self.state_dir = state_dir.rstrip("/")
         self.output_dir = output_dir.rstrip("/")
         self.sinks = list(sinks)
+        # State versions written by this writer in this run; only these are ever removed.
+        self._written: set[int] = set()
 
     # -- state -------------------------------------------------------------
     def _state_path(self, batch_id: int) -> str:
@@ -101,9 +103,12 @@ class ClosedWindowWriter:
         open_windows.write.mode("overwrite").parquet(f"{path}/open")
         fs, done = _hadoop_fs(spark, f"{path}/_DONE")
         fs.create(done, True).close()
-        old = self._state_path(batch_id - 2)
-        if batch_id >= 2 and _exists(spark, old):
-            fs.delete(_hadoop_fs(spark, old)[1], True)
+        self._written.add(batch_id)
+        # The previous version stays for a retry of this batch; older ones this
+        # run wrote are no longer needed.
+        for old_id in [b for b in self._written if b < batch_id - 1]:
+            fs.delete(_hadoop_fs(spark, self._state_path(old_id))[1], True)
+            self._written.discard(old_id)
 
     # -- one micro-batch -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
