@@ -21,6 +21,14 @@ batching:
 
 Windows that can never receive another reading are dropped from the state
 as soon as they are emitted, so the state holds only open windows.
+
+Why not a keyed state operator (``applyInPandasWithState``)?  The rule
+depends on the largest timestamp over *all* series, so a keyed operator
+would need a single key through which every reading passes.  Here each
+micro-batch is ranked and aggregated by ordinary distributed Spark jobs;
+the only thing carried across batches besides the open-window partial sums
+is one number.  :func:`start_watermark_stream` offers Spark's own watermark
+semantics where batch-level late handling is acceptable.
 """
 
 from __future__ import annotations
