@@ -70,6 +70,28 @@ def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DE
     return out
 
 
+def _non_null_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Stand-in group keys that are never null: the value with nulls replaced, plus a null flag.
+
+    Keeping join and window keys non-null lets every join stay a plain
+    equi-join on the same columns the per-block window partitions by, so
+    the rows are shuffled once whichever join strategy Spark picks.
+    """
+    types = dict(df.dtypes)
+    keys = []
+    for g in group:
+        kind = types[g]
+        if kind == "string":
+            fill = F.lit("")
+        elif kind in ("timestamp", "timestamp_ntz", "date"):
+            fill = F.lit(0).cast("timestamp").cast(kind)
+        else:
+            fill = F.lit(0).cast(kind)
+        df = df.withColumn(f"_gv_{g}", F.coalesce(F.col(g), fill)).withColumn(f"_gn_{g}", F.col(g).isNull())
+        keys += [f"_gv_{g}", f"_gn_{g}"]
+    return df, keys
+
+
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
                      lead_shift: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                      position: str | None = None, group_count: str | None = None,
@@ -78,7 +100,8 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      previous: tuple[Sequence[str], str] | None = None) -> DataFrame:
     """Add order-dependent columns computed over the *earlier* rows of each group.
 
-    ``order`` sorts rows within a group; its last column must be an integer
+    ``group`` columns may hold nulls (null is its own group).  ``order`` sorts
+    rows within a group; its last column must be an integer
     that is unique within the group (an arrival number or an offset), and
     ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
     has leading columns, the first one is cut into coarse ranges of
@@ -94,9 +117,9 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     * ``previous=(cols, name)``: struct of ``cols`` from the immediately
       preceding row (null for the first row).
     """
-    group, order = list(group), list(order)
+    user_group, order = list(group), list(order)
     lead, tiebreak = order[:-1], order[-1]
-    rows = df
+    rows, group = _non_null_keys(df, user_group)
     if lead:
         if lead_shift is None:
             lead_shift = block_shift(df, lead[0], rows_per_block)
@@ -158,4 +181,4 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
         cols, name = previous
         out = out.withColumn(name, F.when(row_no == 1, F.col("_blp"))
                              .otherwise(F.lag(F.struct(*cols)).over(in_block)))
-    return out.drop(*block_order, "_bo", "_bsb", "_bmb", "_blp")
+    return out.drop(*block_order, *group, "_bo", "_bsb", "_bmb", "_blp")

@@ -59,3 +59,11 @@ def test_global_running_max_without_groups(spark):
 def test_block_shift_is_bounded(spark):
     df = spark.range(1000).select(F.col("id").alias("x"))
     assert 0 <= block_shift(df, "x", 10) <= 62
+
+
+def test_null_group_is_its_own_group(spark):
+    rows = [(1, None, 5, 1.0), (2, None, 3, 2.0), (3, 7, 1, 4.0)]
+    df = spark.createDataFrame(rows, "seq long, g int, t long, v double")
+    got = {r.seq: (r.pos, r.n) for r in with_order_stats(df, ["g"], ["t", "seq"], shift=1, lead_shift=1,
+                                                         position="pos", group_count="n").collect()}
+    assert got == {1: (1, 2), 2: (0, 2), 3: (0, 1)}
