@@ -84,7 +84,7 @@ def _non_null_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list
         if kind == "string":
             fill = F.lit("")
         elif kind in ("timestamp", "timestamp_ntz", "date"):
-            fill = F.lit(0).cast("timestamp").cast(kind)
+            fill = F.timestamp_seconds(F.lit(0)).cast(kind)
         else:
             fill = F.lit(0).cast(kind)
         df = df.withColumn(f"_gv_{g}", F.coalesce(F.col(g), fill)).withColumn(f"_gn_{g}", F.col(g).isNull())
@@ -100,10 +100,10 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      previous: tuple[Sequence[str], str] | None = None) -> DataFrame:
     """Add order-dependent columns computed over the *earlier* rows of each group.
 
-    ``group`` columns may hold nulls (null is its own group).  ``order`` sorts
-    rows within a group; its last column must be an integer
-    that is unique within the group (an arrival number or an offset), and
-    ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
+    ``group`` columns may hold nulls (null is its own group).  ``order`` holds
+    numeric columns that sort rows within a group; its last column must be an
+    integer that is unique within the group (an arrival number or an offset),
+    and ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
     has leading columns, the first one is cut into coarse ranges of
     ``2**lead_shift`` (computed when not given); a coarse range holding more
     than ``rows_per_block`` rows is split further by the full leading values
