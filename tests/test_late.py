@@ -92,3 +92,40 @@ def test_watermark_stream_and_exact_stream_on_late_rows(spark, tmp_path):
                                  max_files_per_trigger=1)
     got = {r.s: r.n_readings for r in exact.select(F.unix_millis("window_start").alias("s"), "n_readings").collect()}
     assert got[8000] == 1 and got[9000] == 1 and got[10000] == 3 and 5000 not in got
+
+
+def test_moving_average_with_delay_matches_closed_windows_of_the_stream(spark, small_dir, tmp_path):
+    from slidewise.operators.moving import weighted_moving_average
+    from slidewise.operators.windows import DECAY
+    from slidewise.plans.common import conformed
+    from slidewise.plans.stream_jobs import stream_closed_windows, stream_keyed_decay
+
+    readings = conformed(spark, small_dir)
+    top = readings.agg(F.max("timestamp")).first()[0]
+
+    def closed(df):
+        return {(getattr(r, "id", None), r.window_start): (r.n_readings, r.weighted_avg)
+                for r in df.where(F.unix_millis("window_end") + 1000 <= top).collect()}
+
+    def same(a, b):
+        assert set(a) == set(b)
+        for k in a:
+            assert a[k][0] == b[k][0]
+            x, y = a[k][1], b[k][1]
+            assert (x != x and y != y) or math.isclose(x, y, rel_tol=1e-9)
+
+    same(closed(weighted_moving_average(readings, delay="1 second")),
+         closed(stream_closed_windows(spark, small_dir, str(tmp_path / "a"))))
+    same(closed(weighted_moving_average(readings, DECAY, delay="1 second", keys=["id"])),
+         closed(stream_keyed_decay(spark, small_dir, str(tmp_path / "b"))))
+
+
+def test_position_that_never_advances_gives_the_mean(spark):
+    from slidewise.operators.moving import weighted_moving_average
+    from slidewise.operators.windows import DECAY
+
+    rows = [(k, 0, float(v), 1000 + k) for k, v in enumerate([1, 2, 3, 10])]
+    df = spark.createDataFrame(rows, SCHEMA)
+    got = {r.window_start: r.weighted_avg for r in weighted_moving_average(df, DECAY, advance_position=False)
+           .collect()}
+    assert all(math.isclose(v, 4.0) for v in got.values())
