@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewise.operators.ordered import with_order_stats
-from slidewise.operators.windows import floor_to
+from slidewise.operators.windows import floor_to, window_starts
 
 
 def with_prior_max(readings: DataFrame, *, shift: int, order: str = "seq", time_col: str = "timestamp",
@@ -46,6 +46,19 @@ def windows_dropped(time_ms: Column, prior_max: Column, size_ms: int, slide_ms:
     return F.when(prior_max.isNull(), F.lit(0)).otherwise(dropped).cast("int")
 
 
+def kept_placements(ranked: DataFrame, size_ms: int, slide_ms: int, time_col: str = "timestamp",
+                    dropped_col: str = "dropped") -> DataFrame:
+    """One row per (reading, window it is kept in), with ``window_start_ms``.
+
+    The dropped windows are always a reading's earliest ones, so a window is
+    kept when its index (0 for the latest window) is below
+    ``size / slide - dropped``.
+    """
+    placed = ranked.withColumn("window_start_ms", F.explode(window_starts(F.col(time_col), size_ms, slide_ms)))
+    index = ((floor_to(F.col(time_col), slide_ms) - F.col("window_start_ms")) / F.lit(slide_ms)).cast("int")
+    return placed.where(index < F.lit(size_ms // slide_ms) - F.col(dropped_col))
+
+
 def late_window_stats(placed: DataFrame, size_ms: int, slide_ms: int, value_col: str = "reading",
                       keys: tuple[str, ...] = ()) -> DataFrame:
     """Per window: kept and late counts, sum of kept and of all values.

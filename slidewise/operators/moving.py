@@ -14,10 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slidewise.operators.late import windows_dropped, with_prior_max
+from slidewise.operators.late import kept_placements, windows_dropped, with_prior_max
 from slidewise.operators.ordered import block_shifts, with_order_stats
-from slidewise.operators.windows import (UNIT, Weight, assign_windows, duration_ms, floor_to, weighted_average,
-                                         window_bounds)
+from slidewise.operators.windows import UNIT, Weight, duration_ms, weighted_average, window_bounds
 
 
 def weighted_moving_average(df: DataFrame, weight: Weight = UNIT, *, size: int | str = "3 seconds",
@@ -47,9 +46,7 @@ def weighted_moving_average(df: DataFrame, weight: Weight = UNIT, *, size: int |
     ranked = with_prior_max(rows, shift=shifts[seq], order=seq, time_col=time_col)
     ranked = ranked.withColumn("_dropped", windows_dropped(F.col(time_col), F.col("prior_max"), size_ms, slide_ms,
                                                            delay_ms))
-    placed = assign_windows(ranked, time_col, size_ms, slide_ms)
-    index = ((floor_to(F.col(time_col), slide_ms) - F.col("window_start_ms")) / F.lit(slide_ms)).cast("int")
-    kept = placed.where(index < F.lit(size_ms // slide_ms) - F.col("_dropped"))
+    kept = kept_placements(ranked, size_ms, slide_ms, time_col, "_dropped")
     if weight.positional:
         kept = with_order_stats(kept, keys + ["window_start_ms"], [time_col, seq], shift=shifts[seq],
                                 lead_shift=shifts[time_col], position="_pos", group_count="_n")

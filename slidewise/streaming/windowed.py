@@ -41,9 +41,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from slidewise.operators.late import windows_dropped, with_prior_max
+from slidewise.operators.late import kept_placements, windows_dropped, with_prior_max
 from slidewise.operators.ordered import block_shift, with_order_stats
-from slidewise.operators.windows import SHIPPED_DECAY, UNIT, Weight, assign_windows, floor_to, window_bounds
+from slidewise.operators.windows import SHIPPED_DECAY, UNIT, Weight, floor_to, window_bounds
 
 _STATE_PREFIX = "batch="
 
@@ -147,10 +147,7 @@ class ClosedWindowWriter:
         windows = spec.size_ms // spec.slide_ms
         if positional:
             # Positional weights need the kept rows themselves until the window closes.
-            placed = assign_windows(ranked, "timestamp", spec.size_ms, spec.slide_ms)
-            k = ((F.col("timestamp") - F.pmod("timestamp", F.lit(spec.slide_ms)) - F.col("window_start_ms"))
-                 / F.lit(spec.slide_ms)).cast("int")
-            kept = placed.where(k < F.lit(windows) - F.col("dropped"))
+            kept = kept_placements(ranked, spec.size_ms, spec.slide_ms)
             cols = keys + ["window_start_ms"] + [c for c in spec.within if c not in keys] + ["reading"]
             fresh = kept.select(*dict.fromkeys(cols))
         else:
