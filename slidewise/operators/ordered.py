@@ -52,8 +52,13 @@ def block_shift(df: DataFrame, column: str, rows_per_block: int = DEFAULT_ROWS_P
     return max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
 
 
-def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> dict[str, int]:
-    """:func:`block_shift` for several columns from one aggregate (one scan)."""
+def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                 count_scale: float = 1.0) -> dict[str, int]:
+    """:func:`block_shift` for several columns from one aggregate (one scan).
+
+    ``count_scale`` multiplies the row count when ``df`` is a sample of the
+    data whose blocks are being sized (for example a subset of its files).
+    """
     aggs = []
     for col in columns:
         aggs += [F.percentile_approx(col, [0.01, 0.99], 1000), F.count(col)]
@@ -65,7 +70,7 @@ def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DE
             out[col] = 0
             continue
         span = int(q[1]) - int(q[0]) + 1
-        per_block = span / max(n * 0.98, 1.0) * rows_per_block
+        per_block = span / max(n * count_scale * 0.98, 1.0) * rows_per_block
         out[col] = max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
     return out
 

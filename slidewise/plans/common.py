@@ -24,16 +24,34 @@ def seq_shift(spark: SparkSession, data_dir: str) -> int:
     return order_shifts(spark, data_dir)[0]
 
 
+# Files read to size rank blocks; a large table is sized from an evenly
+# spaced subset of its files rather than from a scan of all of them.
+SIZING_FILES = 64
+
+
 def order_shifts(spark: SparkSession, data_dir: str) -> tuple[int, int]:
-    """Block shifts for ``seq`` and ``timestamp``, from one scan of two raw columns.
+    """Block shifts for ``seq`` and ``timestamp`` of the readings table.
 
-    They only size the blocks of the ordered statistics, so the raw table
-    (before de-duplication) is good enough and much cheaper to scan.
+    They only size the blocks of the ordered statistics (results never
+    depend on them), so two raw columns of at most ``SIZING_FILES`` files,
+    spread evenly over the sorted file list, are enough; the row count is
+    scaled by the share of files read.
     """
-    shifts = block_shifts(read_table(spark, data_dir, "readings").select("seq", "timestamp"), ["seq", "timestamp"])
+    raw, scale = sizing_sample(spark, read_table(spark, data_dir, "readings"))
+    shifts = block_shifts(raw.select("seq", "timestamp"), ["seq", "timestamp"], count_scale=scale)
     return shifts["seq"], shifts["timestamp"]
 
 
+def sizing_sample(spark: SparkSession, table: DataFrame) -> tuple[DataFrame, float]:
+    """The table itself, or an evenly spaced subset of its files, with the share factor."""
+    files = sorted(table.inputFiles())
+    if len(files) <= SIZING_FILES:
+        return table, 1.0
+    step = len(files) / SIZING_FILES
+    picked = [files[int(i * step)] for i in range(SIZING_FILES)]
+    return spark.read.schema(table.schema).parquet(*picked), len(files) / len(picked)
+
+
 def rank_shifts(spark: SparkSession, data_dir: str) -> dict[str, int]:
     """Keyword arguments ``shift`` and ``time_shift`` for the window rank plans."""
     seq, ts = order_shifts(spark, data_dir)

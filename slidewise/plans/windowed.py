@@ -13,7 +13,7 @@ from slidewise.operators.ordered import block_shifts
 from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, pane_stats,
                                          weighted_average, window_bounds, window_positions,
                                          window_starts)
-from slidewise.plans.common import conformed, decoded_records, rank_shifts
+from slidewise.plans.common import conformed, decoded_records, rank_shifts, sizing_sample
 from slidewise.session import run_dir
 from slidewise.sinks.tables import merge_by_key
 from slidewise.sources.tables import read_table
@@ -194,8 +194,9 @@ def topic_keyed_decay(spark: SparkSession, data_dir: str) -> DataFrame:
                            F.unix_micros("timestamp").alias("broker_us"), "partition", "offset")
     # Block sizes come from the raw records (offsets, and broker time as a
     # stand-in for payload time), a cheap scan that needs no decoding.
-    raw = read_table(spark, data_dir, "messages").select("offset", F.unix_millis("timestamp").alias("t"))
-    shifts = block_shifts(raw, ["offset", "t"])
+    raw, scale = sizing_sample(spark, read_table(spark, data_dir, "messages"))
+    shifts = block_shifts(raw.select("offset", F.unix_millis("timestamp").alias("t")), ["offset", "t"],
+                          count_scale=scale)
     ranked = window_positions(readings, "timestamp", "offset", SIZE_MS, SLIDE_MS, keys=["id"],
                               shift=shifts["offset"], time_shift=shifts["t"], between=["broker_us", "partition"])
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
