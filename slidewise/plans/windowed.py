@@ -127,6 +127,23 @@ def approx_window_median(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.kll_sketch_get_quantile_double("sketch", F.lit(0.5)).alias("approx_median"))
 
 
+def hourly_window_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC hour, how many of its 3,600 window starts the shipped job emits.
+
+    The job emits one value per second of event time while readings flow;
+    hours with gaps (emitters down, late or missing data) emit fewer.
+    Returns ``hour_start, windows, coverage, readings`` where ``readings``
+    counts (reading, window) placements, three per reading.  Built from the
+    1 s pane sums, so no row is ever copied to its windows.
+    """
+    stats = pane_stats(conformed(spark, data_dir), "timestamp", {}, SIZE_MS, SLIDE_MS)
+    hour = F.col("window_start_ms") - F.pmod("window_start_ms", F.lit(3_600_000))
+    per_hour = stats.groupBy(hour.alias("h")).agg(F.count(F.lit(1)).alias("windows"),
+                                                  F.sum("n").alias("readings"))
+    return per_hour.select(F.timestamp_millis("h").alias("hour_start"), "windows",
+                           (F.col("windows") / F.lit(3600.0)).alias("coverage"), "readings")
+
+
 def recompute_window_range_frame(readings: DataFrame, from_ms: int, to_ms: int) -> DataFrame:
     """Shipped 3 s / 1 s means for windows starting in ``[from_ms, to_ms)``.
 

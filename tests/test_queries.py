@@ -22,6 +22,7 @@ QUERIES = {
     "hourly_decay_average": windowed.hourly_decay_average,
     "multi_resolution_averages": windowed.multi_resolution_averages,
     "topic_keyed_decay": windowed.topic_keyed_decay,
+    "hourly_window_coverage": windowed.hourly_window_coverage,
     "recompute_window_range": windowed.recompute_window_range,
     "conform_typed_readings": readings_jobs.conform_typed_readings,
     "event_time_column": readings_jobs.event_time_column,
