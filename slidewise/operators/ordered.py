@@ -102,10 +102,13 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
                      position: str | None = None, group_count: str | None = None,
                      sum_before: tuple[str, str] | None = None,
                      max_before: tuple[str, str] | None = None,
-                     previous: tuple[Sequence[str], str] | None = None) -> DataFrame:
+                     previous: tuple[Sequence[str], str] | None = None,
+                     nullable_groups: bool = True) -> DataFrame:
     """Add order-dependent columns computed over the *earlier* rows of each group.
 
-    ``group`` columns may hold nulls (null is its own group).  ``order`` holds
+    ``group`` columns may hold nulls (null is its own group); callers whose
+    group keys are never null pass ``nullable_groups=False`` to skip the
+    stand-in keys.  ``order`` holds
     numeric columns that sort rows within a group; its last column must be an
     integer that is unique within the group (an arrival number or an offset),
     and ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
@@ -124,7 +127,10 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     """
     user_group, order = list(group), list(order)
     lead, tiebreak = order[:-1], order[-1]
-    rows, group = _non_null_keys(df, user_group)
+    if nullable_groups:
+        rows, group = _non_null_keys(df, user_group)
+    else:
+        rows, group = df, user_group
     if lead:
         if lead_shift is None:
             lead_shift = block_shift(df, lead[0], rows_per_block)
@@ -186,4 +192,5 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
         cols, name = previous
         out = out.withColumn(name, F.when(row_no == 1, F.col("_blp"))
                              .otherwise(F.lag(F.struct(*cols)).over(in_block)))
-    return out.drop(*block_order, *group, "_bo", "_bsb", "_bmb", "_blp")
+    helpers = [g for g in group if g not in user_group]
+    return out.drop(*block_order, *helpers, "_bo", "_bsb", "_bmb", "_blp")
