@@ -28,6 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slidewise.functions.exact import exact_sum_parts, exact_sum_value, merge_exact_parts
 from slidewise.operators.ordered import block_shifts, with_order_stats
 
 _UNITS_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
@@ -99,20 +100,32 @@ DECAY = Weight(lambda v, i, n: F.exp(-i.cast("double") / n), positional=True, na
 
 
 def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: int, slide_ms: int,
-               keys: Sequence[str] = ()) -> DataFrame:
+               keys: Sequence[str] = (), exact: bool = False) -> DataFrame:
     """Row count and sums per (keys, window), via slide-sized panes.
 
     Returns ``keys…, window_start_ms, n`` and one column per entry of ``sums``.
+    With ``exact`` the sums do not depend on how Spark merges partial
+    results, so reruns give the same doubles (see :mod:`slidewise.functions.exact`).
     """
     keys = list(keys)
-    row_aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(expr).alias(name) for name, expr in sums.items()]
-    merge = [F.sum("n").alias("n")] + [F.sum(name).alias(name) for name in sums]
+    if exact:
+        row_aggs = [F.count(F.lit(1)).alias("n")] + [a for name, expr in sums.items()
+                                                     for a in exact_sum_parts(expr, name)]
+        merge = [F.sum("n").alias("n")] + [a for name in sums for a in merge_exact_parts(name)]
+    else:
+        row_aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(expr).alias(name) for name, expr in sums.items()]
+        merge = [F.sum("n").alias("n")] + [F.sum(name).alias(name) for name in sums]
     if size_ms % slide_ms:
         placed = assign_windows(df, time_col, size_ms, slide_ms)
-        return placed.groupBy(*keys, "window_start_ms").agg(*row_aggs)
-    panes = df.groupBy(*keys, floor_to(F.col(time_col), slide_ms).alias("pane_ms")).agg(*row_aggs)
-    fanned = panes.withColumn("window_start_ms", F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
-    return fanned.groupBy(*keys, "window_start_ms").agg(*merge)
+        out = placed.groupBy(*keys, "window_start_ms").agg(*row_aggs)
+    else:
+        panes = df.groupBy(*keys, floor_to(F.col(time_col), slide_ms).alias("pane_ms")).agg(*row_aggs)
+        fanned = panes.withColumn("window_start_ms",
+                                  F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
+        out = fanned.groupBy(*keys, "window_start_ms").agg(*merge)
+    if exact:
+        out = out.select(*keys, "window_start_ms", "n", *[exact_sum_value(name).alias(name) for name in sums])
+    return out
 
 
 def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int, slide_ms: int,
@@ -163,11 +176,13 @@ def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int,
 def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestamp", value_col: str = "reading",
                      tiebreak: str = "seq", size: int | str = 3000, slide: int | str = 1000,
                      keys: Sequence[str] = (), shift: int | None = None,
-                     time_shift: int | None = None) -> DataFrame:
+                     time_shift: int | None = None, exact: bool = False) -> DataFrame:
     """Weighted average of ``value_col`` over sliding windows.
 
     Returns ``keys…, window_start, window_end, n_readings, weighted_avg``.
-    A zero weight sum gives null; a NaN value makes its windows NaN.
+    A zero weight sum gives null; a NaN value makes its windows NaN.  With
+    ``exact`` the sums are order-independent, so every run prints the same
+    digits (at some cost in speed).
     """
     size_ms, slide_ms = duration_ms(size), duration_ms(slide)
     keys = list(keys)
@@ -175,11 +190,11 @@ def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestam
         value = F.col(value_col)
         if weight in (UNIT, SHIPPED_DECAY):
             # Every weight is 1, so the average is the plain mean.
-            stats = pane_stats(df, time_col, {"_num": value}, size_ms, slide_ms, keys)
+            stats = pane_stats(df, time_col, {"_num": value}, size_ms, slide_ms, keys, exact)
             avg = F.col("_num") / F.col("n")
         else:
             w = weight(value, F.lit(0), F.lit(1))
-            stats = pane_stats(df, time_col, {"_num": value * w, "_den": w}, size_ms, slide_ms, keys)
+            stats = pane_stats(df, time_col, {"_num": value * w, "_den": w}, size_ms, slide_ms, keys, exact)
             avg = F.try_divide(F.col("_num"), F.col("_den"))
         return stats.select(*keys, *window_bounds(F.col("window_start_ms"), size_ms),
                             F.col("n").alias("n_readings"), avg.alias("weighted_avg"))
@@ -187,9 +202,15 @@ def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestam
                               size_ms, slide_ms, keys, shift, time_shift)
     w = weight(F.col(value_col), F.col("position"), F.col("window_count"))
     weighted = placed.select(*keys, "window_start_ms", F.col(value_col), w.alias("_w"))
-    sums = weighted.groupBy(*keys, "window_start_ms").agg(
-        F.count(F.lit(1)).alias("n_readings"),
-        F.sum(F.col(value_col) * F.col("_w")).alias("_num"),
-        F.sum("_w").alias("_den"))
+    product = F.col(value_col) * F.col("_w")
+    if exact:
+        sums = weighted.groupBy(*keys, "window_start_ms").agg(
+            F.count(F.lit(1)).alias("n_readings"), *exact_sum_parts(product, "_num"),
+            *exact_sum_parts(F.col("_w"), "_den"))
+        sums = sums.select(*keys, "window_start_ms", "n_readings", exact_sum_value("_num").alias("_num"),
+                           exact_sum_value("_den").alias("_den"))
+    else:
+        sums = weighted.groupBy(*keys, "window_start_ms").agg(
+            F.count(F.lit(1)).alias("n_readings"), F.sum(product).alias("_num"), F.sum("_w").alias("_den"))
     return sums.select(*keys, *window_bounds(F.col("window_start_ms"), size_ms), "n_readings",
                        F.try_divide(F.col("_num"), F.col("_den")).alias("weighted_avg"))

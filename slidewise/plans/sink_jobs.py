@@ -27,7 +27,7 @@ def shipped_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | N
     first results to the console.  The results are computed once and
     checkpointed, so the text sink and the console read the same rows.
     """
-    results = weighted_average(conformed(spark, data_dir), SHIPPED_DECAY, size=SIZE_MS, slide=SLIDE_MS)
+    results = weighted_average(conformed(spark, data_dir), SHIPPED_DECAY, size=SIZE_MS, slide=SLIDE_MS, exact=True)
     from slidewise.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
@@ -41,7 +41,7 @@ def shipped_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | N
 def text_sink_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Designed decay averages written as hourly text files, read back as ``bucket, line``."""
     results = weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
-                               **rank_shifts(spark, data_dir))
+                               exact=True, **rank_shifts(spark, data_dir))
     path = output_dir or run_dir(spark, "decay-text")
     write_hourly_text(results, path)
     return read_text_lines(spark, path)
@@ -59,7 +59,7 @@ def sink_fanout(spark: SparkSession, data_dir: str, output_dir: str | None = Non
 
     ensure_checkpoint_dir(spark)
     results = weighted_average(conformed(spark, data_dir), SHIPPED_DECAY, size=SIZE_MS,
-                               slide=SLIDE_MS).checkpoint(eager=True)
+                               slide=SLIDE_MS, exact=True).checkpoint(eager=True)
     path = output_dir or run_dir(spark, "fanout-text")
     write_batch(results, path, batch_id)
     if console if console is not None else _is_local(spark):
