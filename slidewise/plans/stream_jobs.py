@@ -21,7 +21,8 @@ from slidewise.sinks.text import print_results, write_batch
 from slidewise.sources.readings import null_fields
 from slidewise.sources.tables import stream_path
 from slidewise.sources.topics import topic_stream
-from slidewise.streaming.windowed import WindowSpec, read_emitted, start_window_stream
+from slidewise.streaming.windowed import (ClosedWindowWriter, WindowSpec, read_emitted, start_window_stream,
+                                         use_rocksdb_state)
 
 
 def _reading_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -102,22 +103,34 @@ def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail",
         records = records.withColumn("d", F.when(F.col("d.ok"), F.col("d")).otherwise(
             F.raise_error(F.concat(F.lit("undecodable record at partition "), F.col("partition").cast("string"),
                                    F.lit(" offset "), F.col("offset").cast("string")))))
-    else:
-        quarantine = records.where(~F.col("d.ok")).select("partition", "offset", "value",
-                                                         F.col("d.kind").alias("kind"))
-        q = (quarantine.writeStream.format("parquet").option("path", f"{base}/quarantine")
-             .option("checkpointLocation", f"{base}/quarantine-checkpoint").trigger(availableNow=True).start())
-        _run(q)
-    readings = records.where(F.col("d.ok")).select(
-        F.col("d.id").alias("id"), F.col("d.reading").alias("reading"), F.col("d.timestamp").alias("timestamp"),
-        F.unix_micros("timestamp").alias("broker_us"), "partition", "offset")
-    spec = WindowSpec(arrival=("broker_us", "partition", "offset"))
 
     def text(results: DataFrame, batch_id: int) -> None:
         write_batch(results, f"{base}/text", batch_id)
 
-    query = start_window_stream(readings, spec, checkpoint_dir=f"{base}/checkpoint", state_dir=f"{base}/state",
-                                output_dir=f"{base}/windows", sinks=[text], dedupe_on=())
+    windows = ClosedWindowWriter(WindowSpec(arrival=("broker_us", "partition", "offset")), f"{base}/state",
+                                 f"{base}/windows", sinks=[text])
+
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        # One query: undecodable records go to the quarantine (replaced on a
+        # retry of the batch) and decoded ones to the window writer.
+        decoded = batch.persist()
+        try:
+            if on_bad == "skip":
+                (decoded.where(~F.col("d.ok")).select("partition", "offset", "value", F.col("d.kind").alias("kind"),
+                                                      F.lit(batch_id).alias("batch"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch")
+                 .parquet(f"{base}/quarantine"))
+            readings = decoded.where(F.col("d.ok")).select(
+                F.col("d.id").alias("id"), F.col("d.reading").alias("reading"),
+                F.col("d.timestamp").alias("timestamp"), F.unix_micros("timestamp").alias("broker_us"),
+                "partition", "offset")
+            windows(readings, batch_id)
+        finally:
+            decoded.unpersist()
+
+    use_rocksdb_state(spark)
+    query = (records.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
+             .trigger(availableNow=True).start())
     _run(query)
     return read_emitted(spark, f"{base}/windows")
 
