@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from slidewise.operators.late import late_window_stats, windows_dropped, with_prior_max
 from slidewise.operators.windows import window_bounds
 from slidewise.plans.common import conformed, seq_shift
-from slidewise.session import run_dir
+from slidewise.session import ensure_checkpoint_dir, run_dir
+from slidewise.sinks.tables import merge_by_key, write_next
 
 SIZE_MS, SLIDE_MS, DELAY_MS = 3000, 1000, 1000
 
@@ -37,14 +38,18 @@ def late_rows_dropped(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "id", "timestamp", "prior_max", F.col("dropped").alias("windows_dropped"))
 
 
+def _corrections(stats: DataFrame) -> DataFrame:
+    late = stats.where(F.col("n_late") > 0)
+    return late.select(F.timestamp_millis("window_start_ms").alias("window_start"),
+                       F.col("n_kept").alias("streamed_n"),
+                       F.try_divide(F.col("sum_kept"), F.col("n_kept")).alias("streamed_avg"),
+                       F.col("n_all").alias("corrected_n"),
+                       (F.col("sum_all") / F.col("n_all")).alias("corrected_avg"))
+
+
 def late_window_corrections_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windows that missed late readings: the streamed value and the corrected one."""
-    stats = late_window_stats(_with_drops(spark, data_dir), SIZE_MS, SLIDE_MS).where(F.col("n_late") > 0)
-    return stats.select(F.timestamp_millis("window_start_ms").alias("window_start"),
-                        F.col("n_kept").alias("streamed_n"),
-                        F.try_divide(F.col("sum_kept"), F.col("n_kept")).alias("streamed_avg"),
-                        F.col("n_all").alias("corrected_n"),
-                        (F.col("sum_all") / F.col("n_all")).alias("corrected_avg"))
+    return _corrections(late_window_stats(_with_drops(spark, data_dir), SIZE_MS, SLIDE_MS))
 
 
 def late_window_corrections(spark: SparkSession, data_dir: str, results_path: str | None = None) -> DataFrame:
@@ -52,15 +57,19 @@ def late_window_corrections(spark: SparkSession, data_dir: str, results_path: st
 
     The results table (``window_start, window_end, n_readings,
     weighted_avg``) starts as the streamed values; the merge replaces the
-    corrected windows and keeps every other row.
+    corrected windows and keeps every other row.  The per-window statistics
+    (one row per window, small) are computed once and checkpointed, so the
+    streamed table, the corrections and the returned feed share one pass
+    over the readings.
     """
-    from slidewise.sinks.tables import merge_by_key, write_next
-
-    corrections = late_window_corrections_frame(spark, data_dir)
+    ensure_checkpoint_dir(spark)
+    stats = late_window_stats(_with_drops(spark, data_dir), SIZE_MS, SLIDE_MS).checkpoint(eager=True)
     path = results_path or run_dir(spark, "window-results")
-    streamed = late_data_replay(spark, data_dir).where(F.col("n_readings") > 0).select(
-        "window_start", "window_end", "n_readings", "weighted_avg")
+    streamed = stats.where(F.col("n_kept") > 0).select(
+        *window_bounds(F.col("window_start_ms"), SIZE_MS), F.col("n_kept").alias("n_readings"),
+        (F.col("sum_kept") / F.col("n_kept")).alias("weighted_avg"))
     write_next(streamed, path)
+    corrections = _corrections(stats)
     updates = corrections.select("window_start",
                                  (F.col("window_start") + F.expr(f"INTERVAL {SIZE_MS // 1000} SECONDS")
                                   ).alias("window_end"),

@@ -64,3 +64,16 @@ def test_range_recompute_from_hourly_table_reads_only_its_hours(spark, small_dir
     b = windowed.recompute_window_range(spark, small_dir, lo, hi, str(tmp_path / "r2"))
     assert sorted((r.window_start, r.n_readings) for r in a.collect()) == \
            sorted((r.window_start, r.n_readings) for r in b.collect())
+
+
+def test_corrections_are_merged_into_the_results_table(spark, small_dir, tmp_path):
+    from slidewise.plans import late_jobs
+
+    path = str(tmp_path / "results")
+    feed = {r.window_start: r for r in late_jobs.late_window_corrections(spark, small_dir, path).collect()}
+    replay = {r.window_start: r for r in late_jobs.late_data_replay(spark, small_dir).collect()}
+    table = {r.window_start: r for r in read_latest(spark, path).collect()}
+    assert feed and set(table) == {w for w, r in replay.items() if r.n_readings > 0} | set(feed)
+    for w, row in table.items():
+        want = feed[w].corrected_n if w in feed else replay[w].n_readings
+        assert row.n_readings == want
