@@ -27,3 +27,11 @@ def small_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def mid_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables beside the scale factors")
+    return path

@@ -33,8 +33,8 @@ def test_published_records_decode_to_the_valid_readings(spark, small_dir, tmp_pa
     assert landed.count() == want.count() and landed.select("topic").distinct().count() == 1
 
 
-def test_minute_means_of_lines_against_plain_python(spark, data_root):
-    odd = os.path.join(data_root, "odd")
+def test_minute_means_of_lines_against_plain_python(spark, odd_dir):
+    odd = odd_dir
     seen = {}
     for r in read_table(spark, odd, "reading_lines").collect():
         seen[(r.path, r.line_no)] = r.value

@@ -77,13 +77,13 @@ def test_query_matches_sql(spark, small_dir, name):
 
 @pytest.mark.parametrize("name", ["late_data_replay", "reading_quality_report", "decode_payloads",
                                   "stream_closed_windows", "sliding_average_decay"])
-def test_query_matches_sql_on_odd_rows(spark, data_root, name):
-    odd = os.path.join(data_root, "odd")
+def test_query_matches_sql_on_odd_rows(spark, odd_dir, name):
+    odd = odd_dir
     assert_matches_sql(QUERIES[name](spark, odd), odd, name)
 
 
-def test_strict_jobs_fail_on_missing_or_bad_input(spark, data_root):
-    odd = os.path.join(data_root, "odd")
+def test_strict_jobs_fail_on_missing_or_bad_input(spark, odd_dir):
+    odd = odd_dir
     with pytest.raises(Exception, match="is null"):
         readings_jobs.validate_readings_strict(spark, odd).collect()
     with pytest.raises(Exception, match="undecodable"):
@@ -101,8 +101,8 @@ def test_strict_jobs_pass_clean_input(spark, small_dir, tmp_path):
     assert quarantine.where(F.size("null_fields") == 0).count() == 0
 
 
-def test_landed_lines_against_plain_python(spark, data_root, tmp_path):
-    odd = os.path.join(data_root, "odd")
+def test_landed_lines_against_plain_python(spark, odd_dir, tmp_path):
+    odd = odd_dir
     lines = {(r.path, r.line_no): r.value for r in read_table(spark, odd, "reading_lines").collect()}
     want_ok, want_reasons = {}, {}
     for (path, line_no), value in lines.items():
