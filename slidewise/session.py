@@ -38,6 +38,9 @@ def build_session(master: str = "local[*]", app_name: str = "slidewise",
     for key, value in conf.items():
         builder = builder.config(key.replace("__", "."), value)
     spark = builder.getOrCreate()
+    if shuffle_partitions is None and master.startswith("local"):
+        # One machine: as many shuffle partitions as cores, not Spark's cluster default of 200.
+        spark.conf.set("spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism))
     apply_defaults(spark)
     return spark
 
