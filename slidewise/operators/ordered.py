@@ -34,43 +34,49 @@ from pyspark.sql import functions as F
 DEFAULT_ROWS_PER_BLOCK = 1 << 22
 
 
-def block_shift(df: DataFrame, column: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK) -> int:
+def block_shift(df: DataFrame, column: str, rows_per_block: int | None = None) -> int:
     """Choose the right shift of ``column`` that gives about ``rows_per_block`` rows per block.
 
     The density is taken over the central 98% of values (approximate 1st and
     99th percentiles), so a few far-off values (a timestamp of 0, a series
     stamped in seconds) do not make every block too wide.  Runs one small
     aggregate over one column; the shift only sizes blocks and never changes
-    results.
+    results.  See :func:`block_shifts` for the default target.
     """
-    row = df.agg(F.percentile_approx(column, [0.01, 0.99], 1000), F.count(column)).first()
-    if row is None or not row[1] or row[0] is None:
-        return 0
-    lo, hi = int(row[0][0]), int(row[0][1])
-    span = hi - lo + 1
-    per_block = span / max(row[1] * 0.98, 1.0) * rows_per_block
-    return max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
+    return block_shifts(df, [column], rows_per_block)[column]
 
 
-def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+# Smallest default block target: below this, per-block overhead outweighs parallelism.
+MIN_ROWS_PER_BLOCK = 1 << 16
+
+
+def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int | None = None,
                  count_scale: float = 1.0) -> dict[str, int]:
     """:func:`block_shift` for several columns from one aggregate (one scan).
 
     ``count_scale`` multiplies the row count when ``df`` is a sample of the
     data whose blocks are being sized (for example a subset of its files).
+    Without ``rows_per_block`` the target is about four blocks per core of
+    the cluster, kept between ``MIN_ROWS_PER_BLOCK`` and
+    ``DEFAULT_ROWS_PER_BLOCK`` rows: a global order (the late-data rule's
+    running maximum) then keeps every core busy on mid-sized tables, while
+    on large ones blocks stay at a size one task sorts comfortably.
     """
     aggs = []
     for col in columns:
         aggs += [F.percentile_approx(col, [0.01, 0.99], 1000), F.count(col)]
     row = df.agg(*aggs).first()
+    cores = df.sparkSession.sparkContext.defaultParallelism
     out = {}
     for k, col in enumerate(columns):
         q, n = row[2 * k], row[2 * k + 1]
         if not n or q is None:
             out[col] = 0
             continue
+        total = n * count_scale
+        target = rows_per_block or min(DEFAULT_ROWS_PER_BLOCK, max(MIN_ROWS_PER_BLOCK, int(total / (4 * cores))))
         span = int(q[1]) - int(q[0]) + 1
-        per_block = span / max(n * count_scale * 0.98, 1.0) * rows_per_block
+        per_block = span / max(total * 0.98, 1.0) * target
         out[col] = max(0, min(62, math.ceil(math.log2(max(per_block, 1.0)))))
     return out
 
