@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.llm import byte_bpe, decontamination, line_crf, personal_data, secret_scan, simhash
+from slidewise.llm import byte_bpe, decontamination, line_crf, masked_lm, personal_data, repeated_text, secret_scan, simhash
 from slidewise.llm.common import read_documents
 from slidewise.sources.tables import table_path
 
@@ -72,3 +72,15 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_documents(spark, data_dir)
     found = secret_scan.find_secrets(documents, secret_scan.train_scanner(documents))
     return found.select("doc_id", "start", "end", "value", "score")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts of every document and a digest of its text without passages of earlier documents."""
+    kept = repeated_text.without_repeated_text(read_documents(spark, data_dir))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pseudo-likelihood by a network trained on all of them."""
+    documents = read_documents(spark, data_dir)
+    return masked_lm.score_documents(documents, *masked_lm.train_network(documents))

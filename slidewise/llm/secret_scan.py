@@ -52,7 +52,7 @@ def candidates(documents: DataFrame) -> DataFrame:
             F.substring("text", (span["end"] + 1).cast("int"), F.lit(CONTEXT_CHARS)).alias("after"))
 
     found = F.transform(match_spans(F.col("text"), CANDIDATE), around)
-    return rows.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "text_hash", "path", F.explode(found).alias("found")).select(
+    return rows.where(F.col("text").rlike(CANDIDATE)).select("doc_id", "text_hash", "path", F.explode_outer(found).alias("found")).select(
         "doc_id", "text_hash", "path", "found.*")
 
 
