@@ -178,10 +178,11 @@ def score_documents(documents: DataFrame, field: LineField) -> DataFrame:
 
 def keep_scored(documents: DataFrame, field: LineField, least: float) -> DataFrame:
     """The rows of ``documents`` whose text scores ``least`` or more, all columns as they were."""
+    place = documents.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(documents.columns.index("text")).cast(pa.binary()).fill_null(b"")
+            texts = batch.column(place).cast(pa.binary()).fill_null(b"")
             yield batch.filter(pa.array(_scores(texts, field) >= least))
 
     return documents.mapInArrow(run, documents.schema)
