@@ -103,6 +103,42 @@ def _non_null_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list
     return df, keys
 
 
+# A crowded range is cut at this many quantiles of its first column, so into at most as many parts.
+RANGE_CUTS = 1000
+
+
+def split_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], shift: int, lead_shift: int,
+                 rows_per_block: int) -> tuple[DataFrame, list[str]]:
+    """Deal rows with leading order columns into blocks; returns them with the block columns, in sort order.
+
+    The first column is cut into ranges of ``2**lead_shift``.  A range with
+    more than twice ``rows_per_block`` rows is cut again at quantiles of that
+    column, into as many parts as it needs.  Only a single value that is too
+    large by itself is split on, by the other columns and the shifted last one.
+    """
+    first, others, tiebreak = order[0], list(order[1:-1]), order[-1]
+    types = dict(rows.dtypes)
+    keys = [*group, "_c1"]
+    rows = rows.withColumn("_c1", F.shiftright(F.col(first).cast("long"), lead_shift))
+    full = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 2 * rows_per_block)
+    cuts = rows.select(*keys, first).join(full, on=keys).groupBy(*keys).agg(
+        F.max("_n").alias("_n"),
+        F.percentile_approx(first, [k / RANGE_CUTS for k in range(1, RANGE_CUTS)], 10_000).alias("_cuts"))
+    rows = rows.join(cuts, on=keys, how="left")
+    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(first)))
+    equal = F.size(F.filter("_cuts", lambda cut: cut == F.col(first)))
+    parts = F.least(F.ceil(F.col("_n") / rows_per_block), F.lit(RANGE_CUTS))
+    split = F.col("_cuts").isNotNull()
+    rows = rows.withColumn("_sub", F.when(split, F.floor(below * parts / RANGE_CUTS)).otherwise(0))
+    # A value over at least one part's share of the quantiles is the last one in its part.
+    rows = rows.withColumn("_heavy", F.when(split, equal * parts >= RANGE_CUTS).otherwise(False))
+    fine = [f"_f{i}" for i in range(len(others))]
+    for name, col in zip(fine, others):
+        rows = rows.withColumn(name, F.when(F.col("_heavy"), F.col(col)).otherwise(F.lit(0).cast(types[col])))
+    rows = rows.withColumn("_blk", F.when(F.col("_heavy"), F.shiftright(F.col(tiebreak), shift)).otherwise(F.lit(0)))
+    return rows.drop("_n", "_cuts"), ["_c1", "_sub", "_heavy", *fine, "_blk"]
+
+
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
                      lead_shift: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
                      position: str | None = None, group_count: str | None = None,
@@ -119,10 +155,8 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     integer that is unique within the group (an arrival number or an offset),
     and ``shift`` sizes blocks of it (see :func:`block_shift`).  When ``order``
     has leading columns, the first one is cut into coarse ranges of
-    ``2**lead_shift`` (computed when not given); a coarse range holding more
-    than ``rows_per_block`` rows is split further by the full leading values
-    and the shifted last column.  The list of such hot ranges has at most
-    rows / ``rows_per_block`` entries, so it is broadcast.
+    ``2**lead_shift`` (computed when not given), and crowded ranges are split
+    further by :func:`split_ranges`.
 
     * ``position``: name of a 0-based rank column.
     * ``group_count``: name of a column holding the group's row count.
@@ -140,19 +174,7 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     if lead:
         if lead_shift is None:
             lead_shift = block_shift(df, lead[0], rows_per_block)
-        types = dict(df.dtypes)
-        rows = rows.withColumn("_c1", F.shiftright(F.col(lead[0]).cast("long"), lead_shift))
-        hot = (rows.groupBy(*group, "_c1").agg(F.count(F.lit(1)).alias("_n"))
-               .where(F.col("_n") > rows_per_block).select(*group, "_c1", F.lit(True).alias("_hot")))
-        rows = rows.join(F.broadcast(hot), on=group + ["_c1"], how="left")
-        is_hot = F.coalesce(F.col("_hot"), F.lit(False))
-        fine = []
-        for i, col in enumerate(lead):
-            rows = rows.withColumn(f"_f{i}", F.when(is_hot, F.col(col)).otherwise(F.lit(0).cast(types[col])))
-            fine.append(f"_f{i}")
-        rows = rows.withColumn("_blk", F.when(is_hot, F.shiftright(F.col(tiebreak), shift)).otherwise(F.lit(0)))
-        block_order = ["_c1"] + fine + ["_blk"]
-        rows = rows.drop("_hot")
+        rows, block_order = split_ranges(rows, group, order, shift, lead_shift, rows_per_block)
     else:
         rows = rows.withColumn("_blk", F.shiftright(F.col(tiebreak), shift))
         block_order = ["_blk"]

@@ -28,7 +28,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slidewise.functions.exact import exact_sum_parts, exact_sum_value, merge_exact_parts
+from slidewise.functions.exact import partial_sums, total_sums
 from slidewise.operators.ordered import block_shifts, with_order_stats
 
 _UNITS_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
@@ -108,24 +108,22 @@ def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: i
     results, so reruns give the same doubles (see :mod:`slidewise.functions.exact`).
     """
     keys = list(keys)
+    whole = size_ms % slide_ms == 0
+    cell = "pane_ms" if whole else "window_start_ms"
+    placed = (df.withColumn(cell, floor_to(F.col(time_col), slide_ms)) if whole
+              else assign_windows(df, time_col, size_ms, slide_ms))
     if exact:
-        row_aggs = [F.count(F.lit(1)).alias("n")] + [a for name, expr in sums.items()
-                                                     for a in exact_sum_parts(expr, name)]
-        merge = [F.sum("n").alias("n")] + [a for name in sums for a in merge_exact_parts(name)]
+        parts = partial_sums(placed, [*keys, cell], sums)
     else:
-        row_aggs = [F.count(F.lit(1)).alias("n")] + [F.sum(expr).alias(name) for name, expr in sums.items()]
-        merge = [F.sum("n").alias("n")] + [F.sum(name).alias(name) for name in sums]
-    if size_ms % slide_ms:
-        placed = assign_windows(df, time_col, size_ms, slide_ms)
-        out = placed.groupBy(*keys, "window_start_ms").agg(*row_aggs)
-    else:
-        panes = df.groupBy(*keys, floor_to(F.col(time_col), slide_ms).alias("pane_ms")).agg(*row_aggs)
-        fanned = panes.withColumn("window_start_ms",
-                                  F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
-        out = fanned.groupBy(*keys, "window_start_ms").agg(*merge)
+        parts = placed.groupBy(*keys, cell).agg(F.count(F.lit(1)).alias("n"),
+                                                *[F.sum(expr).alias(name) for name, expr in sums.items()])
+    if whole:
+        parts = parts.withColumn("window_start_ms", F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
     if exact:
-        out = out.select(*keys, "window_start_ms", "n", *[exact_sum_value(name).alias(name) for name in sums])
-    return out
+        return total_sums(parts, [*keys, "window_start_ms"], list(sums))
+    if not whole:
+        return parts
+    return parts.groupBy(*keys, "window_start_ms").agg(F.sum("n").alias("n"), *[F.sum(name).alias(name) for name in sums])
 
 
 def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int, slide_ms: int,
@@ -204,11 +202,9 @@ def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestam
     weighted = placed.select(*keys, "window_start_ms", F.col(value_col), w.alias("_w"))
     product = F.col(value_col) * F.col("_w")
     if exact:
-        sums = weighted.groupBy(*keys, "window_start_ms").agg(
-            F.count(F.lit(1)).alias("n_readings"), *exact_sum_parts(product, "_num"),
-            *exact_sum_parts(F.col("_w"), "_den"))
-        sums = sums.select(*keys, "window_start_ms", "n_readings", exact_sum_value("_num").alias("_num"),
-                           exact_sum_value("_den").alias("_den"))
+        by = [*keys, "window_start_ms"]
+        sums = total_sums(partial_sums(weighted, by, {"_num": product, "_den": F.col("_w")}), by,
+                          ["_num", "_den"]).withColumnRenamed("n", "n_readings")
     else:
         sums = weighted.groupBy(*keys, "window_start_ms").agg(
             F.count(F.lit(1)).alias("n_readings"), F.sum(product).alias("_num"), F.sum("_w").alias("_den"))

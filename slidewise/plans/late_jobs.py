@@ -13,7 +13,7 @@ from slidewise.operators.late import late_window_stats, windows_dropped, with_pr
 from slidewise.operators.windows import window_bounds
 from slidewise.plans.common import conformed, seq_shift
 from slidewise.session import ensure_checkpoint_dir, run_dir
-from slidewise.sinks.tables import merge_by_key, write_next
+from slidewise.sinks.tables import merge_by_key, versions, write_next
 
 SIZE_MS, SLIDE_MS, DELAY_MS = 3000, 1000, 1000
 
@@ -56,8 +56,8 @@ def late_window_corrections(spark: SparkSession, data_dir: str, results_path: st
     """Corrections as an upsert feed, merged into the results table by ``window_start``.
 
     The results table (``window_start, window_end, n_readings,
-    weighted_avg``) starts as the streamed values; the merge replaces the
-    corrected windows and keeps every other row.  The per-window statistics
+    weighted_avg``) starts as the streamed values if there is none yet; the
+    merge replaces the corrected windows and keeps every other row.  The per-window statistics
     (one row per window, small) are computed once and checkpointed, so the
     streamed table, the corrections and the returned feed share one pass
     over the readings.
@@ -68,7 +68,8 @@ def late_window_corrections(spark: SparkSession, data_dir: str, results_path: st
     streamed = stats.where(F.col("n_kept") > 0).select(
         *window_bounds(F.col("window_start_ms"), SIZE_MS), F.col("n_kept").alias("n_readings"),
         (F.col("sum_kept") / F.col("n_kept")).alias("weighted_avg"))
-    write_next(streamed, path)
+    if not versions(spark, path):
+        write_next(streamed, path)
     corrections = _corrections(stats)
     updates = corrections.select("window_start",
                                  (F.col("window_start") + F.expr(f"INTERVAL {SIZE_MS // 1000} SECONDS")

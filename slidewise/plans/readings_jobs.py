@@ -123,9 +123,8 @@ def arrival_rate_per_second(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten series with the most readings, with their share of all valid readings."""
-    readings = conformed(spark, data_dir)
-    counts = readings.groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
-    total = readings.agg(F.count(F.lit(1)).alias("total"))
+    counts = conformed(spark, data_dir).groupBy("id").agg(F.count(F.lit(1)).alias("readings"))
+    total = counts.agg(F.sum("readings").alias("total"))
     top = counts.orderBy(F.col("readings").desc(), F.col("id").asc()).limit(10)
     ranked = top.withColumn("rank", F.row_number().over(
         Window.orderBy(F.col("readings").desc(), F.col("id").asc())).cast("int"))
@@ -142,10 +141,13 @@ def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_series_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings and approximate distinct series per minute of event time (HyperLogLog++)."""
+    """Readings and approximate distinct series per minute of event time.
+
+    The sketch keeps small sets as they are, so low counts are exact.
+    """
     minute = F.col("timestamp") - F.pmod("timestamp", F.lit(60_000))
     per_min = conformed(spark, data_dir).groupBy(minute.alias("m")).agg(
-        F.count(F.lit(1)).alias("readings"), F.approx_count_distinct("id", 0.01).alias("approx_series"))
+        F.count(F.lit(1)).alias("readings"), F.hll_sketch_estimate(F.hll_sketch_agg("id", 14)).alias("approx_series"))
     return per_min.select(F.timestamp_millis("m").alias("window_start"), "readings", "approx_series")
 
 
@@ -197,27 +199,17 @@ def write_partitioned(frame: DataFrame, path: str) -> None:
 def read_partitioned_range(spark: SparkSession, path: str, from_ms: int, to_ms: int) -> DataFrame:
     """Readings of a table written by :func:`write_partitioned` with ``from_ms <= timestamp < to_ms``.
 
-    The ``dt`` and ``hour`` predicates select whole partitions, so Spark lists
-    and reads only the hours of the range; the ``timestamp`` predicate is
+    The ``dt`` and ``hour`` predicates select whole partitions for a range of
+    any length, so Spark reads only its hours; the ``timestamp`` predicate is
     pushed into the Parquet scan of those files.
     """
-    import datetime
-
-    first = datetime.datetime.fromtimestamp(from_ms / 1000, datetime.timezone.utc).replace(
-        minute=0, second=0, microsecond=0)
-    last = datetime.datetime.fromtimestamp((to_ms - 1) / 1000, datetime.timezone.utc)
-    hours = []
-    t = first
-    while t <= last and len(hours) <= 24 * 366:
-        hours.append((t.strftime("%Y-%m-%d"), t.hour))
-        t += datetime.timedelta(hours=1)
     table = spark.read.parquet(path)
-    if len(hours) <= 24 * 366:
-        days = sorted({d for d, _ in hours})
-        in_hours = F.lit(False)
-        for day in days:
-            in_hours = in_hours | ((F.col("dt") == day) & F.col("hour").isin([h for d, h in hours if d == day]))
-        table = table.where(in_hours)
+    bounds = F.timestamp_millis(F.lit(from_ms)), F.timestamp_millis(F.lit(to_ms - 1))
+    (first_day, first_hour), (last_day, last_hour) = spark.range(1).select(*[
+        F.struct(F.date_format(t, "yyyy-MM-dd"), F.hour(t)) for t in bounds]).first()
+    day, hour = F.col("dt").cast("string"), F.col("hour")
+    table = table.where(day.between(first_day, last_day) & ((day > first_day) | (hour >= first_hour))
+                        & ((day < last_day) | (hour <= last_hour)))
     return table.where((F.col("timestamp") >= F.lit(from_ms)) & (F.col("timestamp") < F.lit(to_ms))).select(
         *READING_COLUMNS)
 

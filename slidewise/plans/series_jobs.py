@@ -173,9 +173,9 @@ def generate_readings(series: DataFrame, batches: int, *, seed: int = DEFAULT_SE
     Each runnable series makes ``batches * batch_size`` readings numbered by
     ``seq`` from 0.  Rows are produced in chunks spread over the cluster, so
     one large series does not land in one task.  Noise is ``mean + std z``;
-    a walk starts at ``start`` and adds such a step per reading.  Each batch
-    is stamped with the run clock plus its batch number times the series'
-    delay.
+    a walk starts at ``start`` and adds such a step per reading.  Every reading
+    is stamped with the run clock; a series whose batches are empty sends
+    nothing.
     """
     parsed = parse_registry(series)
     fits = F.col("series_id").between(-(2 ** 31), 2 ** 31 - 1)
@@ -184,7 +184,7 @@ def generate_readings(series: DataFrame, batches: int, *, seed: int = DEFAULT_SE
     runs = parsed.where(F.col("runnable") & fits).select(
         F.col("series_id").cast("int").alias("id"), "generator", "mean", "std", "start", "topic", "batch_size",
         "delay_seconds", (F.col("batch_size").cast("long") * F.lit(batches)).alias("total"))
-    chunks = runs.withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"),
+    chunks = runs.where(F.col("total") > 0).withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"),
                                                            F.floor((F.col("total") - 1) / rows_per_task))))
     chunks = chunks.repartition("id", "chunk")
     rows = chunks.withColumn("seq", F.explode(F.sequence(
@@ -198,11 +198,9 @@ def generate_readings(series: DataFrame, batches: int, *, seed: int = DEFAULT_SE
     count_before = F.col("seq")
     walks = walks.withColumn("reading", F.col("start") + F.col("mean") * count_before.cast("double") +
                              F.col("std") * F.col("walk"))
-    cols = ["id", "seq", "reading", "topic", "batch_size", "delay_seconds"]
+    cols = ["id", "seq", "reading", "topic"]
     out = noise.select(*cols).unionByName(walks.select(*cols))
-    batch_no = F.floor(F.col("seq") / F.col("batch_size"))
-    out = out.withColumn("timestamp", F.unix_millis(F.current_timestamp()) +
-                         batch_no * F.col("delay_seconds").cast("long") * F.lit(1000))
+    out = out.withColumn("timestamp", F.unix_millis(F.current_timestamp()))
     out = out.withColumn("value", encode_reading())
     return out.select("id", "seq", "reading", "timestamp", "value", "topic"), skipped
 

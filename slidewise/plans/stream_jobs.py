@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from slidewise.functions.payload import decode_reading
 from slidewise.operators.windows import DECAY
@@ -20,7 +21,7 @@ from slidewise.sinks.tables import merge_by_key, read_latest
 from slidewise.sinks.text import print_results, write_batch
 from slidewise.sources.readings import null_fields
 from slidewise.sources.tables import stream_path
-from slidewise.sources.topics import topic_stream
+from slidewise.sources.topics import DEFAULT_GROUP, topic_stream
 from slidewise.streaming.windowed import (ClosedWindowWriter, WindowSpec, read_emitted, start_window_stream,
                                          use_rocksdb_state)
 
@@ -42,6 +43,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _merge_once(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Upsert a micro-batch, computed once although the merge reads it twice."""
+    rows = rows.persist()
+    try:
+        merge_by_key(rows.sparkSession, path, rows, keys)
+    finally:
+        rows.unpersist()
+
+
 def closed_window_stream(spark: SparkSession, source: str, *, spec: WindowSpec = WindowSpec(),
                          work_dir: str | None = None, sinks=(), max_files_per_trigger: int | None = None,
                          ) -> DataFrame:
@@ -85,19 +95,31 @@ def console_preview(spark: SparkSession, data_dir: str, work_dir: str | None = N
 def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail", topic: str = DEFAULT_TOPIC,
                        work_dir: str | None = None, source: str | None = None,
                        bootstrap_servers: str | None = None) -> DataFrame:
-    """The topic-fed analysis job: decode one topic's records as a stream and emit closed window means.
+    """The topic-fed analysis job over what the topic holds now; see :func:`start_topic_analysis`."""
+    base = work_dir or run_dir(spark, "topic-job")
+    _run(start_topic_analysis(spark, base, source or stream_path(data_dir, "messages"), on_bad=on_bad, topic=topic,
+                              bootstrap_servers=bootstrap_servers, available_now=True))
+    return read_emitted(spark, f"{base}/windows")
+
+
+def start_topic_analysis(spark: SparkSession, work_dir: str, source: str | None = None, *, on_bad: str = "fail",
+                         topic: str = DEFAULT_TOPIC, bootstrap_servers: str | None = None,
+                         group_id: str = DEFAULT_GROUP, max_files_per_trigger: int | None = None,
+                         available_now: bool = False) -> StreamingQuery:
+    """Start the topic-fed analysis job: decode one topic's records as a stream and emit closed window means.
 
     Arrival order is broker time, then partition, then offset; redeliveries
     count once.  ``on_bad='fail'`` stops the job at an undecodable record;
     ``'skip'`` quarantines it and goes on.  Each batch's windows are also
-    written as text lines.
+    written as text lines.  The job runs until it is stopped, unless
+    ``available_now`` ends it with the input at hand.
     """
     if on_bad not in ("fail", "skip"):
         raise ValueError("on_bad must be 'fail' or 'skip'")
     apply_defaults(spark)
-    base = work_dir or run_dir(spark, "topic-job")
-    records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers,
-                           folder=source or stream_path(data_dir, "messages"))
+    base = work_dir
+    records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers, folder=source, group_id=group_id,
+                           max_files_per_trigger=max_files_per_trigger)
     records = records.dropDuplicates(["partition", "offset"]).withColumn("d", decode_reading("value"))
     if on_bad == "fail":
         records = records.withColumn("d", F.when(F.col("d.ok"), F.col("d")).otherwise(
@@ -129,10 +151,8 @@ def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail",
             decoded.unpersist()
 
     use_rocksdb_state(spark)
-    query = (records.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
-             .trigger(availableNow=True).start())
-    _run(query)
-    return read_emitted(spark, f"{base}/windows")
+    stream = records.writeStream.foreachBatch(each_batch).option("checkpointLocation", f"{base}/checkpoint")
+    return (stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime="1 second")).start()
 
 
 def topic_analysis_job_quarantining(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -174,6 +194,7 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
         finally:
             decoded.unpersist()
 
+    use_rocksdb_state(spark)
     query = (records.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
@@ -182,24 +203,25 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         source: str | None = None, bootstrap_servers: str | None = None,
-                        topics: str = DEFAULT_TOPIC) -> DataFrame:
+                        topics: str | None = None) -> DataFrame:
     """Records and payload bytes per topic and second of broker time, as the records stream in.
 
     Spark keeps the running count per (topic, second) in its state store and
     hands the changed rows of each batch to an upsert into the results table.
+    Every topic is counted unless ``topics`` names one.
     """
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "arrival-rate")
-    # From landed files every topic is counted; a broker is asked for ``topics``.
-    records = topic_stream(spark, topic=topics if bootstrap_servers else None, bootstrap_servers=bootstrap_servers,
+    records = topic_stream(spark, topic=topics, bootstrap_servers=bootstrap_servers,
                            folder=source or stream_path(data_dir, "messages"))
     records = records.dropDuplicates(["topic", "partition", "offset"])
     counts = records.groupBy("topic", F.window("timestamp", "1 second").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(batch.sparkSession, f"{base}/table", batch, ["topic", "window_start"])
+        _merge_once(batch, f"{base}/table", ["topic", "window_start"])
 
+    use_rocksdb_state(spark)
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(query)
@@ -211,14 +233,15 @@ def stream_latest_reading_upsert(spark: SparkSession, data_dir: str, work_dir: s
     """A table of each series' latest reading by (timestamp, seq), upserted per micro-batch."""
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "latest-reading")
-    readings = _valid(_reading_stream(spark, source or stream_path(data_dir, "readings"))).dropDuplicates(["seq"])
+    readings = _valid(_reading_stream(spark, source or stream_path(data_dir, "readings")))
     latest = readings.groupBy("id").agg(F.max(F.struct("timestamp", "seq", "reading")).alias("m"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", F.col("m.seq").alias("seq"), F.col("m.reading").alias("reading"),
                             F.col("m.timestamp").alias("timestamp"))
-        merge_by_key(batch.sparkSession, f"{base}/table", rows, ["id"])
+        _merge_once(rows, f"{base}/table", ["id"])
 
+    use_rocksdb_state(spark)
     query = (latest.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(query)
@@ -233,12 +256,15 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str, work_dir: str | N
     readings = _reading_stream(spark, source or stream_path(data_dir, "readings")).dropDuplicates(["seq"])
 
     def land(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
         complete = F.col("id").isNotNull() & F.col("reading").isNotNull() & F.col("timestamp").isNotNull()
         for name, rows in (("readings", batch.where(complete)),
                            ("quarantine", batch.where(~complete).withColumn("null_fields", null_fields()))):
             (rows.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(f"{base}/{name}"))
+        batch.unpersist()
 
+    use_rocksdb_state(spark)
     query = (readings.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)

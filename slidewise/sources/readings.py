@@ -46,16 +46,15 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
 def require_complete(raw: DataFrame) -> DataFrame:
     """Fail the job on the first row with a null field, naming the field.
 
-    The check runs inside the same tasks that produce the rows, so a write of
-    the result aborts as a whole and commits nothing when it fires.
+    The check is a filter, so it runs whatever columns a reader of the result
+    needs, inside the tasks that produce the rows: a count fails as a write
+    does, and a failed write commits nothing.
     """
     checked = raw.select(*_COLUMNS)
     for name in READING_FIELDS:
-        checked = checked.withColumn(
-            name, F.when(F.col(name).isNull(),
-                         F.raise_error(F.concat(F.lit(f"reading field '{name}' is null at seq "),
-                                                F.coalesce(F.col("seq").cast("string"), F.lit("null")))))
-            .otherwise(F.col(name)))
+        checked = checked.where(F.when(F.col(name).isNotNull(), True).otherwise(
+            F.raise_error(F.concat(F.lit(f"reading field '{name}' is null at seq "),
+                                   F.coalesce(F.col("seq").cast("string"), F.lit("null")))).cast("boolean")))
     return checked.dropDuplicates(["seq"])
 
 

@@ -18,13 +18,13 @@ DEFAULT_BROKER = "localhost:9092"
 DEFAULT_GROUP = "default-consumer-group"
 
 
-def subscribe_options(topic: str, bootstrap_servers: str = DEFAULT_BROKER,
+def subscribe_options(topic: str | None, bootstrap_servers: str = DEFAULT_BROKER,
                       group_id: str = DEFAULT_GROUP, starting_offsets: str = "latest") -> dict[str, str]:
-    """Options of Spark's Kafka source for one topic (or a comma-separated list)."""
-    if not topic:
+    """Options of Spark's Kafka source for one topic (or a comma-separated list); None stands for all topics."""
+    if topic == "":
         raise ValueError("a topic is required")
     return {
-        "subscribe": topic,
+        **({"subscribePattern": ".*"} if topic is None else {"subscribe": topic}),
         "kafka.bootstrap.servers": bootstrap_servers,
         "kafka.group.id": group_id,
         "startingOffsets": starting_offsets,
@@ -32,25 +32,21 @@ def subscribe_options(topic: str, bootstrap_servers: str = DEFAULT_BROKER,
     }
 
 
-def read_topic_stream(spark: SparkSession, topic: str, bootstrap_servers: str = DEFAULT_BROKER,
-                      group_id: str = DEFAULT_GROUP) -> DataFrame:
-    """Stream one topic's records from a broker."""
-    return spark.readStream.format("kafka").options(
-        **subscribe_options(topic, bootstrap_servers, group_id)).load()
-
-
 def topic_stream(spark: SparkSession, *, topic: str | None, bootstrap_servers: str | None,
-                 folder: str | None, starting_offsets: str = "earliest") -> DataFrame:
+                 folder: str | None, starting_offsets: str = "earliest", group_id: str = DEFAULT_GROUP,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records as a stream: from a broker when one is given, else from landed files.
 
     Both give the topic reader's columns, so the jobs downstream are the same.
+    Without a ``topic`` all topics are read.  Deployments that read the same
+    topic side by side each need a ``group_id`` of their own.
     """
     if bootstrap_servers:
         return spark.readStream.format("kafka").options(
-            **subscribe_options(topic, bootstrap_servers, starting_offsets=starting_offsets)).load()
+            **subscribe_options(topic, bootstrap_servers, group_id, starting_offsets)).load()
     if folder is None:
         raise ValueError("give bootstrap_servers or a folder of landed records")
-    records = read_landed_stream(spark, folder)
+    records = read_landed_stream(spark, folder, max_files_per_trigger)
     return records if topic is None else records.where(records["topic"] == topic)
 
 
