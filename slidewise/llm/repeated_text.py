@@ -135,6 +135,15 @@ def _later(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return later, first
 
 
+def _small_steps(owners: np.ndarray) -> bytes:
+    """Ascending owners as their differences, byte by byte, so that the many zero bytes lie together and compress."""
+    return np.diff(owners, prepend=0).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _from_steps(packed: bytes) -> np.ndarray:
+    return np.cumsum(np.frombuffer(packed, np.uint8).reshape(8, -1).T.copy().view(np.int64).ravel())
+
+
 def _packed(targets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.RecordBatch:
     """One row per target with its owners and keys as binary arrays, sorted by owner."""
     order = np.lexsort((owners, targets))
@@ -142,12 +151,12 @@ def _packed(targets: np.ndarray, owners: np.ndarray, keys: np.ndarray) -> pa.Rec
     edges = np.flatnonzero(np.concatenate(([True], targets[1:] != targets[:-1]))) if len(targets) else np.empty(0, int)
     spans = list(zip(edges.tolist(), [*edges[1:].tolist(), len(targets)]))
     return pa.RecordBatch.from_arrays(
-        [pa.array(targets[edges]), pa.array([owners[a:b].tobytes() for a, b in spans], pa.binary()),
+        [pa.array(targets[edges]), pa.array([_small_steps(owners[a:b]) for a, b in spans], pa.binary()),
          pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary())], names=["target", "owners", "keys"])
 
 
 def _unpacked(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return (np.frombuffer(b"".join(table.column("owners").to_pylist()), np.int64),
+    return (np.concatenate([np.empty(0, np.int64), *map(_from_steps, table.column("owners").to_pylist())]),
             np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint64))
 
 
