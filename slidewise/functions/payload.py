@@ -189,6 +189,10 @@ def _decode_udf(values: pa.Array) -> pa.Array:
         names=["ok", "kind", "id", "reading", "timestamp"])
 
 
+# Spark copies deterministic functions into every filter on their result, and would decode each record again there.
+_decode_udf = _decode_udf.asNondeterministic()
+
+
 def encode_reading(id_col: Column | str = "id", reading_col: Column | str = "reading",
                    timestamp_col: Column | str = "timestamp") -> Column:
     """The record bytes of ``(id, reading, timestamp)``; null when a field is null."""

@@ -8,17 +8,33 @@ from pyspark.sql import functions as F
 from slidewise.functions.payload import decode_reading
 from slidewise.operators.ordered import block_shifts
 from slidewise.schema import DEFAULT_TOPIC
-from slidewise.session import apply_defaults
+from slidewise.session import apply_defaults, run_dir
 from slidewise.sources.readings import valid_readings
 from slidewise.sources.tables import read_table
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder of the shared storage and read back.
+
+    For tables that several branches of a plan read: what comes before them
+    runs once, and a lost executor costs no second run of it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings of ``data_dir``, one row per ``seq``."""
     apply_defaults(spark)
     return valid_readings(read_table(spark, data_dir, "readings"))
 
 
+def conformed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``conformed``, stored: plans that rank readings use them twice and would de-duplicate them each time."""
+    return written_once(conformed(spark, data_dir), "conformed-readings")
+
+
 def seq_shift(spark: SparkSession, data_dir: str) -> int:
     """Block shift for ``seq`` from the raw table (a one-column scan)."""
     return order_shifts(spark, data_dir)[0]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from slidewise.operators.late import late_window_stats, windows_dropped, with_prior_max
 from slidewise.operators.windows import window_bounds
-from slidewise.plans.common import conformed, seq_shift
+from slidewise.plans.common import conformed_once, seq_shift
 from slidewise.session import ensure_checkpoint_dir, run_dir
 from slidewise.sinks.tables import merge_by_key, versions, write_next
 
@@ -19,7 +19,7 @@ SIZE_MS, SLIDE_MS, DELAY_MS = 3000, 1000, 1000
 
 
 def _with_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    placed = with_prior_max(conformed(spark, data_dir), shift=seq_shift(spark, data_dir))
+    placed = with_prior_max(conformed_once(spark, data_dir), shift=seq_shift(spark, data_dir))
     return placed.withColumn("dropped", windows_dropped(F.col("timestamp"), F.col("prior_max"),
                                                          SIZE_MS, SLIDE_MS, DELAY_MS))
 
@@ -96,7 +96,7 @@ def late_share_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def watermark_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watermark after each arrival: largest timestamp so far minus 1 s and 1 ms."""
-    placed = with_prior_max(conformed(spark, data_dir).select("seq", "timestamp"),
+    placed = with_prior_max(conformed_once(spark, data_dir).select("seq", "timestamp"),
                             shift=seq_shift(spark, data_dir))
     return placed.select("seq", "timestamp",
                          (F.greatest("prior_max", "timestamp") - F.lit(DELAY_MS + 1)).alias("watermark_ms"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from slidewise.functions.noise import DEFAULT_SEED, gaussian
 from slidewise.functions.payload import encode_reading
 from slidewise.operators.ordered import with_order_stats
-from slidewise.plans.common import conformed, order_shifts, seq_shift
+from slidewise.plans.common import conformed, conformed_once, order_shifts, seq_shift, written_once
 from slidewise.session import apply_defaults, run_dir
 from slidewise.sinks.topics import publish
 from slidewise.sources.registry import parse_registry, runnable_series
@@ -36,13 +36,13 @@ def random_walk_frame(rows: DataFrame, *, mean: float, std: float, start: float,
 def random_walk(spark: SparkSession, data_dir: str, mean: float = 0.0, std: float = 8.0, start: float = -1.8,
                 seed: int = DEFAULT_SEED) -> DataFrame:
     """A repeatable random-walk column per series, ordered by seq."""
-    rows = conformed(spark, data_dir).select("seq", "id")
+    rows = conformed_once(spark, data_dir).select("seq", "id")
     return random_walk_frame(rows, mean=mean, std=std, start=start, seed=seed,
                              shift=seq_shift(spark, data_dir)).select("seq", "id", "walk")
 
 
 def _with_previous(spark: SparkSession, data_dir: str) -> DataFrame:
-    finite = conformed(spark, data_dir).where(_finite())
+    finite = conformed_once(spark, data_dir).where(_finite())
     seq, ts = order_shifts(spark, data_dir)
     return with_order_stats(finite, ["id"], ["timestamp", "seq"], shift=seq, lead_shift=ts,
                             previous=(["seq", "reading"], "prev"))
@@ -62,7 +62,7 @@ def series_gap_report(spark: SparkSession, data_dir: str, gap_ms: int = 10_000)
     Returns ``id, readings, gaps, longest_gap_ms, silent_ms`` (the total of
     the gaps) for every series with at least one gap.
     """
-    readings = conformed(spark, data_dir)
+    readings = conformed_once(spark, data_dir)
     seq, ts = order_shifts(spark, data_dir)
     placed = with_order_stats(readings, ["id"], ["timestamp", "seq"], shift=seq, lead_shift=ts,
                               previous=(["timestamp"], "prev"))
@@ -137,22 +137,23 @@ def classify_series_generator(spark: SparkSession, data_dir: str) -> DataFrame:
     mean and variance, and its share of the labels as prior), fitted on the
     registry's labels; a labelled series is scored by class statistics with
     its own contribution removed (leave one out, in closed form), unlabelled
-    series by the full statistics.  The class statistics are six scalar
-    aggregates, so the fit never gathers series anywhere.
+    series by the full statistics.  The features are stored once and all class
+    statistics come from one aggregate over them.
     """
     eps = F.lit(1e-12)
     feats = _series_features(spark, data_dir, quartiles=True).where(F.col("n") >= 30).select(
         "id", F.log((F.col("dq")[1] - F.col("dq")[0] + eps) / (F.col("xq")[1] - F.col("xq")[0] + eps)).alias("f"))
     labels = runnable_series(read_table(spark, data_dir, "series")).select("id", F.col("generator").alias("label"))
-    data = feats.join(labels, on="id", how="left")
+    data = written_once(feats.join(labels, on="id", how="left"), "series-features")
     f = F.col("f")
     scores = {}
-    total = data.where(F.col("label").isNotNull()).agg(F.count(F.lit(1))).scalar()
-    for name in ("gaussian_noise", "gaussian_process"):
-        members = data.where(F.col("label") == name)
-        n = members.agg(F.count(F.lit(1))).scalar()
-        s1 = members.agg(F.sum("f")).scalar()
-        s2 = members.agg(F.sum(f * f)).scalar()
+    classes = {name: F.when(F.col("label") == name, f) for name in ("gaussian_noise", "gaussian_process")}
+    sums = data.agg(F.struct(F.count("label").alias("total"), *[
+        F.struct(F.count(own_f).alias("n"), F.sum(own_f).alias("s1"), F.sum(own_f * own_f).alias("s2")).alias(name)
+        for name, own_f in classes.items()])).scalar()
+    total = sums["total"]
+    for name in classes:
+        n, s1, s2 = (sums[name][stat] for stat in ("n", "s1", "s2"))
         own = F.col("label") == name
         n_fit = F.when(own, n - 1).otherwise(n)
         s1_fit = F.when(own, s1 - f).otherwise(s1)

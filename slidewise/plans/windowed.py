@@ -13,7 +13,8 @@ from slidewise.operators.ordered import block_shifts
 from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, pane_stats,
                                          weighted_average, window_bounds, window_positions,
                                          window_starts)
-from slidewise.plans.common import conformed, decoded_records, rank_shifts, sizing_sample
+from slidewise.plans.common import (conformed, conformed_once, decoded_records, rank_shifts, sizing_sample,
+                                    written_once)
 from slidewise.session import run_dir
 from slidewise.sinks.tables import merge_by_key
 from slidewise.sources.tables import read_table
@@ -29,7 +30,7 @@ def sliding_average_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Designed exponential decay over 3 s / 1 s windows: w_i = exp(-i / n), oldest first."""
-    return weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
+    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
                             **rank_shifts(spark, data_dir))
 
 
@@ -42,14 +43,14 @@ TAPERED_INVERSE_MAGNITUDE = Weight(
 
 def sliding_average_custom_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding average under a user weight that reads value, position and window count."""
-    return weighted_average(conformed(spark, data_dir), TAPERED_INVERSE_MAGNITUDE, size=SIZE_MS,
+    return weighted_average(conformed_once(spark, data_dir), TAPERED_INVERSE_MAGNITUDE, size=SIZE_MS,
                             slide=SLIDE_MS, **rank_shifts(spark, data_dir))
 
 
 def window_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (window, reading) pair with the reading's 0-based position by
     (timestamp, seq) and the window's row count: the inputs of any positional weight."""
-    placed = window_positions(conformed(spark, data_dir).select("seq", "timestamp"), "timestamp", "seq",
+    placed = window_positions(conformed_once(spark, data_dir).select("seq", "timestamp"), "timestamp", "seq",
                               SIZE_MS, SLIDE_MS, **rank_shifts(spark, data_dir))
     return placed.select(F.timestamp_millis("window_start_ms").alias("window_start"), "seq",
                          "position", F.col("window_count").cast("long").alias("window_count"))
@@ -62,20 +63,21 @@ def keyed_sliding_average_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series designed decay average over 3 s / 1 s windows."""
-    return weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, keys=["id"],
+    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, keys=["id"],
                             **rank_shifts(spark, data_dir))
 
 
 def hourly_decay_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and designed decay average over 3 h windows sliding by 1 h, all series together."""
-    readings = conformed(spark, data_dir)
+    readings = conformed_once(spark, data_dir).select("timestamp", "seq", "reading")
     size, slide = 3 * 3_600_000, 3_600_000
-    decay = weighted_average(readings, DECAY, size=size, slide=slide, **rank_shifts(spark, data_dir))
-    means = pane_stats(readings, "timestamp", {"_sum": F.col("reading")}, size, slide)
-    means = means.select(F.timestamp_millis("window_start_ms").alias("window_start"),
-                         (F.col("_sum") / F.col("n")).alias("mean"))
-    return decay.join(means, on="window_start").select(
-        "window_start", "window_end", "n_readings", "mean", F.col("weighted_avg").alias("decay"))
+    placed = window_positions(readings, "timestamp", "seq", size, slide, **rank_shifts(spark, data_dir))
+    w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
+    sums = placed.groupBy("window_start_ms").agg(
+        F.count(F.lit(1)).alias("n_readings"), F.avg("reading").alias("mean"),
+        F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))
+    return sums.select(*window_bounds(F.col("window_start_ms"), size), "n_readings", "mean",
+                       F.try_divide("_num", "_den").alias("decay"))
 
 
 RESOLUTIONS = (("3s", 3_000, 1_000), ("1m", 60_000, 10_000), ("1h", 3_600_000, 900_000))
@@ -180,7 +182,7 @@ def recompute_window_range(spark: SparkSession, data_dir: str, from_ms: int | No
         lo, hi = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
         from_ms = (lo - lo % SLIDE_MS) - SIZE_MS if from_ms is None else from_ms
         to_ms = (hi - hi % SLIDE_MS) + SLIDE_MS if to_ms is None else to_ms
-    fresh = recompute_window_range_frame(readings, from_ms, to_ms)
+    fresh = written_once(recompute_window_range_frame(readings, from_ms, to_ms), "recomputed-windows")
     path = results_path or run_dir(spark, "window-results")
     in_range = ((F.col("window_start") >= F.timestamp_millis(F.lit(from_ms))) &
                 (F.col("window_start") < F.timestamp_millis(F.lit(to_ms))))
@@ -206,9 +208,9 @@ def topic_keyed_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     the offset is unique within a partition, so it is the rank's tiebreak.
     """
     recs = decoded_records(spark, data_dir).where(F.col("d.ok"))
-    readings = recs.select(F.col("d.id").alias("id"), F.col("d.reading").alias("reading"),
-                           F.col("d.timestamp").alias("timestamp"),
-                           F.unix_micros("timestamp").alias("broker_us"), "partition", "offset")
+    readings = written_once(recs.select(
+        F.col("d.id").alias("id"), F.col("d.reading").alias("reading"), F.col("d.timestamp").alias("timestamp"),
+        F.unix_micros("timestamp").alias("broker_us"), "partition", "offset"), "decoded-readings")
     # Block sizes come from the raw records (offsets, and broker time as a
     # stand-in for payload time), a cheap scan that needs no decoding.
     raw, scale = sizing_sample(spark, read_table(spark, data_dir, "messages"))

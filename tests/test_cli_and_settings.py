@@ -11,7 +11,7 @@ def test_cluster_settings_scale_with_input_and_cap():
 
 
 def test_command_line_lists_and_runs(spark, small_dir, tmp_path, capsys):
-    assert "sliding_average_shipped" in jobs() and "republish_clean_frame" not in jobs()
+    assert "sliding_average_shipped" in jobs() and "late_window_corrections_frame" not in jobs()
     assert main(["list"]) == 0
     assert "late_data_replay" in capsys.readouterr().out
     out = str(tmp_path / "heavy")
