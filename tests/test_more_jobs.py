@@ -81,13 +81,12 @@ def test_exact_sums_repeat_across_partitionings(spark, small_dir):
 
 
 def test_exact_sum_special_values(spark):
-    from slidewise.functions.exact import exact_sum_parts, exact_sum_value
+    from slidewise.functions.exact import partial_sums, total_sums
 
     cases = {"nan": [1.0, float("nan")], "inf": [1.0, float("inf")], "both": [float("inf"), float("-inf")],
              "big": [1e30, 1e30, -5.0], "plain": [0.1, 0.2, 0.3]}
     rows = [(k, v) for k, vals in cases.items() for v in vals]
     df = spark.createDataFrame(rows, "k string, x double")
-    got = {r.k: r.s for r in df.groupBy("k").agg(*exact_sum_parts(F.col("x"), "x")).select(
-        "k", exact_sum_value("x").alias("s")).collect()}
+    got = {r.k: r.x for r in total_sums(partial_sums(df, ["k"], {"x": F.col("x")}), ["k"], ["x"]).collect()}
     assert math.isnan(got["nan"]) and got["inf"] == float("inf") and math.isnan(got["both"])
     assert math.isclose(got["big"], 2e30) and got["plain"] == 0.6
