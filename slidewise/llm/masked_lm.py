@@ -1,14 +1,18 @@
-"""Documents scored by masked pseudo-likelihood: a small network predicts every word from the words on both sides.
+"""Documents scored by masked pseudo-likelihood: a small network predicts every token from the tokens on both sides.
 
-The hidden layer adds one table row for each neighbour; the output is a class
-of words, then the word in its class. Tasks train copies over all documents,
-and their average is the model.
+Tokens are all words that occur often enough in the corpus; rarer words are
+spelled in pieces of a few bytes, and rare pieces in single bytes. So no two
+words read alike, and the vocabulary and the weights grow with the corpus.
+
+The hidden layer adds one table row for each neighbour; the output is a path
+through a binary tree with a token at every leaf. Tasks train copies over all
+documents, and their average is the model.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -17,138 +21,193 @@ from pyspark.sql import functions as F
 
 from slidewise.llm.common import id_and_text
 
-CLASSES = 16
-WORDS = CLASSES * CLASSES
-SHAPES = 32
+# Words and pieces that occur this often over all documents are tokens of their own.
+MIN_COUNT = 5
+PIECE_BYTES = 3
+# Single bytes are always tokens: 256 inside a word and 256 at its end.
+BYTES = 512
 HIDDEN = 8
 NEIGHBOURS = (-2, -1, 1, 2)
-BATCH = 8192
+NEAR = HIDDEN * len(NEIGHBOURS)
+BATCH = 32768
 CHUNK_BYTES = 2_000_000
+# A task trains on about this many words, so that the copies to be averaged are few.
+TASK_WORDS = 20_000_000
+BLOCK_ROWS = 4096
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
-# Kinds of a word's last byte: 0 letter, digit or beyond ASCII, 1 full stop, 2 comma, 3 any other sign.
-_KINDS = np.array([0 if chr(b).isalnum() or b > 126 else {46: 1, 44: 2}.get(b, 3) for b in range(256)])
-# Which of eight bytes belong to a word of each length; longer words than seven bytes have no key.
-_MASKS = np.array([(1 << 8 * n) - 1 for n in range(8)] + [0], np.uint64)
+_BASE = 0x9E3779B97F4A7C15
+_CODES, _INNER, _FINAL = np.split(np.random.default_rng(1).integers(0, 1 << 64, 258, np.uint64), [256, 257])
+
+
+@lru_cache(4)
+def _powers(base: int, size: int) -> np.ndarray:
+    """``base`` to the power of 0, 1, 2, ... modulo 2**64."""
+    out = np.full(size, base, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
+
+
+class Words:
+    """The words of a few texts as byte ranges, with 64-bit hashes of any range."""
+
+    def __init__(self, texts: list[bytes]):
+        self.raw = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
+        edges = np.flatnonzero(np.diff(_SPACE[self.raw], prepend=True))
+        self.starts, self.ends = edges[::2], edges[1::2]
+        self.borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
+        room = 1 << len(self.raw).bit_length()
+        self.back = _powers(pow(_BASE, -1, 1 << 64), room)
+        self.sums = np.zeros(len(self.raw) + 1, np.uint64)
+        np.cumsum(_CODES[self.raw] * _powers(_BASE, room)[:len(self.raw)], out=self.sums[1:])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self.sums[ends] - self.sums[starts]) * self.back[starts]
+
+    def keys(self) -> np.ndarray:
+        return self.hashes(self.starts, self.ends).view(np.int64)
+
+    def pieces(self, rare: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Starts, ends and keys of the pieces of the words ``rare``, and which of them end a word."""
+        starts, ends = self.starts[rare], self.ends[rare]
+        first, _ = _steps(starts, -(-(ends - starts) // PIECE_BYTES), PIECE_BYTES)
+        last = np.repeat(ends, -(-(ends - starts) // PIECE_BYTES))
+        until = np.minimum(first + PIECE_BYTES, last)
+        final = until == last
+        return first, until, (self.hashes(first, until) ^ np.where(final, _FINAL, _INNER)).view(np.int64), final
+
+    def per_text(self, positions: np.ndarray) -> np.ndarray:
+        return np.diff(np.searchsorted(positions, self.borders))
+
+
+def _steps(starts: np.ndarray, counts: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """``counts`` positions from each start on, ``step`` apart, and the number of the start that each belongs to."""
+    owner = np.repeat(np.arange(len(starts)), counts)
+    within = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+    return starts[owner] + step * within, owner
+
+
+class Vocabulary:
+    """Token ids by key: single bytes come first, then words and pieces from the most frequent on."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray):
+        by_count = np.lexsort((keys, -counts))
+        self.counts = np.concatenate([np.full(BYTES, MIN_COUNT), counts[by_count]])
+        order = np.argsort(keys[by_count])
+        self.keys, self.ids = keys[by_count][order], (order + BYTES).astype(np.int32)
+
+    def __len__(self) -> int:
+        return len(self.counts)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The token of every key, -1 where there is none."""
+        if not len(self.keys):
+            return np.full(len(keys), -1, np.int32)
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.ids[at], np.int32(-1))
+
+
+def sequence(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Token ids of all texts with two gaps around each, the places of the tokens, and tokens and words per text."""
+    words = Words(texts)
+    # Every token stands where its first byte stood.
+    tokens = np.full(len(words.raw), -1, np.int32)
+    tokens[words.starts] = found = vocabulary.find(words.keys())
+    starts, ends, keys, final = words.pieces(np.flatnonzero(found < 0))
+    tokens[starts] = found = vocabulary.find(keys)
+    rare = np.flatnonzero(found < 0)
+    single, owner = _steps(starts[rare], ends[rare] - starts[rare], 1)
+    tokens[single] = words.raw[single] + 256 * (final[rare][owner] & (single + 1 == ends[rare][owner]))
+    positions = np.flatnonzero(tokens >= 0)
+    counts = words.per_text(positions)
+    places = np.arange(len(positions)) + 2 * np.repeat(np.arange(1, len(counts) + 1), counts)
+    out = np.full(len(positions) + 2 * len(counts) + 2, len(vocabulary), np.int64)
+    out[places] = tokens[positions]
+    return out, places, counts, words.per_text(words.starts)
 
 
-def short_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all words of the texts: up to seven bytes as one number (0 for longer words), shape, and words per text.
+class WindowNetwork:
+    """One row of weights per token and one for the gap.
 
-    The shape is made up of length, first capital and last sign.
-    """
-    joined = b"\n".join(texts) + b"\n" + bytes(8)
-    raw = np.frombuffer(joined, np.uint8)
-    edges = np.flatnonzero(np.diff(_SPACE[raw[:-8]], prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    lengths = ends - starts
-    eight = np.ndarray((len(joined) - 7,), "<u8", joined, strides=(1,))
-    keys = eight[starts] & _MASKS[np.minimum(lengths, 8)]
-    first = raw[starts]
-    shapes = np.minimum(lengths // 5, 3) + 4 * ((first > 64) & (first < 91)) + 8 * _KINDS[raw[ends - 1]]
-    borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
-    return keys, shapes, np.diff(np.searchsorted(starts, borders))
-
-
-def sequence(texts: list[bytes], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word ids of all texts with two gaps (``WORDS``) around each, the places of the words, and words per text.
-
-    ``known`` holds the keys of the frequent words, ascending; another word has the id of its shape.
+    Row ``i`` holds token ``i``'s part in the hidden layer for each neighbour's
+    place, then the weights of the tree's node ``i``. Node ``i`` has the
+    children ``2 i`` and ``2 i + 1``; the leaf of token ``i`` is the number of
+    tokens plus ``i``.
     """
-    keys, shapes, counts = short_words(texts)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    ids = np.where(known[at] == keys, at + SHAPES, shapes) if len(known) else shapes
-    places = np.arange(len(ids)) + 2 * np.repeat(np.arange(1, len(counts) + 1), counts)
-    out = np.full(len(ids) + 2 * len(counts) + 2, WORDS, np.int64)
-    out[places] = ids
-    return out, places, counts
-
-
-def _log_softmax(scores: np.ndarray) -> np.ndarray:
-    """Log-probabilities down every column."""
-    scores = scores - scores.max(axis=0)
-    return scores - np.log(np.exp(scores).sum(axis=0))
-
 
-class WindowNetwork:
-    """All weights lie in one array, so that copies can be averaged."""
-
-    SHAPES = {"near": (len(NEIGHBOURS), WORDS + 1, HIDDEN), "classes": (HIDDEN + 1, CLASSES),
-              "members": (CLASSES, HIDDEN + 1, CLASSES)}
-    SIZE = sum(int(np.prod(shape)) for shape in SHAPES.values())
+    WIDTH = NEAR + HIDDEN + 1
 
     def __init__(self, weights: np.ndarray):
         self.weights = weights
-        self.near, self.classes, self.members = self._views(weights)
-
-    @classmethod
-    def _views(cls, flat: np.ndarray) -> list[np.ndarray]:
-        views, at = [], 0
-        for shape in cls.SHAPES.values():
-            size = int(np.prod(shape))
-            views.append(flat[at:at + size].reshape(shape))
-            at += size
-        return views
+        self.tokens = len(weights) - 1
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> WindowNetwork:
-        """Small random neighbour tables, and outputs that give every word its share of the corpus."""
-        net = cls(np.random.default_rng(3).normal(0, 0.1, cls.SIZE).astype(np.float32))
-        share = (counts + 1.0).reshape(CLASSES, CLASSES)
-        net.classes[-1] = np.log(share.sum(axis=1) / share.sum())
-        net.members[:, -1] = np.log(share / share.sum(axis=1, keepdims=True))
-        return net
-
-    def _hidden(self, ids: np.ndarray, places: np.ndarray) -> np.ndarray:
-        total = self.near[0][ids[places + NEIGHBOURS[0]]]
-        for table, offset in zip(self.near[1:], NEIGHBOURS[1:]):
-            total += table[ids[places + offset]]
-        return np.vstack([np.tanh(total.T), np.ones((1, len(places)), np.float32)])
-
-    def log_probabilities(self, ids: np.ndarray, places: np.ndarray, slope: np.ndarray | None = None) -> np.ndarray:
-        """The log-probability of each word given its neighbours; adds its slope by the weights to ``slope``."""
-        order = np.argsort((ids[places] // CLASSES).astype(np.int8), kind="stable")
+        """Small random neighbour rows, and nodes that give every token its share of the corpus."""
+        size = len(counts)
+        weights = np.zeros((size + 1, cls.WIDTH), np.float32)
+        weights[:, :NEAR] = np.random.default_rng(3).normal(0, 0.1, (size + 1, NEAR))
+        below = np.concatenate([np.zeros(size), counts])
+        start = size
+        while start > 1:  # nodes whose children are all summed up
+            first = (start + 1) // 2
+            below[first:start] = below[2 * first:2 * start:2] + below[2 * first + 1:2 * start:2]
+            start = first
+        weights[1:size, -1] = np.log(below[3::2] / below[2::2])
+        return cls(weights)
+
+    def log_probabilities(self, ids: np.ndarray, places: np.ndarray,
+                          learn: Callable[[np.ndarray, slice, np.ndarray], None] | None = None) -> np.ndarray:
+        """The log-probability of each token given its neighbours.
+
+        ``learn`` receives the slopes of their sum by the weights, as rows, columns and values; it may change those weights.
+        """
+        if not len(places):
+            return np.empty(0)
+        known, local = np.unique(ids[places[0] - 2:places[-1] + 3], return_inverse=True)
+        local = local.astype(np.int32)
+        places = places - places[0] + 2
+        # Equal tokens side by side: those below a node of the tree are then one run.
+        order = np.argsort(local[places], kind="stable")
         places = places[order]
-        hidden, words = self._hidden(ids, places), ids[places]
-        group, member = words // CLASSES, words % CLASSES
-        by_class = _log_softmax(self.classes.T @ hidden)
-        columns = np.arange(len(words))
-        found = by_class[group, columns]
-        if slope is not None:
-            near, classes, members = self._views(slope)
-            error = -np.exp(by_class)
-            error[group, columns] += 1
-            classes += hidden @ error.T
-            back = self.classes @ error
-        edges = np.searchsorted(group, np.arange(CLASSES + 1)).tolist()
-        for k, (a, b) in enumerate(zip(edges, edges[1:])):
-            if a < b:
-                within = _log_softmax(self.members[k].T @ hidden[:, a:b])
-                at = member[a:b], columns[:b - a]
-                found[a:b] += within[at]
-                if slope is not None:
-                    error = -np.exp(within)
-                    error[at] += 1
-                    members[k] += hidden[:, a:b] @ error.T
-                    back[:, a:b] += self.members[k] @ error
-        if slope is not None:
+        near = np.ascontiguousarray(self.weights[known, :NEAR].T)
+        hidden = np.ones((HIDDEN + 1, len(places)), near.dtype)
+        beside = [local[places + offset] for offset in NEIGHBOURS]
+        np.tanh(sum(near[k * HIDDEN:(k + 1) * HIDDEN].take(at, axis=1) for k, at in enumerate(beside)), out=hidden[:HIDDEN])
+        runs = np.flatnonzero(np.diff(local[places], prepend=-1))
+        nodes = known[local[places[runs]]] + self.tokens
+        found, back = np.zeros(len(places), near.dtype), np.zeros_like(hidden)
+        while nodes[-1] > 1:
+            sizes = np.diff(runs, append=len(places))
+            side = np.repeat(np.where(nodes > 1, 2 * (nodes & 1) - 1, 0).astype(near.dtype), sizes)
+            nodes = nodes >> 1
+            new = np.diff(nodes, prepend=-1) > 0
+            nodes, runs = nodes[new], runs[new]
+            at = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(places)))
+            weights = np.ascontiguousarray(self.weights[nodes, NEAR:].T).take(at, axis=1)
+            score = side * (weights * hidden).sum(axis=0)
+            loss = np.log(1 + np.exp(-np.abs(score))) - np.minimum(score, 0)
+            found -= loss * np.abs(side)
+            if learn:
+                error = side * (1 - np.exp(-loss))
+                learn(nodes, slice(NEAR, None), np.add.reduceat(error * hidden, runs, axis=1).T)
+                weights *= error
+                back += weights
+        if learn:
             back = back[:HIDDEN] * (1 - hidden[:HIDDEN] ** 2)
-            for table, offset in zip(near, NEIGHBOURS):
-                beside = ids[places + offset]
-                for unit in range(HIDDEN):
-                    table[:, unit] += np.bincount(beside, back[unit], WORDS + 1)
+            learn(known, slice(NEAR), np.stack([np.bincount(at, unit, len(known)) for at in beside for unit in back], axis=1))
         out = np.empty_like(found)
         out[order] = found
         return out
 
-    def train(self, ids: np.ndarray, places: np.ndarray, past: np.ndarray, rate: float = 0.05) -> None:
-        """One pass over the words in batches, each step scaled by the past slopes (Adagrad)."""
+    def train(self, ids: np.ndarray, places: np.ndarray, past: np.ndarray, rate: float = 0.1) -> None:
+        """One pass over the tokens in batches, each step scaled by the past slopes (Adagrad)."""
+        def learn(rows: np.ndarray, columns: slice, slope: np.ndarray) -> None:
+            sums = past[rows, columns] + slope ** 2
+            past[rows, columns] = sums
+            self.weights[rows, columns] += rate * slope / (np.sqrt(sums) + 1e-6)
+
         for start in range(0, len(places), BATCH):
-            part = places[start:start + BATCH]
-            slope = np.zeros_like(self.weights)
-            self.log_probabilities(ids, part, slope)
-            slope /= len(part)
-            past += slope ** 2
-            self.weights += rate * slope / (np.sqrt(past) + 1e-6)
+            self.log_probabilities(ids, places[start:start + BATCH], learn)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
@@ -165,67 +224,93 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
         yield ids, texts
 
 
-def train_network(documents: DataFrame) -> tuple[np.ndarray, WindowNetwork]:
+def build_vocabulary(texts: DataFrame) -> Vocabulary:
+    """All words with ``MIN_COUNT`` occurrences or more, then all such pieces of the other words."""
+    spark = texts.sparkSession
+
+    def frequent(words: Vocabulary | None) -> tuple[np.ndarray, np.ndarray]:
+        known = spark.sparkContext.broadcast(words)
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for _, chunk in _chunks(batches):
+                own = Words(chunk)
+                keys = own.keys()
+                if known.value is not None:
+                    keys = own.pieces(np.flatnonzero(known.value.find(keys) < 0))[2]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(keys, return_counts=True))], names=["key", "n"])
+
+        counts = texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        found = counts.where(F.col("n") >= MIN_COUNT).toArrow()
+        return found["key"].to_numpy(), found["n"].to_numpy()
+
+    words = frequent(None)
+    pieces = frequent(Vocabulary(*words))
+    return Vocabulary(*map(np.concatenate, zip(words, pieces)))
+
+
+def train_network(documents: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     """The vocabulary and the network, both from all documents.
 
-    The driver receives the most frequent words and one set of weights. Every
-    partition's copy counts by its number of words.
+    The driver receives the vocabulary and one set of weights. Copies send how
+    far they moved the rows they used, and count by their number of tokens.
     """
     texts = id_and_text(documents, as_bytes=True)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter = Counter()
-        for _, chunk in _chunks(batches):
-            keys, times = np.unique(short_words(chunk)[0], return_counts=True)
-            found.update(dict(zip(keys.tolist(), times.tolist())))
-        del found[0]
-        yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.int64()), pa.array(found.values(), pa.int64())],
-                                         names=["word", "n"])
-
-    counts = texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = sorted(counts.orderBy(F.desc("n"), "word").limit(WORDS - SHAPES).collect())
-    vocabulary = np.array([row["word"] for row in top], np.uint64)
-    shares = np.zeros(WORDS)
-    shares[SHAPES:SHAPES + len(top)] = [row["n"] for row in top]
-    shares[:SHAPES] = shares.sum() / SHAPES
-    start = WindowNetwork.from_counts(shares).weights
+    context = documents.sparkSession.sparkContext
+    vocabulary = build_vocabulary(texts)
+    network = WindowNetwork.from_counts(vocabulary.counts)
+    shared = context.broadcast(vocabulary)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        network, past, seen = WindowNetwork(start.copy()), np.zeros_like(start), 0
+        words, seen = shared.value, 0
+        own = WindowNetwork.from_counts(words.counts)
+        start, past = own.weights.copy(), np.zeros_like(own.weights)
         for _, chunk in _chunks(batches):
-            ids, places, _ = sequence(chunk, vocabulary)
-            network.train(ids, places, past)
+            ids, places, _, _ = sequence(chunk, words)
+            own.train(ids, places, past)
             seen += len(places)
-        if seen:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(-1, len(start))), pa.array(np.append(1.0, network.weights) * seen)],
-                names=["place", "total"])
-
-    totals = np.zeros(len(start) + 1)
-    for place, total in (texts.mapInArrow(train, "place long, total double").groupBy("place")
-                         .agg(F.sum("total")).collect()):
-        totals[place + 1] = total
-    return vocabulary, WindowNetwork((totals[1:] / totals[0]).astype(np.float32) if totals[0] else start)
-
-
-def score_documents(documents: DataFrame, vocabulary: np.ndarray, network: WindowNetwork) -> DataFrame:
-    """``doc_id, n_words, log_likelihood, per_word`` for every row: the summed log-probabilities of its words.
-
-    ``per_word`` is their mean, by which texts of different length compare; it
-    is null for null, empty or blank texts. Repeated rows and rows without a
-    doc_id keep their rows.
+        used = np.flatnonzero(past.any(axis=1))
+        for rows in np.split(used, np.flatnonzero(np.diff(used // BLOCK_ROWS)) + 1) if seen else ():
+            yield pa.RecordBatch.from_pylist([{"block": int(rows[0]) // BLOCK_ROWS, "seen": seen, "rows": rows.tobytes(),
+                                               "change": (own.weights[rows] - start[rows]).astype(np.float16).tobytes()}])
+
+    def average(copies: pa.Table) -> pa.Table:
+        first = copies["block"][0].as_py() * BLOCK_ROWS
+        total, seen = np.zeros((BLOCK_ROWS, WindowNetwork.WIDTH)), np.zeros((BLOCK_ROWS, 1))
+        for copy in copies.sort_by([("seen", "ascending")]).to_pylist():
+            rows = np.frombuffer(copy["rows"], np.int64) - first
+            total[rows] += copy["seen"] * np.frombuffer(copy["change"], np.float16).reshape(len(rows), -1)
+            seen[rows] += copy["seen"]
+        rows = np.flatnonzero(seen)
+        return pa.table({"rows": [(rows + first).tobytes()],
+                         "change": [(total[rows] / seen[rows]).astype(np.float32).tobytes()]})
+
+    tasks = int(max(context.defaultParallelism, vocabulary.counts.sum() // TASK_WORDS))
+    copies = texts.coalesce(tasks).mapInArrow(train, "block long, seen long, rows binary, change binary")
+    for rows, change in copies.groupBy("block").applyInArrow(average, "rows binary, change binary").toLocalIterator():
+        rows = np.frombuffer(rows, np.int64)
+        network.weights[rows] += np.frombuffer(change, np.float32).reshape(len(rows), -1)
+    return vocabulary, network
+
+
+def score_documents(documents: DataFrame, vocabulary: Vocabulary, network: WindowNetwork) -> DataFrame:
+    """``doc_id, n_words, log_likelihood, per_word`` for every row: the summed log-probabilities of its tokens.
+
+    ``per_word`` is their sum by the number of words, by which texts of
+    different length compare; it is null for null, empty or blank texts.
+    Repeated rows and rows without a doc_id keep their rows.
     """
-    weights = documents.sparkSession.sparkContext.broadcast(network.weights)
+    shared = documents.sparkSession.sparkContext.broadcast((vocabulary, network.weights))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = WindowNetwork(weights.value)
+        known, weights = shared.value
+        own = WindowNetwork(weights)
         for doc_ids, chunk in _chunks(batches):
-            ids, places, counts = sequence(chunk, vocabulary)
+            ids, places, tokens, words = sequence(chunk, known)
             scores = [own.log_probabilities(ids, places[a:a + BATCH]) for a in range(0, len(places), BATCH)]
             total = np.concatenate(([0.0], np.cumsum(np.concatenate([np.empty(0), *scores]))))
-            ends = np.cumsum(counts)
+            ends = np.cumsum(tokens)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc_ids, pa.int64()), pa.array(counts), pa.array(total[ends] - total[ends - counts])],
+                [pa.array(doc_ids, pa.int64()), pa.array(words), pa.array(total[ends] - total[ends - tokens])],
                 names=["doc_id", "n_words", "log_likelihood"])
 
     scored = id_and_text(documents, as_bytes=True).mapInArrow(run, "doc_id long, n_words long, log_likelihood double")

@@ -135,20 +135,38 @@ def test_marginals_equal_the_sum_over_all_labellings():
 
 def test_network_slope_and_fit(documents):
     rnd = np.random.default_rng(2)
-    network = masked_lm.WindowNetwork(rnd.normal(0, 0.3, masked_lm.WindowNetwork.SIZE))
-    ids, places, _ = masked_lm.sequence([b"a b a b c", b"", b"b, A"], np.array([97, 98], np.uint64))
-    slope = np.zeros(network.SIZE)
-    network.log_probabilities(ids, places, slope)
-    for at in [*np.flatnonzero(slope)[::150]]:
+    vocabulary = masked_lm.Vocabulary(masked_lm.Words([b"a b"]).keys(), np.array([9, 7]))
+    network = masked_lm.WindowNetwork(rnd.normal(0, 0.3, (len(vocabulary) + 1, masked_lm.WindowNetwork.WIDTH)))
+    ids, places, _, _ = masked_lm.sequence([b"a b a b c", b"", b"b, A"], vocabulary)
+    slope = np.zeros_like(network.weights)
+
+    def learn(rows, columns, values):
+        slope[rows, columns] += values
+
+    network.log_probabilities(ids, places, learn)
+    for at in [*zip(*np.nonzero(slope))][::15]:
         moved = network.weights.copy()
         moved[at] += 1e-4
         change = masked_lm.WindowNetwork(moved).log_probabilities(ids, places).sum() - network.log_probabilities(ids, places).sum()
         assert change / 1e-4 == pytest.approx(slope[at], rel=0.05, abs=1e-3)
+    every = np.full(5 * len(vocabulary), len(vocabulary))
+    every[2::5] = np.arange(len(vocabulary))
+    assert np.exp(network.log_probabilities(every, np.arange(2, len(every), 5))).sum() == pytest.approx(1)
     rows = documents(*[(i, "red green blue " * 60) for i in range(40)], (98, "blue red blue green green red " * 20), (99, None))
     scores = {r.doc_id: r for r in masked_lm.score_documents(rows, *masked_lm.train_network(rows)).collect()}
     assert scores[0].per_word > scores[98].per_word and scores[99].n_words == 0 and scores[99].per_word is None
 
 
+def test_every_word_counts_in_the_likelihood(documents):
+    frequent = [f"uncommonly-long-word-{i}" for i in range(600)]
+    rows = documents(*[(i, " ".join(frequent)) for i in range(6)], (10, "see extraordinary things"), (11, "see extraordinury things"),
+                     (12, f"see {frequent[0]} things"), (13, f"see {frequent[1]} things"))
+    vocabulary, network = masked_lm.train_network(rows)
+    assert (vocabulary.find(masked_lm.Words([" ".join(frequent).encode()]).keys()) >= 0).all()
+    scores = {r.doc_id: r for r in masked_lm.score_documents(rows, vocabulary, network).collect()}
+    assert len({scores[i].log_likelihood for i in (10, 11, 12, 13)}) == 4 and {scores[i].n_words for i in (10, 11, 12, 13)} == {3}
+
+
 def test_secrets_are_redacted(documents):
     # Invented keys.
     key = hashlib.sha256(b"made up").hexdigest()[:40]
