@@ -1,4 +1,4 @@
-"""Secrets in texts: long strings are candidates, and a random forest removes the false positives.
+"""Secrets in texts: long strings and values assigned to telling names are candidates, and a random forest removes the false positives.
 
 Everything runs as DataFrame expressions and Spark ML.
 """
@@ -16,9 +16,16 @@ from pyspark.sql import functions as F
 from slidewise.llm.common import stored
 from slidewise.llm.spans import match_spans
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"
 CONTEXT_CHARS = 24
 SECRET_WORDS = r"(pass(word|wd|phrase)?|pwd|secret|token|credential|auth|api.?key|private.?key)"
+ASSIGNED = SECRET_WORDS + r"s?([_.-]\w{1,16})?[\"']?\s{0,4}[=:]\s{0,4}"
+# What follows such a name: all between quotes, or else up to white space, a quote or closing punctuation. The short
+# look back comes first, so that the names are only searched after an equals sign or a colon.
+_VALUE = r"""(?<=[=:]\s{0,4}%s)(?<=(?i:%s)%s)%s"""
+CANDIDATE = "|".join([
+    *(_VALUE % (quote, ASSIGNED, quote, value) for quote, value in (
+        ('"', r'[^"\n]++(?=")'), ("'", r"[^'\n]++(?=')"), ("[\"']?", r"[^\s\"'](?:[^\s\"']*[^\s\"'.,;:)\]}])?"))),
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+"])
 # Prefixes and lengths of widely used access keys.
 KNOWN_FORMATS = r"^((AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36}|sk-[A-Za-z0-9-]{20,}|xox[abprs]-[A-Za-z0-9-]{10,})$"
 TEST_PATHS = r"(test|example|sample|fixture|mock|doc)"
@@ -35,7 +42,8 @@ class SecretScanner:
 
 
 def candidates(documents: DataFrame) -> DataFrame:
-    """``doc_id, text_hash, path, start, end, value, before, after``: every run of 16 or more key characters.
+    """``doc_id, text_hash, path, start, end, value, before, after``: every run of 16 or more key characters
+    and every value assigned to a name such as ``password``, whatever its length and signs.
 
     ``path`` is the column of that name, else ``source``, else empty.
     """
@@ -90,17 +98,23 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
 
 def label_by_format(found: DataFrame) -> DataFrame:
     """Findings labelled 1 if they have a known key format or are assigned to a name such as ``password``, else 0."""
-    assigned = F.lower("before").rlike(SECRET_WORDS + r"[\"']?\s*[=:]\s*[\"']?$") & F.col("value").rlike("[0-9]")
+    # Short values also need a letter beside the digit: "token: 4096" is a number.
+    strong = F.col("value").rlike("[0-9]") & ((F.length("value") >= 16) | F.col("value").rlike(r"^(?=.*\p{L}).{6,}"))
+    assigned = F.lower("before").rlike(ASSIGNED + r"[\"']?$") & strong
     return found.withColumn("label", (F.col("value").rlike(KNOWN_FORMATS) | assigned).cast("double"))
 
 
-def made_up_findings(spark: SparkSession, size: int = 400) -> DataFrame:
+def made_up_findings(spark: SparkSession, size: int = 800) -> DataFrame:
     """Labelled examples of invented keys and of harmless strings, so that a forest always knows both."""
     digest = F.sha2(F.col("id").cast("string"), 256)
     key = F.translate(F.upper(F.substring(digest, 1, 16)), "0123456789", "GHJKLMNPQR")
     kinds = [("api_token = \"", F.substring(digest, 1, 40), "\"", 1.0), ("password=", F.substring(digest, 1, 20), " ", 1.0),
              ("key ", F.concat(F.lit("AKIA"), key), " ", 1.0), ("card ", F.translate(F.substring(digest, 1, 16), "abcdef", "123456"), " ", 0.0),
-             ("see ", F.translate(F.substring(digest, 1, 18), "0123456789", "aeioutnsrh"), " ", 0.0)]
+             ("see ", F.translate(F.substring(digest, 1, 18), "0123456789", "aeioutnsrh"), " ", 0.0),
+             ("password = \"", F.concat(F.substring(digest, 1, 5), F.lit("&7"), F.upper(F.substring(digest, 6, 4))), "\"", 1.0),
+             ("pwd: ", F.concat(F.substring(digest, 1, 6), F.lit("4!"), F.substring(digest, 7, 3)), " ", 1.0),
+             ("password: ", F.translate(F.substring(digest, 1, 8), "0123456789", "aeioutnsrh"), " ", 0.0),
+             ("token = ", F.translate(F.substring(digest, 1, 4), "abcdef", "123456"), " ", 0.0)]
     rows = spark.range(size)
     parts = [rows.where(F.col("id") % len(kinds) == i).select(
         F.lit("").alias("path"), value.alias("value"), F.lit(before).alias("before"), F.lit(after).alias("after"),
@@ -108,7 +122,7 @@ def made_up_findings(spark: SparkSession, size: int = 400) -> DataFrame:
     out = parts[0]
     for part in parts[1:]:
         out = out.union(part)
-    return out.where(F.length("value") >= 16)
+    return out
 
 
 def train_scanner(documents: DataFrame, findings: DataFrame | None = None, sample: int = 20_000) -> SecretScanner:
