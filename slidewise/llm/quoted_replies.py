@@ -14,44 +14,53 @@ from slidewise.llm.common import stored
 MARKS = r"^[ \t]*((?:>[ \t]?)*)"
 
 
+def with_identity(messages: DataFrame) -> DataFrame:
+    """Adds ``message``: the turn where it names one message of a conversation, else a hash of role and text."""
+    shared = stored(messages.where("conv_id is not null and turn is not null").groupBy("conv_id", "turn").count()
+                    .where("count > 1").select("conv_id", "turn", F.lit(True).alias("shared")), "shared_turns")
+    unnamed = F.col("conv_id").isNull() | F.col("turn").isNull() | F.col("shared").isNotNull()
+    return messages.join(shared, ["conv_id", "turn"], "left").withColumn(
+        "message", F.when(unnamed, F.xxhash64("conv_id", "turn", "role", "text")).otherwise(F.col("turn"))).drop("shared")
+
+
 def quote_levels(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, line, level, content, passage`` for every line of every message.
+    """``conv_id, turn, message, line, level, content, passage`` for every line of every message.
 
     ``passage`` is a hash of the content in lower case with white space and
     end marks evened out; it is null for lines without letters or digits.
     """
     lines = messages.select(
-        messages["conv_id"].cast("long").alias("conv_id"), messages["turn"].cast("long").alias("turn"),
-        F.posexplode(F.split(F.coalesce(messages["text"].cast("string"), F.lit("")), "\n")).alias("line", "raw"))
+        "conv_id", "turn", "message", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
     marks = F.regexp_extract("raw", MARKS, 1)
     plain = F.trim(F.regexp_replace(F.lower("content"), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("conv_id", "turn", "line", F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
+    return lines.select("conv_id", "turn", "message", "line",
+                        F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
                         F.regexp_replace("raw", MARKS, "").alias("content")).withColumn(
         "passage", F.when(plain != "", F.xxhash64(plain)))
 
 
 def reply_links(lines: DataFrame) -> DataFrame:
-    """``conv_id, turn, reply_to``: the latest message whose words a message quotes at its lowest level.
+    """``conv_id, message, reply_to``: the latest message whose words a message quotes at its lowest level.
 
     A passage belongs to the first message of its conversation that has it
     unquoted, so each quoted line meets one row at most, however common it is.
     """
-    first = stored(lines.where("level = 0 and passage is not null").groupBy("conv_id", "passage")
-                   .agg(F.min("turn").alias("source")), "passages")
-    quoted = lines.where("level > 0 and passage is not null").select("conv_id", "turn", "level", "passage")
-    found = quoted.join(first, ["conv_id", "passage"]).where("source < turn")
-    return found.groupBy("conv_id", "turn").agg(
+    first = stored(lines.where("level = 0 and passage is not null and turn is not null").groupBy("conv_id", "passage")
+                   .agg(F.min(F.struct("turn", "message")).alias("source")), "passages")
+    quoted = lines.where("level > 0 and passage is not null").select("conv_id", "turn", "message", "level", "passage")
+    found = quoted.join(first, ["conv_id", "passage"]).where("source.turn < turn")
+    return found.groupBy("conv_id", "message").agg(
         F.max(F.struct((-F.col("level")).alias("nearest"), "source")).alias("best")).select(
-        "conv_id", "turn", F.col("best.source").alias("reply_to"))
+        "conv_id", "message", F.col("best.source.message").alias("reply_to"))
 
 
 def thread_starts(links: DataFrame) -> DataFrame:
-    """``conv_id, turn, thread``: the message at the start of each reply's chain; every round doubles the steps taken."""
-    heads = stored(links.select("conv_id", "turn", F.col("reply_to").alias("thread")), "threads")
+    """``conv_id, message, thread``: the message at the start of each reply's chain; every round doubles the steps taken."""
+    heads = stored(links.select("conv_id", "message", F.col("reply_to").alias("thread")), "threads")
     while True:
-        above = heads.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("higher"))
+        above = heads.select("conv_id", F.col("message").alias("thread"), F.col("thread").alias("higher"))
         moved = stored(heads.join(above, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", F.coalesce("higher", "thread").alias("thread"), F.col("higher").isNotNull().alias("moved")),
+            "conv_id", "message", F.coalesce("higher", "thread").alias("thread"), F.col("higher").isNotNull().alias("moved")),
             "threads")
         heads = moved.drop("moved")
         if moved.where("moved").isEmpty():
@@ -59,21 +68,21 @@ def thread_starts(links: DataFrame) -> DataFrame:
 
 
 def conversations_without_quotes(messages: DataFrame) -> DataFrame:
-    """``conv_id, thread, turn, reply_to, role, text``: messages in reply order without what they quote.
+    """``conv_id, thread, turn, reply_to, role, text, message``: messages in reply order without what they quote.
 
     Ordered by ``thread`` and ``turn`` a conversation reads from each opening
     message through its replies; a message that quotes nothing known opens a
-    thread. Null texts read as empty. Repeated rows of a message count once,
-    with the smallest role and text; null conv_id or turn values match nothing
-    and open threads of their own.
+    thread. ``thread`` and ``reply_to`` name a ``message``: its turn, or a hash
+    where several messages share the turn or conv_id or turn is null. Null
+    texts read as empty. Only fully equal rows count once; null conv_id or turn
+    values match nothing and open threads of their own.
     """
-    rows = messages.select(messages["conv_id"].cast("long").alias("conv_id"), messages["turn"].cast("long").alias("turn"),
-                           messages["role"].cast("string").alias("role"),
-                           F.coalesce(messages["text"].cast("string"), F.lit("")).alias("text"))
-    once = stored(rows.groupBy("conv_id", "turn").agg(F.min(F.struct("role", "text")).alias("message"))
-                  .select("conv_id", "turn", "message.*"), "messages")
+    once = stored(with_identity(stored(messages.select(
+        messages["conv_id"].cast("long").alias("conv_id"), messages["turn"].cast("long").alias("turn"),
+        messages["role"].cast("string").alias("role"),
+        F.coalesce(messages["text"].cast("string"), F.lit("")).alias("text")).distinct(), "distinct_messages")), "messages")
     links = stored(reply_links(quote_levels(once)), "reply_links")
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"^[ \t]*>")), "\n")
-    return (once.join(links, ["conv_id", "turn"], "left").join(thread_starts(links), ["conv_id", "turn"], "left")
-            .select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to", "role",
-                    F.trim(own, F.lit("\n ")).alias("text")))
+    return (once.join(links, ["conv_id", "message"], "left").join(thread_starts(links), ["conv_id", "message"], "left")
+            .select("conv_id", F.coalesce("thread", "message").alias("thread"), "turn", "reply_to", "role",
+                    F.trim(own, F.lit("\n ")).alias("text"), "message"))
