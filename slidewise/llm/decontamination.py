@@ -6,6 +6,7 @@ with an item by chance, and the bound on its score ends most searches at once.
 
 from __future__ import annotations
 
+import heapq
 import math
 import re
 from bisect import bisect_left
@@ -21,8 +22,6 @@ from slidewise.llm.common import id_and_text
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
-# Share of an item's own BM25 score that a passage must reach to become a candidate.
-MIN_SCORE = 0.7
 # Items are indexed in pieces of this many words; passages are twice as long and overlap by half, so that
 # every piece lies whole in some passage.
 PIECE_WORDS = 64
@@ -74,18 +73,29 @@ class Postings:
 
 
 class ItemIndex:
-    """An inverted index of test items with BM25 scores, each as a share of the piece's own full score."""
+    """An inverted index of test items with BM25 scores, each as a share of the lowest score that a copy can have.
 
-    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75):
+    A copy has ``min_overlap`` of the item's runs, so some piece misses no more
+    than its part of the others. A missing run costs one pair of words at most
+    (two where runs repeat), and the lowest score lacks the highest such pairs.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75, min_overlap: float = MIN_OVERLAP):
+        self.min_overlap = min_overlap
         self.parts: list[tuple[int, set, set]] = []
         pieces: list[tuple[int, Counter]] = []
+        missing: list[int] = []
         for item_id, text in items:
             question, answer = question_and_answer(text)
             words = question + answer
             if not words:
                 continue
-            for start in range(0, len(words), PIECE_WORDS):
-                pieces.append((len(self.parts), Counter(word_pairs(words[start:start + PIECE_WORDS]))))
+            parts = [words[start:start + PIECE_WORDS] for start in range(0, len(words), PIECE_WORDS)]
+            runs = [len(shingles(part)) if len(part) >= SHINGLE_WORDS else 0 for part in parts]
+            share = (1 - min_overlap) * len(shingles(words)) / max(1, sum(runs))
+            for part, n in zip(parts, runs):
+                pieces.append((len(self.parts), Counter(word_pairs(part))))
+                missing.append(int(share * n + 1e-9) * (1 if n == len(part) - SHINGLE_WORDS + 1 else 2))
             # Runs across the border belong to the answer, so that every run of the item counts once.
             whole, asked = shingles(words), shingles(question)
             self.parts.append((item_id, asked, whole - asked))
@@ -98,13 +108,14 @@ class ItemIndex:
             norm = k1 * (1 - b + b * terms.total() / mean)
             scores = {term: math.log(1 + (len(pieces) - held_by[term] + 0.5) / (held_by[term] + 0.5))
                       * n * (k1 + 1) / (n + norm) for term, n in terms.items()}
-            full = sum(scores.values())
+            lost = sum(heapq.nlargest(missing[number], scores.values()))
+            lowest = max(sum(scores.values()) - lost, min(scores.values()))
             for term, score in scores.items():
                 at = self.terms.setdefault(term, len(self.terms))
                 if at == len(self.postings):
                     self.postings.append(Postings())
                 self.postings[at].pieces.append(number)
-                self.postings[at].scores.append(score / full)
+                self.postings[at].scores.append(score / lowest)
         for postings in self.postings:
             postings.close()
         self.tops = [p.top for p in self.postings]
@@ -145,8 +156,7 @@ class ItemIndex:
                 cursor[2] = at = bisect_left(pieces, piece, cursor[2])
                 cursor[0] = pieces[at] if at < len(pieces) else -1
 
-    def leaks(self, text: str, least: float = MIN_SCORE,
-              min_overlap: float = MIN_OVERLAP) -> list[tuple[int, float, float, float]]:
+    def leaks(self, text: str) -> list[tuple[int, float, float, float]]:
         """``item_id, overlap, question_overlap, answer_overlap`` for every item that the text holds."""
         words = normal_words(text)
         known = list(map(self.terms.get, word_pairs(words)))
@@ -154,7 +164,7 @@ class ItemIndex:
         for start in range(0, max(1, len(words) - PIECE_WORDS), PIECE_WORDS):
             terms = set(known[start:start + 2 * PIECE_WORDS])
             terms.discard(None)
-            candidates.update(self.item_of[piece] for piece in self.search(terms, least))
+            candidates.update(self.item_of[piece] for piece in self.search(terms, 1.0))
         if not candidates:
             return []
         own, out = shingles(words), []
@@ -163,7 +173,7 @@ class ItemIndex:
             shared = len(question & own), len(answer & own)
             overlap = sum(shared) / (len(question) + len(answer))
             by_part = [n / len(part) if part else overlap for n, part in zip(shared, (question, answer))]
-            if overlap >= min_overlap and min(by_part) >= min_overlap / 2:
+            if overlap >= self.min_overlap and min(by_part) >= self.min_overlap / 2:
                 out.append((item_id, overlap, *by_part))
         return out
 
