@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.llm import byte_bpe, decontamination, line_crf, masked_lm, personal_data, repeated_text, secret_scan, simhash
+from slidewise.llm import (byte_bpe, decontamination, exact_duplicates, line_crf, masked_lm, personal_data, repeated_text,
+                           secret_scan, simhash)
 from slidewise.llm.common import read_documents
 from slidewise.sources.tables import table_path
 
@@ -18,6 +19,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def exact_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of equal texts: the document that stays, the group's size and the text's digest."""
+    return exact_duplicates.exact_duplicate_groups(read_documents(spark, data_dir))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a test item of ``benchmark``, with the shared wording of question and answer."""
     items = spark.read.parquet(table_path(data_dir, "benchmark"))
