@@ -25,6 +25,7 @@ import re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +100,23 @@ SHIPPED_DECAY = Weight(lambda v, i, n: F.exp(-F.lit(0.0) / n), positional=False,
 DECAY = Weight(lambda v, i, n: F.exp(-i.cast("double") / n), positional=True, name="decay")
 
 
+def python_weight(function: Callable[[float, int, int], float], name: str = "python") -> Weight:
+    """A weight computed by ordinary Python code, which Spark calls in Arrow batches inside its tasks.
+
+    ``function`` may be anything that can be called with a value, its position
+    and the window's count and gives a number: a lambda, a class instance, a
+    function of a compiled module.  Prefer a :class:`Weight` of Column
+    expressions where the weight can be written as one.
+    """
+
+    @F.arrow_udf("double")
+    def weigh(values: pa.Array, positions: pa.Array, counts: pa.Array) -> pa.Array:
+        return pa.array([float(function(*row)) for row in zip(
+            values.to_pylist(), positions.to_pylist(), counts.to_pylist())], pa.float64())
+
+    return Weight(lambda v, i, n: weigh(v, i, n), positional=True, name=name)
+
+
 def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: int, slide_ms: int,
                keys: Sequence[str] = (), exact: bool = False) -> DataFrame:
     """Row count and sums per (keys, window), via slide-sized panes.

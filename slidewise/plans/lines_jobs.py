@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.functions.jsonline import parse_line
+from slidewise.plans.common import conformed_once, order_shifts
 from slidewise.session import apply_defaults, run_dir
+from slidewise.sinks.lines import MAX_BYTES, export_report, reading_lines, write_reading_lines
 from slidewise.sources.tables import read_table
 
 
@@ -90,3 +92,17 @@ def lines_keyed_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
     per_min = rows.groupBy("id", minute.alias("m")).agg(F.count(F.lit(1)).alias("n_readings"),
                                                         F.avg("reading").alias("mean"))
     return per_min.select("id", F.timestamp_millis("m").alias("window_start"), "n_readings", "mean")
+
+
+def export_reading_lines(spark: SparkSession, data_dir: str, export_dir: str | None = None,
+                         max_bytes: int = MAX_BYTES) -> DataFrame:
+    """Export the clean readings as JSON lines in the landing layout, and report every folder's files."""
+    path = export_dir or run_dir(spark, "exported-lines")
+    seq, ts = order_shifts(spark, data_dir)
+    write_reading_lines(reading_lines(conformed_once(spark, data_dir)), path, max_bytes, shift=seq, lead_shift=ts)
+    return export_report(spark, path)
+
+
+def export_small_files(spark: SparkSession, data_dir: str, export_dir: str | None = None) -> DataFrame:
+    """The export in files of at most 256 KiB, for readers that take whole files."""
+    return export_reading_lines(spark, data_dir, export_dir, max_bytes=1 << 18)

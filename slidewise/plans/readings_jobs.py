@@ -10,7 +10,7 @@ from slidewise.plans.common import conformed
 from slidewise.session import apply_defaults, run_dir
 from slidewise.sources.readings import (quarantined_readings, require_complete, valid_readings, with_event_time,
                                         with_ingest_stamp, write_quarantine)
-from slidewise.sources.tables import read_table
+from slidewise.sources.tables import read_table, read_written
 
 READING_COLUMNS = ("seq", "id", "reading", "timestamp")
 
@@ -217,6 +217,7 @@ def read_partitioned_range(spark: SparkSession, path: str, from_ms: int, to_ms:
 def write_readings_partitioned(spark: SparkSession, data_dir: str, table_path: str | None = None) -> DataFrame:
     """Conformed readings written as a table partitioned by event date and hour, read back."""
     path = table_path or run_dir(spark, "readings-by-hour")
-    write_partitioned(partitioned_readings_frame(conformed(spark, data_dir)), path)
-    back = spark.read.parquet(path)
+    frame = partitioned_readings_frame(conformed(spark, data_dir))
+    write_partitioned(frame, path)
+    back = read_written(spark, path, frame.schema)
     return back.select(*READING_COLUMNS, F.col("dt").cast("string").alias("dt"), F.col("hour").cast("int"))

@@ -9,18 +9,21 @@ back as a DataFrame.  Folders default to fresh ones under the shared folder
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from slidewise.functions.payload import decode_reading
-from slidewise.operators.windows import DECAY
+from slidewise.operators.windows import DECAY, SHIPPED_DECAY, Weight, python_weight
 from slidewise.schema import DEFAULT_TOPIC, LANDED_READINGS
 from slidewise.session import apply_defaults, run_dir
-from slidewise.sinks.tables import merge_by_key, read_latest
+from slidewise.sinks.parts import merge_into_parts, replace_rows
 from slidewise.sinks.text import print_results, write_batch
 from slidewise.sources.readings import null_fields
-from slidewise.sources.tables import stream_path
+from slidewise.sources.tables import read_written, stream_path
 from slidewise.sources.topics import DEFAULT_GROUP, topic_stream
 from slidewise.streaming.windowed import (ClosedWindowWriter, WindowSpec, read_emitted, start_window_stream,
                                          use_rocksdb_state)
@@ -43,15 +46,6 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _merge_once(rows: DataFrame, path: str, keys: list[str]) -> None:
-    """Upsert a micro-batch, computed once although the merge reads it twice."""
-    rows = rows.persist()
-    try:
-        merge_by_key(rows.sparkSession, path, rows, keys)
-    finally:
-        rows.unpersist()
-
-
 def closed_window_stream(spark: SparkSession, source: str, *, spec: WindowSpec = WindowSpec(),
                          work_dir: str | None = None, sinks=(), max_files_per_trigger: int | None = None,
                          ) -> DataFrame:
@@ -66,7 +60,7 @@ def closed_window_stream(spark: SparkSession, source: str, *, spec: WindowSpec =
     query = start_window_stream(readings, spec, checkpoint_dir=f"{base}/checkpoint", state_dir=f"{base}/state",
                                 output_dir=f"{base}/windows", sinks=sinks)
     _run(query)
-    return read_emitted(spark, f"{base}/windows")
+    return read_emitted(spark, f"{base}/windows", spec)
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -94,24 +88,29 @@ def console_preview(spark: SparkSession, data_dir: str, work_dir: str | None = N
 
 def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail", topic: str = DEFAULT_TOPIC,
                        work_dir: str | None = None, source: str | None = None,
-                       bootstrap_servers: str | None = None) -> DataFrame:
+                       bootstrap_servers: str | None = None, group_id: str = DEFAULT_GROUP,
+                       weight: Weight = SHIPPED_DECAY, weightless: bool = False) -> DataFrame:
     """The topic-fed analysis job over what the topic holds now; see :func:`start_topic_analysis`."""
     base = work_dir or run_dir(spark, "topic-job")
     _run(start_topic_analysis(spark, base, source or stream_path(data_dir, "messages"), on_bad=on_bad, topic=topic,
-                              bootstrap_servers=bootstrap_servers, available_now=True))
-    return read_emitted(spark, f"{base}/windows")
+                              bootstrap_servers=bootstrap_servers, group_id=group_id, weight=weight,
+                              weightless=weightless, available_now=True))
+    return read_emitted(spark, f"{base}/windows", WindowSpec(weightless=weightless))
 
 
 def start_topic_analysis(spark: SparkSession, work_dir: str, source: str | None = None, *, on_bad: str = "fail",
                          topic: str = DEFAULT_TOPIC, bootstrap_servers: str | None = None,
                          group_id: str = DEFAULT_GROUP, max_files_per_trigger: int | None = None,
+                         weight: Weight = SHIPPED_DECAY, weightless: bool = False,
                          available_now: bool = False) -> StreamingQuery:
     """Start the topic-fed analysis job: decode one topic's records as a stream and emit closed window means.
 
     Arrival order is broker time, then partition, then offset; redeliveries
     count once.  ``on_bad='fail'`` stops the job at an undecodable record;
     ``'skip'`` quarantines it and goes on.  Each batch's windows are also
-    written as text lines.  The job runs until it is stopped, unless
+    written as text lines.  ``weight`` is the job's weight function (by default
+    the shipped one); with ``weightless`` a positional weight's windows also tell
+    how many readings weigh nothing.  The job runs until it is stopped, unless
     ``available_now`` ends it with the input at hand.
     """
     if on_bad not in ("fail", "skip"):
@@ -129,8 +128,9 @@ def start_topic_analysis(spark: SparkSession, work_dir: str, source: str | None
     def text(results: DataFrame, batch_id: int) -> None:
         write_batch(results, f"{base}/text", batch_id)
 
-    windows = ClosedWindowWriter(WindowSpec(arrival=("broker_us", "partition", "offset")), f"{base}/state",
-                                 f"{base}/windows", sinks=[text])
+    arrival = ("broker_us", "partition", "offset")
+    spec = WindowSpec(arrival=arrival, within=("timestamp", *arrival), weight=weight, weightless=weightless)
+    windows = ClosedWindowWriter(spec, f"{base}/state", f"{base}/windows", sinks=[text])
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         # One query: undecodable records go to the quarantine (replaced on a
@@ -164,6 +164,18 @@ def topic_analysis_job_quarantining(spark: SparkSession, data_dir: str, work_dir
     return topic_analysis_job(spark, data_dir, on_bad="skip", work_dir=work_dir)
 
 
+def calm_decay(value: float, position: int, count: int) -> float:
+    """The designed decay for calm readings, nothing for spikes: a weight as its user would write it."""
+    return 0.0 if abs(value) > 1000 else math.exp(-position / count)
+
+
+def topic_job_with_user_weight(spark: SparkSession, data_dir: str, function: Callable[[float, int, int], float] = calm_decay,
+                               work_dir: str | None = None) -> DataFrame:
+    """The topic-fed analysis job with a weight function given as ordinary Python code."""
+    return topic_analysis_job(spark, data_dir, on_bad="skip", work_dir=work_dir, weight=python_weight(function),
+                              weightless=True)
+
+
 def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                           work_dir: str | None = None, source: str | None = None,
                           bootstrap_servers: str | None = None) -> DataFrame:
@@ -198,7 +210,8 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
     query = (records.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(f"{base}/readings").drop("batch")
+    return read_written(spark, f"{base}/readings", "partition int, offset long, broker_time timestamp, id int, "
+                        "reading double, timestamp long, batch long").drop("batch")
 
 
 def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -218,34 +231,42 @@ def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None
     counts = records.groupBy("topic", F.window("timestamp", "1 second").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"))
 
+    table = "topic string, window_start timestamp, records long, bytes long, part string"
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        _merge_once(batch, f"{base}/table", ["topic", "window_start"])
+        rows = batch.withColumn("part", F.date_format("window_start", "yyyy-MM-dd-HH"))
+        merge_into_parts(rows, f"{base}/table", table, replace_rows(["topic", "window_start"]))
 
     use_rocksdb_state(spark)
     query = (counts.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return read_latest(spark, f"{base}/table")
+    return read_written(spark, f"{base}/table", table).drop("part")
 
 
 def stream_latest_reading_upsert(spark: SparkSession, data_dir: str, work_dir: str | None = None,
-                                 source: str | None = None) -> DataFrame:
-    """A table of each series' latest reading by (timestamp, seq), upserted per micro-batch."""
+                                 source: str | None = None, parts: int = 8) -> DataFrame:
+    """A table of each series' latest reading by (timestamp, seq), upserted per micro-batch.
+
+    The table is kept in ``parts`` by id; a batch rewrites those of its series.
+    """
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "latest-reading")
     readings = _valid(_reading_stream(spark, source or stream_path(data_dir, "readings")))
     latest = readings.groupBy("id").agg(F.max(F.struct("timestamp", "seq", "reading")).alias("m"))
 
+    table = "id int, seq long, reading double, timestamp long, part int"
+
     def upsert(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("id", F.col("m.seq").alias("seq"), F.col("m.reading").alias("reading"),
-                            F.col("m.timestamp").alias("timestamp"))
-        _merge_once(rows, f"{base}/table", ["id"])
+                            F.col("m.timestamp").alias("timestamp"), F.pmod("id", F.lit(parts)).alias("part"))
+        merge_into_parts(rows, f"{base}/table", table, replace_rows(["id"]))
 
     use_rocksdb_state(spark)
     query = (latest.writeStream.outputMode("update").foreachBatch(upsert)
              .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start())
     _run(query)
-    return read_latest(spark, f"{base}/table")
+    return read_written(spark, f"{base}/table", table).drop("part")
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str, work_dir: str | None = None,
@@ -268,6 +289,6 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str, work_dir: str | N
     query = (readings.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return spark.read.parquet(f"{base}/readings").select("seq", "id", "reading", "timestamp")
+    return read_written(spark, f"{base}/readings", LANDED_READINGS)
 
 

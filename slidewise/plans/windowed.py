@@ -179,7 +179,7 @@ def recompute_window_range(spark: SparkSession, data_dir: str, from_ms: int | No
     else:
         readings = conformed(spark, data_dir)
     if from_ms is None or to_ms is None:
-        lo, hi = readings.agg(F.min("timestamp"), F.max("timestamp")).first()
+        lo, hi = (bound or 0 for bound in readings.agg(F.min("timestamp"), F.max("timestamp")).first())
         from_ms = (lo - lo % SLIDE_MS) - SIZE_MS if from_ms is None else from_ms
         to_ms = (hi - hi % SLIDE_MS) + SLIDE_MS if to_ms is None else to_ms
     fresh = written_once(recompute_window_range_frame(readings, from_ms, to_ms), "recomputed-windows")

@@ -91,9 +91,10 @@ def write_batch(results: DataFrame, path: str, batch_id: int, value_col: str = "
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines written by the writers above, as ``bucket, line``."""
+    """Lines written by the writers above, as ``bucket, line``; a write of no lines leaves no bucket folders."""
     raw = spark.read.text(path)
-    return raw.select(F.col("bucket").cast("string").alias("bucket"), F.col("value").alias("line"))
+    bucket = F.col("bucket") if "bucket" in raw.columns else F.lit(None)
+    return raw.select(bucket.cast("string").alias("bucket"), F.col("value").alias("line"))
 
 
 def print_results(results: DataFrame, rows: int = 20) -> None:

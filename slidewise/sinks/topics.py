@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from slidewise.sources.tables import read_written
+
 # Producer settings of the emitters: compressed batches and a 5,000 ms request timeout.
 PRODUCER_OPTIONS = {
     "kafka.compression.type": "gzip",
@@ -39,4 +41,4 @@ def publish(records: DataFrame, *, bootstrap_servers: str | None = None, folder:
 
 def read_landed(spark, folder: str) -> DataFrame:
     """Records landed by :func:`publish` in a folder, as ``key, value, topic``."""
-    return spark.read.parquet(folder).select("key", "value", "topic")
+    return read_written(spark, folder, "key binary, value binary, topic string")

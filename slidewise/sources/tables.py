@@ -7,6 +7,7 @@ columns and push filters into the Parquet scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from slidewise.schema import TABLE_SCHEMAS
 
@@ -33,3 +34,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         reader = reader.schema(schema)
     return reader.parquet(table_path(data_dir, name))
 
+
+def read_written(spark: SparkSession, path: str, schema: T.StructType | str, file_format: str = "parquet") -> DataFrame:
+    """A table that a job wrote to ``path``, with its known schema: empty if there was nothing to write.
+
+    A partitioned write of no rows leaves a folder without files, and a stream
+    without input no folder, so the schema cannot come from what is there.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).format(file_format).load(path)

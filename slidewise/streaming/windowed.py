@@ -44,6 +44,7 @@ from pyspark.sql.streaming import StreamingQuery
 from slidewise.operators.late import kept_placements, windows_dropped, with_prior_max
 from slidewise.operators.ordered import block_shift, with_order_stats
 from slidewise.operators.windows import SHIPPED_DECAY, UNIT, Weight, floor_to, window_bounds
+from slidewise.schema import READING, WINDOW_RESULT
 
 _STATE_PREFIX = "batch="
 
@@ -61,6 +62,8 @@ class WindowSpec:
     arrival: tuple[str, ...] = ("seq",)
     # Order of readings inside a window for positional weights.
     within: tuple[str, ...] = ("timestamp", "seq")
+    # Positional weights only: also report how many of a window's readings weigh nothing.
+    weightless: bool = False
 
 
 def _hadoop_fs(spark: SparkSession, path: str):
@@ -202,11 +205,14 @@ class ClosedWindowWriter:
         shift = block_shift(closed, spec.within[-1])
         placed = with_order_stats(closed, keys + ["window_start_ms"], list(spec.within), shift=shift,
                                   position="position", group_count="window_count")
-        w = spec.weight(F.col("reading"), F.col("position"), F.col("window_count"))
-        sums = placed.groupBy(*keys, "window_start_ms").agg(
-            F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("reading") * w).alias("_num"),
-            F.sum(w).alias("_den"))
-        return sums.select(*keys, *window_bounds(F.col("window_start_ms"), spec.size_ms), "n_readings",
+        w = F.col("_w")
+        sums = placed.withColumn(
+            "_w", spec.weight(F.col("reading"), F.col("position"), F.col("window_count"))).groupBy(
+            *keys, "window_start_ms").agg(
+            F.count(F.lit(1)).alias("n_readings"), F.count(F.when(w == 0, 1)).alias("n_weightless"),
+            F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))
+        counts = ["n_readings", "n_weightless"] if spec.weightless else ["n_readings"]
+        return sums.select(*keys, *window_bounds(F.col("window_start_ms"), spec.size_ms), *counts,
                            F.try_divide("_num", "_den").alias("weighted_avg"))
 
 
@@ -271,6 +277,11 @@ def start_watermark_stream(readings: DataFrame, spec: WindowSpec, *, checkpoint_
     return stream.start()
 
 
-def read_emitted(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every window the stream emitted, across all batches."""
+def read_emitted(spark: SparkSession, output_dir: str, spec: WindowSpec = WindowSpec()) -> DataFrame:
+    """Every window the stream emitted, across all batches; none if no input came yet."""
+    if not _exists(spark, output_dir):
+        start, end, count, average = WINDOW_RESULT.fields
+        weightless = [T.StructField("n_weightless", T.LongType())] if spec.weightless else []
+        return spark.createDataFrame([], T.StructType(
+            [*[READING[key] for key in spec.keys], start, end, count, *weightless, average]))
     return spark.read.parquet(output_dir).drop("batch")
