@@ -30,7 +30,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slidewise.functions.exact import partial_sums, total_sums
-from slidewise.operators.ordered import block_shifts, with_order_stats
+from slidewise.operators.ordered import DEFAULT_ROWS_PER_BLOCK, block_shifts, with_order_stats
+from slidewise.sources.tables import written_once
 
 _UNITS_MS = {"millisecond": 1, "second": 1000, "minute": 60_000, "hour": 3_600_000, "day": 86_400_000}
 
@@ -145,54 +146,57 @@ def pane_stats(df: DataFrame, time_col: str, sums: dict[str, Column], size_ms: i
 
 
 def window_positions(df: DataFrame, time_col: str, tiebreak: str, size_ms: int, slide_ms: int,
-                     keys: Sequence[str] = (), shift: int | None = None,
-                     time_shift: int | None = None, between: Sequence[str] = ()) -> DataFrame:
+                     keys: Sequence[str] = (), between: Sequence[str] = (),
+                     crowded_from: int = 2 * DEFAULT_ROWS_PER_BLOCK) -> DataFrame:
     """Fan rows out to their windows with ``position`` (0-based by time, then tiebreak) and ``window_count``.
 
     A window is a run of slide-sized panes, so a row's position in a window
     is the number of rows in the window's earlier panes plus its rank inside
-    its own pane.  Rows are therefore ranked once per pane (one shuffle of
-    the rows, hot panes split into blocks by :func:`with_order_stats`), and
-    the per-window offsets come from a small table of pane counts; joining
-    that table is what copies each row to its windows.  The table has
-    ``size / slide`` rows per non-empty pane, so AQE broadcasts it when it is
-    small, and otherwise splits skewed panes of the join.
+    its own pane.  The panes' row counts are stored first, a small table that
+    gives both those numbers and the crowded panes.  Rows are then ranked once
+    per pane, and joining the windows' offsets is what copies them to their
+    windows.  Panes of more than ``crowded_from`` rows are split into blocks by
+    :func:`with_order_stats`; there are at most one in ``crowded_from`` rows of
+    them, so their list is broadcast.
 
     Rows are ordered by ``time_col``, then the ``between`` columns, then
     ``tiebreak`` (an integer unique among rows with equal preceding values).
-    ``shift`` and ``time_shift`` size the rank blocks of the tiebreak and
-    time columns; both are measured on ``df`` when not given.
     """
     keys = list(keys)
     order = [time_col, *between, tiebreak]
-    if shift is None or time_shift is None:
-        measured = block_shifts(df, [tiebreak, time_col])
-        shift = measured[tiebreak] if shift is None else shift
-        time_shift = measured[time_col] if time_shift is None else time_shift
+
+    def in_blocks(rows: DataFrame, group: list[str], **names: str) -> DataFrame:
+        shifts = block_shifts(rows, [tiebreak, time_col])
+        return with_order_stats(rows, group, order, shift=shifts[tiebreak], lead_shift=shifts[time_col], **names)
+
     if size_ms % slide_ms:
-        placed = assign_windows(df, time_col, size_ms, slide_ms)
-        return with_order_stats(placed, keys + ["window_start_ms"], order, shift=shift,
-                                lead_shift=time_shift, position="position", group_count="window_count")
+        return in_blocks(assign_windows(df, time_col, size_ms, slide_ms), keys + ["window_start_ms"],
+                         position="position", group_count="window_count")
+    pane = keys + ["pane_ms"]
     rows = df.withColumn("pane_ms", floor_to(F.col(time_col), slide_ms))
-    ranked = with_order_stats(rows, keys + ["pane_ms"], order, shift=shift,
-                              lead_shift=time_shift, position="_in_pane")
-    counts = rows.groupBy(*keys, "pane_ms").agg(F.count(F.lit(1)).alias("_c"))
+    counts = written_once(rows.groupBy(*pane).agg(F.count(F.lit(1)).alias("_c")), "pane-counts")
+    crowded = counts.where(F.col("_c") > crowded_from).select(*pane)
+    rank = (F.row_number().over(Window.partitionBy(*pane).orderBy(*order)) - 1).cast("long")
+    if crowded.isEmpty():
+        ranked = rows.withColumn("_in_pane", rank)
+    else:
+        ranked = rows.join(F.broadcast(crowded), pane, "left_anti").withColumn("_in_pane", rank).unionByName(
+            in_blocks(rows.join(F.broadcast(crowded), pane, "left_semi"), pane, position="_in_pane"))
     spans = counts.withColumn("window_start_ms", F.explode(window_starts(F.col("pane_ms"), size_ms, slide_ms)))
     by_window = Window.partitionBy(*keys, "window_start_ms")
     spans = spans.select(
-        *keys, "pane_ms", "window_start_ms",
+        *pane, "window_start_ms",
         F.coalesce(F.sum("_c").over(by_window.orderBy("pane_ms").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"),
         F.sum("_c").over(by_window).alias("window_count"))
-    placed = ranked.join(spans, on=keys + ["pane_ms"])
+    placed = ranked.join(spans, on=pane)
     return placed.withColumn("position", (F.col("_before") + F.col("_in_pane")).cast("long")).drop(
         "_before", "_in_pane", "pane_ms")
 
 
 def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestamp", value_col: str = "reading",
                      tiebreak: str = "seq", size: int | str = 3000, slide: int | str = 1000,
-                     keys: Sequence[str] = (), shift: int | None = None,
-                     time_shift: int | None = None, exact: bool = False) -> DataFrame:
+                     keys: Sequence[str] = (), exact: bool = False) -> DataFrame:
     """Weighted average of ``value_col`` over sliding windows.
 
     Returns ``keys…, window_start, window_end, n_readings, weighted_avg``.
@@ -215,7 +219,7 @@ def weighted_average(df: DataFrame, weight: Weight, *, time_col: str = "timestam
         return stats.select(*keys, *window_bounds(F.col("window_start_ms"), size_ms),
                             F.col("n").alias("n_readings"), avg.alias("weighted_avg"))
     placed = window_positions(df.select(*keys, time_col, tiebreak, value_col), time_col, tiebreak,
-                              size_ms, slide_ms, keys, shift, time_shift)
+                              size_ms, slide_ms, keys)
     w = weight(F.col(value_col), F.col("position"), F.col("window_count"))
     weighted = placed.select(*keys, "window_start_ms", F.col(value_col), w.alias("_w"))
     product = F.col(value_col) * F.col("_w")

@@ -8,20 +8,9 @@ from pyspark.sql import functions as F
 from slidewise.functions.payload import decode_reading
 from slidewise.operators.ordered import block_shifts
 from slidewise.schema import DEFAULT_TOPIC
-from slidewise.session import apply_defaults, run_dir
+from slidewise.session import apply_defaults
 from slidewise.sources.readings import valid_readings
-from slidewise.sources.tables import read_table
-
-
-def written_once(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder of the shared storage and read back.
-
-    For tables that several branches of a plan read: what comes before them
-    runs once, and a lost executor costs no second run of it.
-    """
-    path = run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from slidewise.sources.tables import read_table, written_once
 
 
 def conformed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +57,6 @@ def sizing_sample(spark: SparkSession, table: DataFrame) -> tuple[DataFrame, flo
     return spark.read.schema(table.schema).parquet(*picked), len(files) / len(picked)
 
 
-def rank_shifts(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    """Keyword arguments ``shift`` and ``time_shift`` for the window rank plans."""
-    seq, ts = order_shifts(spark, data_dir)
-    return {"shift": seq, "time_shift": ts}
-
-
 def distinct_records(spark: SparkSession, data_dir: str, topic: str | None = None) -> DataFrame:
     """Topic records, one per (topic, partition, offset); redeliveries are copies."""
     apply_defaults(spark)

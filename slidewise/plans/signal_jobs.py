@@ -66,8 +66,7 @@ def compare_weight_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the number of forecasts and both mean absolute errors.
     """
     readings = finite_readings(spark, data_dir).select("id", "timestamp", "seq", "reading")
-    seq, ts = order_shifts(spark, data_dir)
-    placed = window_positions(readings, "timestamp", "seq", SIZE_MS, SLIDE_MS, ["id"], seq, ts)
+    placed = window_positions(readings, "timestamp", "seq", SIZE_MS, SLIDE_MS, ["id"])
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
     forecasts = written_once(placed.groupBy("id", (F.col("window_start_ms") + SIZE_MS).alias("at")).agg(
         F.avg("reading").alias("unit"), (F.sum(F.col("reading") * w) / F.sum(w)).alias("decay")), "forecasts")

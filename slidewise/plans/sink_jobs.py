@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from slidewise.operators.windows import DECAY, SHIPPED_DECAY, weighted_average
-from slidewise.plans.common import conformed, rank_shifts
+from slidewise.plans.common import conformed, conformed_once
 from slidewise.session import run_dir
 from slidewise.sinks.text import print_results, read_text_lines, write_batch, write_hourly_text
 
@@ -40,8 +40,7 @@ def shipped_analysis_job(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def text_sink_hourly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Designed decay averages written as hourly text files, read back as ``bucket, line``."""
-    results = weighted_average(conformed(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
-                               exact=True, **rank_shifts(spark, data_dir))
+    results = weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, exact=True)
     path = output_dir or run_dir(spark, "decay-text")
     write_hourly_text(results, path)
     return read_text_lines(spark, path)

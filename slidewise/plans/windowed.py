@@ -9,15 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.operators.ordered import block_shifts
 from slidewise.operators.windows import (DECAY, SHIPPED_DECAY, UNIT, Weight, pane_stats,
                                          weighted_average, window_bounds, window_positions,
                                          window_starts)
-from slidewise.plans.common import (conformed, conformed_once, decoded_records, rank_shifts, sizing_sample,
-                                    written_once)
+from slidewise.plans.common import conformed, conformed_once, decoded_records, written_once
 from slidewise.session import run_dir
 from slidewise.sinks.tables import merge_by_key
-from slidewise.sources.tables import read_table
 
 SIZE_MS, SLIDE_MS = 3000, 1000
 
@@ -30,8 +27,7 @@ def sliding_average_shipped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Designed exponential decay over 3 s / 1 s windows: w_i = exp(-i / n), oldest first."""
-    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS,
-                            **rank_shifts(spark, data_dir))
+    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS)
 
 
 # A user weight of value, position and count: later readings and large
@@ -44,14 +40,14 @@ TAPERED_INVERSE_MAGNITUDE = Weight(
 def sliding_average_custom_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding average under a user weight that reads value, position and window count."""
     return weighted_average(conformed_once(spark, data_dir), TAPERED_INVERSE_MAGNITUDE, size=SIZE_MS,
-                            slide=SLIDE_MS, **rank_shifts(spark, data_dir))
+                            slide=SLIDE_MS)
 
 
 def window_positions_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (window, reading) pair with the reading's 0-based position by
     (timestamp, seq) and the window's row count: the inputs of any positional weight."""
     placed = window_positions(conformed_once(spark, data_dir).select("seq", "timestamp"), "timestamp", "seq",
-                              SIZE_MS, SLIDE_MS, **rank_shifts(spark, data_dir))
+                              SIZE_MS, SLIDE_MS)
     return placed.select(F.timestamp_millis("window_start_ms").alias("window_start"), "seq",
                          "position", F.col("window_count").cast("long").alias("window_count"))
 
@@ -63,15 +59,14 @@ def keyed_sliding_average_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyed_sliding_average_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-series designed decay average over 3 s / 1 s windows."""
-    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, keys=["id"],
-                            **rank_shifts(spark, data_dir))
+    return weighted_average(conformed_once(spark, data_dir), DECAY, size=SIZE_MS, slide=SLIDE_MS, keys=["id"])
 
 
 def hourly_decay_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and designed decay average over 3 h windows sliding by 1 h, all series together."""
     readings = conformed_once(spark, data_dir).select("timestamp", "seq", "reading")
     size, slide = 3 * 3_600_000, 3_600_000
-    placed = window_positions(readings, "timestamp", "seq", size, slide, **rank_shifts(spark, data_dir))
+    placed = window_positions(readings, "timestamp", "seq", size, slide)
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
     sums = placed.groupBy("window_start_ms").agg(
         F.count(F.lit(1)).alias("n_readings"), F.avg("reading").alias("mean"),
@@ -211,13 +206,8 @@ def topic_keyed_decay(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = written_once(recs.select(
         F.col("d.id").alias("id"), F.col("d.reading").alias("reading"), F.col("d.timestamp").alias("timestamp"),
         F.unix_micros("timestamp").alias("broker_us"), "partition", "offset"), "decoded-readings")
-    # Block sizes come from the raw records (offsets, and broker time as a
-    # stand-in for payload time), a cheap scan that needs no decoding.
-    raw, scale = sizing_sample(spark, read_table(spark, data_dir, "messages"))
-    shifts = block_shifts(raw.select("offset", F.unix_millis("timestamp").alias("t")), ["offset", "t"],
-                          count_scale=scale)
     ranked = window_positions(readings, "timestamp", "offset", SIZE_MS, SLIDE_MS, keys=["id"],
-                              shift=shifts["offset"], time_shift=shifts["t"], between=["broker_us", "partition"])
+                              between=["broker_us", "partition"])
     w = DECAY(F.col("reading"), F.col("position"), F.col("window_count"))
     sums = ranked.groupBy("id", "window_start_ms").agg(
         F.count(F.lit(1)).alias("n_readings"), F.sum(F.col("reading") * w).alias("_num"), F.sum(w).alias("_den"))

@@ -9,7 +9,7 @@ from slidewise.functions.jsonline import classify_line
 from slidewise.functions.payload import decode_reading
 from slidewise.operators.windows import DECAY, weighted_average
 from slidewise.plans import lines_jobs, readings_jobs, sink_jobs, topic_jobs
-from slidewise.plans.common import conformed, rank_shifts
+from slidewise.plans.common import conformed
 from slidewise.sinks.text import format_double, hour_bucket
 from slidewise.sources.tables import read_table
 
@@ -58,7 +58,7 @@ def test_minute_means_of_lines_against_plain_python(spark, odd_dir):
 
 def test_decay_text_lines_per_hour(spark, small_dir, tmp_path):
     lines = sink_jobs.text_sink_hourly(spark, small_dir, str(tmp_path / "text"))
-    results = weighted_average(conformed(spark, small_dir), DECAY, exact=True, **rank_shifts(spark, small_dir))
+    results = weighted_average(conformed(spark, small_dir), DECAY, exact=True)
     want = sorted((r.b, format_double(r.weighted_avg))
                   for r in results.select(hour_bucket("window_start").alias("b"), "weighted_avg").collect())
     assert sorted((r.bucket, r.line) for r in lines.collect()) == want
@@ -67,15 +67,14 @@ def test_decay_text_lines_per_hour(spark, small_dir, tmp_path):
 
 def test_exact_sums_repeat_across_partitionings(spark, small_dir):
     readings = conformed(spark, small_dir)
-    shifts = rank_shifts(spark, small_dir)
     runs = []
     for parts in (3, 11):
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         runs.append(sorted((r.window_start, r.weighted_avg) for r in
-                           weighted_average(readings.repartition(parts), DECAY, exact=True, **shifts).collect()))
+                           weighted_average(readings.repartition(parts), DECAY, exact=True).collect()))
     spark.conf.set("spark.sql.shuffle.partitions", "4")
     assert [(w, format_double(v)) for w, v in runs[0]] == [(w, format_double(v)) for w, v in runs[1]]
-    plain = dict((r.window_start, r.weighted_avg) for r in weighted_average(readings, DECAY, **shifts).collect())
+    plain = dict((r.window_start, r.weighted_avg) for r in weighted_average(readings, DECAY).collect())
     for w, v in runs[0]:
         assert (math.isnan(v) and math.isnan(plain[w])) or math.isclose(v, plain[w], rel_tol=1e-12)
 

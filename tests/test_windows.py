@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from slidewise.operators.windows import DECAY, SHIPPED_DECAY, UNIT, Weight, weighted_average
+from slidewise.operators.windows import DECAY, SHIPPED_DECAY, UNIT, Weight, weighted_average, window_positions
 
 SCHEMA = "seq long, id int, reading double, timestamp long"
 
@@ -119,3 +119,11 @@ def test_repartitioning_changes_nothing(spark, small_dir):
     for x, y in zip(a, b):
         assert x[:2] == y[:2]
         assert (math.isnan(x[2]) and math.isnan(y[2])) or math.isclose(x[2], y[2], rel_tol=1e-9)
+
+
+def test_crowded_panes_are_ranked_in_blocks(spark):
+    rows = spark.range(600).select((F.col("id") % 2).alias("k"), F.col("id").alias("seq"), F.when(
+        F.col("id") % 5 == 0, F.lit(0)).otherwise(F.col("id") * 31 % 9000).alias("t"))
+    plain, split = (sorted(map(tuple, window_positions(rows, "t", "seq", 3000, 1000, ["k"], crowded_from=n).select(
+        "k", "window_start_ms", "seq", "position", "window_count").collect())) for n in (10_000, 50))
+    assert plain == split and len(plain) == 1800
