@@ -6,7 +6,6 @@ with an item by chance, and the bound on its score ends most searches at once.
 
 from __future__ import annotations
 
-import heapq
 import math
 import re
 from bisect import bisect_left
@@ -22,9 +21,11 @@ from slidewise.llm.common import id_and_text
 
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
-# Items are indexed in pieces of this many words; passages are twice as long and overlap by half, so that
-# every piece lies whole in some passage.
-PIECE_WORDS = 64
+# Items are indexed in pieces of this many words. Words put between those of an item cost four of its runs at each
+# place, so a copy with 80% of them still has 11 words or more in a row somewhere, and with them a whole piece.
+PIECE_WORDS = 6
+# Passages end where a pair of words is in no item. Longer ones are cut, with as much overlap as a piece needs.
+PASSAGE_PAIRS = 64
 BLOCK_SIZE = 16
 # Items whose index is sent to the tasks at once; more items are searched in several passes.
 ITEMS_PER_INDEX = 50_000
@@ -73,29 +74,20 @@ class Postings:
 
 
 class ItemIndex:
-    """An inverted index of test items with BM25 scores, each as a share of the lowest score that a copy can have.
-
-    A copy has ``min_overlap`` of the item's runs, so some piece misses no more
-    than its part of the others. A missing run costs one pair of words at most
-    (two where runs repeat), and the lowest score lacks the highest such pairs.
-    """
+    """An inverted index of the pieces of test items with BM25 scores, each as a share of its piece's own score."""
 
     def __init__(self, items: list[tuple[int, str]], k1: float = 1.2, b: float = 0.75, min_overlap: float = MIN_OVERLAP):
         self.min_overlap = min_overlap
         self.parts: list[tuple[int, set, set]] = []
         pieces: list[tuple[int, Counter]] = []
-        missing: list[int] = []
         for item_id, text in items:
             question, answer = question_and_answer(text)
             words = question + answer
             if not words:
                 continue
-            parts = [words[start:start + PIECE_WORDS] for start in range(0, len(words), PIECE_WORDS)]
-            runs = [len(shingles(part)) if len(part) >= SHINGLE_WORDS else 0 for part in parts]
-            share = (1 - min_overlap) * len(shingles(words)) / max(1, sum(runs))
-            for part, n in zip(parts, runs):
-                pieces.append((len(self.parts), Counter(word_pairs(part))))
-                missing.append(int(share * n + 1e-9) * (1 if n == len(part) - SHINGLE_WORDS + 1 else 2))
+            last = max(0, len(words) - PIECE_WORDS)
+            for start in (*range(0, last, PIECE_WORDS), last):
+                pieces.append((len(self.parts), Counter(word_pairs(words[start:start + PIECE_WORDS]))))
             # Runs across the border belong to the answer, so that every run of the item counts once.
             whole, asked = shingles(words), shingles(question)
             self.parts.append((item_id, asked, whole - asked))
@@ -108,14 +100,13 @@ class ItemIndex:
             norm = k1 * (1 - b + b * terms.total() / mean)
             scores = {term: math.log(1 + (len(pieces) - held_by[term] + 0.5) / (held_by[term] + 0.5))
                       * n * (k1 + 1) / (n + norm) for term, n in terms.items()}
-            lost = sum(heapq.nlargest(missing[number], scores.values()))
-            lowest = max(sum(scores.values()) - lost, min(scores.values()))
+            whole = sum(scores.values())
             for term, score in scores.items():
                 at = self.terms.setdefault(term, len(self.terms))
                 if at == len(self.postings):
                     self.postings.append(Postings())
                 self.postings[at].pieces.append(number)
-                self.postings[at].scores.append(score / lowest)
+                self.postings[at].scores.append(score / whole)
         for postings in self.postings:
             postings.close()
         self.tops = [p.top for p in self.postings]
@@ -156,15 +147,22 @@ class ItemIndex:
                 cursor[2] = at = bisect_left(pieces, piece, cursor[2])
                 cursor[0] = pieces[at] if at < len(pieces) else -1
 
+    def passages(self, words: list[str]) -> Iterator[set[int]]:
+        """The terms of every stretch of words whose pairs all occur in items."""
+        known = list(map(self.terms.get, word_pairs(words)))
+        known.append(None)
+        start = 0
+        while start < len(known):
+            end = known.index(None, start)
+            for at in range(start, max(start + 1, end - PIECE_WORDS), PASSAGE_PAIRS - PIECE_WORDS):
+                if at < end:
+                    yield set(known[at:min(at + PASSAGE_PAIRS, end)])
+            start = end + 1
+
     def leaks(self, text: str) -> list[tuple[int, float, float, float]]:
         """``item_id, overlap, question_overlap, answer_overlap`` for every item that the text holds."""
         words = normal_words(text)
-        known = list(map(self.terms.get, word_pairs(words)))
-        candidates = set()
-        for start in range(0, max(1, len(words) - PIECE_WORDS), PIECE_WORDS):
-            terms = set(known[start:start + 2 * PIECE_WORDS])
-            terms.discard(None)
-            candidates.update(self.item_of[piece] for piece in self.search(terms, 1.0))
+        candidates = {self.item_of[piece] for terms in self.passages(words) for piece in self.search(terms, 1.0)}
         if not candidates:
             return []
         own, out = shingles(words), []
