@@ -24,7 +24,7 @@ from slidewise.sinks.parts import merge_into_parts, replace_rows
 from slidewise.sinks.text import print_results, write_batch
 from slidewise.sources.readings import null_fields
 from slidewise.sources.tables import read_written, stream_path
-from slidewise.sources.topics import DEFAULT_GROUP, topic_stream
+from slidewise.sources.topics import DEFAULT_GROUP, each_record_once, topic_stream
 from slidewise.streaming.windowed import (ClosedWindowWriter, WindowSpec, read_emitted, start_window_stream,
                                          use_rocksdb_state)
 
@@ -101,12 +101,12 @@ def topic_analysis_job(spark: SparkSession, data_dir: str, on_bad: str = "fail",
 def start_topic_analysis(spark: SparkSession, work_dir: str, source: str | None = None, *, on_bad: str = "fail",
                          topic: str = DEFAULT_TOPIC, bootstrap_servers: str | None = None,
                          group_id: str = DEFAULT_GROUP, max_files_per_trigger: int | None = None,
-                         weight: Weight = SHIPPED_DECAY, weightless: bool = False,
+                         weight: Weight = SHIPPED_DECAY, weightless: bool = False, remember: str | None = None,
                          available_now: bool = False) -> StreamingQuery:
     """Start the topic-fed analysis job: decode one topic's records as a stream and emit closed window means.
 
     Arrival order is broker time, then partition, then offset; redeliveries
-    count once.  ``on_bad='fail'`` stops the job at an undecodable record;
+    count once (see :func:`each_record_once` for ``remember``).  ``on_bad='fail'`` stops the job at an undecodable record;
     ``'skip'`` quarantines it and goes on.  Each batch's windows are also
     written as text lines.  ``weight`` is the job's weight function (by default
     the shipped one); with ``weightless`` a positional weight's windows also tell
@@ -119,7 +119,7 @@ def start_topic_analysis(spark: SparkSession, work_dir: str, source: str | None
     base = work_dir
     records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers, folder=source, group_id=group_id,
                            max_files_per_trigger=max_files_per_trigger)
-    records = records.dropDuplicates(["partition", "offset"]).withColumn("d", decode_reading("value"))
+    records = each_record_once(records, ["partition", "offset"], remember).withColumn("d", decode_reading("value"))
     if on_bad == "fail":
         records = records.withColumn("d", F.when(F.col("d.ok"), F.col("d")).otherwise(
             F.raise_error(F.concat(F.lit("undecodable record at partition "), F.col("partition").cast("string"),
@@ -178,18 +178,19 @@ def topic_job_with_user_weight(spark: SparkSession, data_dir: str, function: Cal
 
 def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAULT_TOPIC,
                           work_dir: str | None = None, source: str | None = None,
-                          bootstrap_servers: str | None = None) -> DataFrame:
+                          bootstrap_servers: str | None = None, group_id: str = DEFAULT_GROUP,
+                          remember: str | None = None) -> DataFrame:
     """Land one topic into a typed readings table, once per record; undecodable records to a quarantine.
 
     Redeliveries are dropped by Spark's streaming de-duplication on
-    (partition, offset); each batch's rows go to folders named by batch id
+    (partition, offset), of all records or of those of the time ``remember``; each batch's rows go to folders named by batch id
     and are replaced on a retry, so a restart neither repeats nor skips.
     """
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "ingest-topic")
     records = topic_stream(spark, topic=topic, bootstrap_servers=bootstrap_servers,
-                           folder=source or stream_path(data_dir, "messages"))
-    records = records.dropDuplicates(["partition", "offset"])
+                           folder=source or stream_path(data_dir, "messages"), group_id=group_id)
+    records = each_record_once(records, ["partition", "offset"], remember)
 
     def land(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.withColumn("d", decode_reading("value")).persist()
@@ -216,7 +217,7 @@ def ingest_topic_to_table(spark: SparkSession, data_dir: str, topic: str = DEFAU
 
 def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                         source: str | None = None, bootstrap_servers: str | None = None,
-                        topics: str | None = None) -> DataFrame:
+                        topics: str | None = None, group_id: str = DEFAULT_GROUP) -> DataFrame:
     """Records and payload bytes per topic and second of broker time, as the records stream in.
 
     Spark keeps the running count per (topic, second) in its state store and
@@ -226,7 +227,7 @@ def stream_arrival_rate(spark: SparkSession, data_dir: str, work_dir: str | None
     apply_defaults(spark)
     base = work_dir or run_dir(spark, "arrival-rate")
     records = topic_stream(spark, topic=topics, bootstrap_servers=bootstrap_servers,
-                           folder=source or stream_path(data_dir, "messages"))
+                           folder=source or stream_path(data_dir, "messages"), group_id=group_id)
     records = records.dropDuplicates(["topic", "partition", "offset"])
     counts = records.groupBy("topic", F.window("timestamp", "1 second").start.alias("window_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum(F.coalesce(F.length("value"), F.lit(0))).cast("long").alias("bytes"))

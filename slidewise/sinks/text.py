@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,16 +78,31 @@ def text_lines(results: DataFrame, value_col: str = "weighted_avg") -> DataFrame
     return results.select(hour_bucket("window_start").alias("bucket"), double_text(value_col).alias("line"))
 
 
-def write_hourly_text(results: DataFrame, path: str, value_col: str = "weighted_avg") -> None:
+# A line holds a double in at most 24 characters and a line feed.
+LONGEST_LINE = 25
+MAX_BYTES = 1 << 30
+
+
+def _by_hour(lines: DataFrame, max_bytes: int) -> DataFrameWriter:
+    """A writer that gives few files per hour, none above ``max_bytes``.
+
+    Lines of one hour go to one task, or to several if they are many; without
+    that every task would write a file into every hour's folder.
+    """
+    return lines.hint("rebalance", "bucket").write.mode("overwrite").option(
+        "maxRecordsPerFile", max(1, max_bytes // LONGEST_LINE))
+
+
+def write_hourly_text(results: DataFrame, path: str, value_col: str = "weighted_avg", max_bytes: int = MAX_BYTES) -> None:
     """Write one text line per result into hourly folders, replacing earlier output."""
-    text_lines(results, value_col).write.mode("overwrite").partitionBy("bucket").text(path)
+    _by_hour(text_lines(results, value_col), max_bytes).partitionBy("bucket").text(path)
 
 
-def write_batch(results: DataFrame, path: str, batch_id: int, value_col: str = "weighted_avg") -> None:
+def write_batch(results: DataFrame, path: str, batch_id: int, value_col: str = "weighted_avg",
+                max_bytes: int = MAX_BYTES) -> None:
     """Write one micro-batch's lines; a retry of the same batch id replaces its own files only."""
     lines = text_lines(results, value_col).withColumn("batch", F.lit(int(batch_id)))
-    (lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket", "batch").text(path))
+    _by_hour(lines, max_bytes).option("partitionOverwriteMode", "dynamic").partitionBy("bucket", "batch").text(path)
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -10,6 +10,8 @@ timestampType``).
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from slidewise.schema import TOPIC_RECORDS
@@ -50,6 +52,20 @@ def topic_stream(spark: SparkSession, *, topic: str | None, bootstrap_servers: s
     return records if topic is None else records.where(records["topic"] == topic)
 
 
+def each_record_once(records: DataFrame, keys: Sequence[str], remember: str | None = None,
+                     time_col: str = "timestamp") -> DataFrame:
+    """The stream without repeated records (those with equal ``keys``).
+
+    By default a copy is recognised however late it comes, so one row of state
+    stays for every record ever seen.  ``remember``, for example ``"1 hour"``,
+    bounds the state: copies are recognised while ``time_col`` lies within that
+    time of the latest record, which suits topics whose redeliveries follow soon.
+    """
+    if remember is None:
+        return records.dropDuplicates(list(keys))
+    return records.withWatermark(time_col, remember).dropDuplicatesWithinWatermark(list(keys))
+
+
 def read_landed_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream landed topic records from a folder of Parquet files."""
     reader = spark.readStream.schema(TOPIC_RECORDS)

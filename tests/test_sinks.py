@@ -1,9 +1,12 @@
 import datetime
+import glob
+import os
 
 from pyspark.sql import functions as F
 
+from slidewise.plans import stream_jobs
 from slidewise.sinks.tables import merge_by_key, read_latest, versions
-from slidewise.sinks.text import format_double, read_text_lines, write_batch
+from slidewise.sinks.text import format_double, read_text_lines, write_batch, write_hourly_text
 
 
 def test_double_text():
@@ -60,3 +63,19 @@ def test_landed_publish_round_trip(spark, tmp_path):
     publish(rows, folder=str(tmp_path / "topics"))
     back = sorted((r.topic, bytes(r.value)) for r in read_landed(spark, str(tmp_path / "topics")).collect())
     assert back == [("a", b"\x02"), ("b", b"\x04")]
+
+
+def test_many_tasks_and_hours_give_few_bounded_files(spark, tmp_path):
+    results = spark.range(3000).repartition(9).select(
+        F.timestamp_seconds(F.col("id") % 5 * 3600).alias("window_start"), (F.col("id") / 7).alias("weighted_avg"))
+    for name, most in (("whole", 1 << 20), ("split", 5000)):
+        write_hourly_text(results, str(tmp_path / name), max_bytes=most)
+        sizes = [os.path.getsize(f) for f in glob.glob(f"{tmp_path}/{name}/bucket=*/part-*")]
+        assert max(sizes) <= most and len(sizes) <= (10 if name == "whole" else 25)
+        assert read_text_lines(spark, str(tmp_path / name)).count() == 3000
+
+
+def test_remembering_for_a_time_drops_the_same_copies(spark, small_dir):
+    whole, bounded = (stream_jobs.ingest_topic_to_table(spark, small_dir, remember=span, group_id="g").count()
+                      for span in (None, "2 days"))
+    assert whole == bounded
