@@ -263,12 +263,15 @@ def train_network(documents: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen = shared.value, 0
         own = WindowNetwork.from_counts(words.counts)
-        start, past = own.weights.copy(), np.zeros_like(own.weights)
+        past = np.zeros_like(own.weights)
         for _, chunk in _chunks(batches):
             ids, places, _, _ = sequence(chunk, words)
             own.train(ids, places, past)
             seen += len(places)
         used = np.flatnonzero(past.any(axis=1))
+        # Worked out again at the end, so that a task never holds three sets of weights.
+        del past
+        start = WindowNetwork.from_counts(words.counts).weights
         for rows in np.split(used, np.flatnonzero(np.diff(used // BLOCK_ROWS)) + 1) if seen else ():
             yield pa.RecordBatch.from_pylist([{"block": int(rows[0]) // BLOCK_ROWS, "seen": seen, "rows": rows.tobytes(),
                                                "change": (own.weights[rows] - start[rows]).astype(np.float16).tobytes()}])

@@ -10,7 +10,8 @@ Prefixes are compared by 64-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, count
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from slidewise.llm.common import id_and_text
 WINDOW_WORDS = 13
 # Suffixes that a group holds, and words that a task collects before it deals them out.
 GROUP_SIZE = 250_000
-CHUNK_WORDS = 2_000_000
+CHUNK_WORDS = 400_000
 # Prefixes are counted in this many slots for each length in words; the shortest one that is rare enough is used.
 SLOTS = 1 << 14
 PREFIX_LENGTHS = (1, 2, 4, 8)
@@ -201,7 +202,8 @@ def without_repeated_text(documents: DataFrame, window: int = WINDOW_WORDS,
     """
     texts = id_and_text(documents, as_bytes=True).withColumn("doc_id", F.coalesce("doc_id", F.lit(NO_ID)))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    places = 1 + size // (6 * group_size)
+    # A prime number of places, as ids that rise in steps would otherwise crowd a few of them.
+    places = next(n for n in count(1 + size // (6 * group_size)) if all(n % k for k in range(2, isqrt(n) + 1)))
     repeated = repeated_windows(texts, window, group_size, places)
 
     def remove(own: pa.Table, found: pa.Table) -> pa.Table:
