@@ -145,7 +145,8 @@ class WindowNetwork:
         """Small random neighbour rows, and nodes that give every token its share of the corpus."""
         size = len(counts)
         weights = np.zeros((size + 1, cls.WIDTH), np.float32)
-        weights[:, :NEAR] = np.random.default_rng(3).normal(0, 0.1, (size + 1, NEAR))
+        weights[:, :NEAR] = np.random.default_rng(3).standard_normal((size + 1, NEAR), np.float32)
+        weights[:, :NEAR] *= 0.1
         below = np.concatenate([np.zeros(size), counts])
         start = size
         while start > 1:  # nodes whose children are all summed up
