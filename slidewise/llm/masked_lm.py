@@ -145,16 +145,29 @@ class WindowNetwork:
         """Small random neighbour rows, and nodes that give every token its share of the corpus."""
         size = len(counts)
         weights = np.zeros((size + 1, cls.WIDTH), np.float32)
-        weights[:, :NEAR] = np.random.default_rng(3).standard_normal((size + 1, NEAR), np.float32)
-        weights[:, :NEAR] *= 0.1
+        for start in range(0, size + 1, BLOCK_ROWS):
+            weights[start:start + BLOCK_ROWS, :NEAR] = cls.first_neighbours(start)[:size + 1 - start]
+        weights[:, -1] = cls.first_nodes(counts)
+        return cls(weights)
+
+    @staticmethod
+    def first_neighbours(start: int) -> np.ndarray:
+        """The neighbour weights that the ``BLOCK_ROWS`` rows from ``start`` begin with."""
+        return np.random.default_rng([3, start]).standard_normal((BLOCK_ROWS, NEAR), np.float32) / 10
+
+    @staticmethod
+    def first_nodes(counts: np.ndarray) -> np.ndarray:
+        """The last weight of every node at the beginning: how its children share the corpus."""
+        size = len(counts)
+        nodes = np.zeros(size + 1, np.float32)
         below = np.concatenate([np.zeros(size), counts])
         start = size
         while start > 1:  # nodes whose children are all summed up
             first = (start + 1) // 2
             below[first:start] = below[2 * first:2 * start:2] + below[2 * first + 1:2 * start:2]
             start = first
-        weights[1:size, -1] = np.log(below[3::2] / below[2::2])
-        return cls(weights)
+        nodes[1:size] = np.log(below[3::2] / below[2::2])
+        return nodes
 
     def log_probabilities(self, ids: np.ndarray, places: np.ndarray,
                           learn: Callable[[np.ndarray, slice, np.ndarray], None] | None = None) -> np.ndarray:
@@ -201,11 +214,14 @@ class WindowNetwork:
         return out
 
     def train(self, ids: np.ndarray, places: np.ndarray, past: np.ndarray, rate: float = 0.1) -> None:
-        """One pass over the tokens in batches, each step scaled by the past slopes (Adagrad)."""
+        """One pass over the tokens in batches, each step scaled by the past slopes (Adagrad).
+
+        ``past`` has one sum for a row's neighbour weights and one for its node.
+        """
         def learn(rows: np.ndarray, columns: slice, slope: np.ndarray) -> None:
-            sums = past[rows, columns] + slope ** 2
-            past[rows, columns] = sums
-            self.weights[rows, columns] += rate * slope / (np.sqrt(sums) + 1e-6)
+            part = int(columns.start is not None)
+            past[rows, part] += (slope ** 2).mean(axis=1)
+            self.weights[rows, columns] += rate * slope / (np.sqrt(past[rows, part]) + 1e-6)[:, None]
 
         for start in range(0, len(places), BATCH):
             self.log_probabilities(ids, places[start:start + BATCH], learn)
@@ -264,18 +280,20 @@ def train_network(documents: DataFrame) -> tuple[Vocabulary, WindowNetwork]:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, seen = shared.value, 0
         own = WindowNetwork.from_counts(words.counts)
-        past = np.zeros_like(own.weights)
+        past = np.zeros((len(own.weights), 2), np.float32)
         for _, chunk in _chunks(batches):
             ids, places, _, _ = sequence(chunk, words)
             own.train(ids, places, past)
             seen += len(places)
         used = np.flatnonzero(past.any(axis=1))
-        # Worked out again at the end, so that a task never holds three sets of weights.
-        del past
-        start = WindowNetwork.from_counts(words.counts).weights
+        nodes = WindowNetwork.first_nodes(words.counts) if seen else None
         for rows in np.split(used, np.flatnonzero(np.diff(used // BLOCK_ROWS)) + 1) if seen else ():
-            yield pa.RecordBatch.from_pylist([{"block": int(rows[0]) // BLOCK_ROWS, "seen": seen, "rows": rows.tobytes(),
-                                               "change": (own.weights[rows] - start[rows]).astype(np.float16).tobytes()}])
+            # The first weights are worked out again, block by block, so that a task holds one set of them only.
+            change, first = own.weights[rows], int(rows[0]) // BLOCK_ROWS * BLOCK_ROWS
+            change[:, :NEAR] -= WindowNetwork.first_neighbours(first)[rows - first]
+            change[:, -1] -= nodes[rows]
+            yield pa.RecordBatch.from_pylist([{"block": first // BLOCK_ROWS, "seen": seen, "rows": rows.tobytes(),
+                                               "change": change.astype(np.float16).tobytes()}])
 
     def average(copies: pa.Table) -> pa.Table:
         first = copies["block"][0].as_py() * BLOCK_ROWS
