@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from slidewise.functions.payload import decode_reading, encode_reading
 from slidewise.plans.common import conformed
 from slidewise.session import apply_defaults, run_dir
-from slidewise.sources.readings import (quarantined_readings, require_complete, valid_readings, with_event_time,
-                                        with_ingest_stamp, write_quarantine)
+from slidewise.sources.readings import (quarantined_readings, require_complete, stamped_in_seconds, valid_readings,
+                                        with_event_time, with_ingest_stamp, write_quarantine)
 from slidewise.sources.tables import read_table, read_written
 
 READING_COLUMNS = ("seq", "id", "reading", "timestamp")
@@ -88,7 +88,7 @@ def dedupe_resent_readings(spark: SparkSession, data_dir: str, table_path: str |
 
 def seconds_stamped_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series with readings whose timestamps look like epoch seconds (0 < t < 1e11)."""
-    suspect = (F.col("timestamp") > 0) & (F.col("timestamp") < F.lit(100_000_000_000))
+    suspect = stamped_in_seconds(F.col("timestamp"))
     per_id = conformed(spark, data_dir).groupBy("id").agg(
         F.count(F.when(suspect, 1)).alias("suspect"), F.count(F.lit(1)).alias("total"))
     return per_id.where(F.col("suspect") > 0).select(

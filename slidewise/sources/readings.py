@@ -58,6 +58,11 @@ def require_complete(raw: DataFrame) -> DataFrame:
     return checked.dropDuplicates(["seq"])
 
 
+def stamped_in_seconds(time: Column) -> Column:
+    """Whether a timestamp looks like epoch seconds instead of milliseconds."""
+    return (time > 0) & (time < F.lit(100_000_000_000))
+
+
 def with_event_time(df: DataFrame, timestamp_col: str = "timestamp", out: str = "event_time") -> DataFrame:
     """Add the event time: ``timestamp`` milliseconds after the epoch, never rescaled."""
     return df.withColumn(out, F.timestamp_millis(F.col(timestamp_col)))
