@@ -290,6 +290,6 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str, work_dir: str | N
     query = (readings.writeStream.foreachBatch(land).option("checkpointLocation", f"{base}/checkpoint")
              .trigger(availableNow=True).start())
     _run(query)
-    return read_written(spark, f"{base}/readings", LANDED_READINGS)
+    return read_written(spark, f"{base}/readings", LANDED_READINGS).select(*LANDED_READINGS.names)
 
 
