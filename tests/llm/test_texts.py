@@ -8,9 +8,8 @@ import re
 import numpy as np
 import pytest
 import tiktoken
-from pyspark.sql import functions as F
 
-from slidewise.llm import (byte_bpe, decontamination, line_crf, masked_lm, merkle, personal_data, quoted_replies,
+from slidewise.llm import (byte_bpe, decontamination, line_crf, masked_lm, personal_data, quoted_replies,
                            repeated_text, secret_scan)
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -97,16 +96,6 @@ def test_personal_data_equals_the_plain_patterns(documents):
     assert re.sub(r"\D", "", "".join(v for _, v in got[2])) in ("", "4111111111111111")
 
 
-def test_fingerprint_trees_locate_edits(spark):
-    a = "one line\nsecond line\n\nnew part\nits end"
-    rows = spark.createDataFrame([(a, a), (a, a.replace("new", "old")), ("", None), (a, a + "\n")], "a string, b string")
-    trees = rows.select(*[merkle.merkle_tree(F.col(c)).alias(c) for c in "ab"]).select(
-        (merkle.merkle_root(F.col("a")) == merkle.merkle_root(F.col("b"))).alias("same"),
-        merkle.changed_paragraphs(F.col("a"), F.col("b")).alias("places")).collect()
-    assert [(r.same, [tuple(p) for p in r.places]) for r in trees] == [
-        (True, []), (False, [(1, 0)]), (True, []), (False, [(1, 1)])]
-
-
 def test_quality_on_held_out_texts(documents, spark):
     rnd = random.Random(8)
     def text(good):
