@@ -70,14 +70,12 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
               for kind in base]
     return found.select("doc_id", *counts,
                         F.sha2(listed(F.filter("findings", lambda f: f["kind"].isin(*base))), 256).alias("base_sha256"),
-                        listed(F.col("findings")).alias("spans"))
+                        listed(F.col("findings")).alias("spans"), F.col("findings.score").alias("scores"))
 
 
 def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in the documents' texts, with their places and the forest's score."""
-    documents = read_documents(spark, data_dir)
-    found = secret_scan.find_secrets(documents, secret_scan.train_scanner(documents))
-    return found.select("doc_id", "start", "end", "value", "score")
+    return secret_scan.find_secrets(read_documents(spark, data_dir)).select("doc_id", "start", "end", "value", "score")
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,6 +28,9 @@ _COUNTRIES = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
 IBAN = r"(?<![A-Za-z0-9])(?:%s|(?!%s)[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30})(?![A-Za-z0-9])" % ("|".join(
     r"(?:%s)[0-9]{2}(?:\x20?[A-Z0-9]){%d}" % (codes.replace(" ", "|"), length - 4) for length, codes in IBAN_LENGTHS.items()),
     _COUNTRIES)
+# Numbers that are personal only where the words before them say so.
+LOCAL_PHONE = r"(?<![0-9+().-])(?<![0-9+] )(?:\([0-9]{2,5}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}-)[0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9.-])"
+ID_NUMBER = r"(?<![0-9A-Za-z-])(?:[0-9]{3}-[0-9]{2}-[0-9]{4}|[A-Z]{1,2}[0-9]{6,8}[A-Z]?)(?![0-9A-Za-z-])"
 CONTEXT_CHARS = 40
 
 
@@ -61,7 +64,7 @@ class Kind:
     pattern: str
     guard: str  # a cheap test that every text with a match passes
     words: str  # neighbouring words that make a finding likelier
-    least: float  # score from which a finding counts
+    confidence: float  # score without such a word
 
     def confirmed(self, value: Column) -> Column:
         digits = _digits(value)
@@ -75,13 +78,19 @@ class Kind:
         return mod_97(value) if self.name == "iban" else F.lit(True)
 
 
-# In the order in which findings are listed. A confirmed finding scores 0.7, and 0.3 more near one of its words.
+LEAST_SCORE = 0.5
+# In the order in which findings are listed. One of its words shortly before it adds 0.3 to a finding's score, so those
+# words decide about kinds that start below LEAST_SCORE; patterns and checksums alone confirm the others.
 KINDS = (
-    Kind("email", EMAIL, "@", "mail|contact|write", 0.5),
-    Kind("ip", IP, r"[0-9]\.[0-9]", "address|host|server|login", 0.5),
-    Kind("card", CARD, "[0-9]", "card|visa|credit|payment|karte|carte|tarjeta", 0.5),
-    Kind("phone", PHONE, r"\+[0-9]", "phone|tel|call|mobile|fax", 0.5),
-    Kind("iban", IBAN, "[A-Z]{2}[0-9]{2}", "iban|account|bank|konto|compte|cuenta", 0.5),
+    Kind("email", EMAIL, "@", r"\b((e-?)?mail|contact|write)", 0.7),
+    Kind("ip", IP, r"[0-9]\.[0-9]", r"\b(address|host|server|login)", 0.7),
+    Kind("card", CARD, "[0-9]", r"\b(card|visa|credit|payment|karte|carte|tarjeta)", 0.7),
+    Kind("phone", PHONE, r"\+[0-9]", r"\b(phone|tel|call|mobile|fax)", 0.7),
+    Kind("iban", IBAN, "[A-Z]{2}[0-9]{2}", r"\b(iban|account|bank|konto|compte|cuenta)", 0.7),
+    Kind("local_phone", LOCAL_PHONE, "[0-9]{3}",
+         r"\b(phone|tel|telephone|call( me)?|mobile|cell|fax|telefon|handy|téléphone|teléfono)\b", 0.4),
+    Kind("id_number", ID_NUMBER, "[0-9]{4}",
+         r"\b(social security|ssn|passport|identity card|driving licen[cs]e|ausweis|passeport|pasaporte|dni)\b", 0.4),
 )
 
 
@@ -91,11 +100,11 @@ def _findings(text: Column, order: int, kind: Kind) -> Column:
         before = F.lower(F.substring(text, (first + 1).cast("int"), (span["start"] - first).cast("int")))
         return F.struct(F.lit(order).alias("order"), span["start"].alias("start"), span["end"].alias("end"),
                         F.lit(kind.name).alias("kind"), span["value"].alias("value"),
-                        (F.lit(0.7) + F.when(before.rlike(kind.words), 0.3).otherwise(0.0)).alias("score"))
+                        F.when(before.rlike(kind.words), kind.confidence + 0.3).otherwise(kind.confidence).alias("score"))
 
     spans = F.when(text.rlike(kind.guard), match_spans(text, kind.pattern))
     found = F.transform(F.filter(spans, lambda span: kind.confirmed(span["value"])), describe)
-    return F.filter(found, lambda finding: finding["score"] >= kind.least)
+    return F.filter(found, lambda finding: finding["score"] >= LEAST_SCORE)
 
 
 def personal_data(documents: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def drop_benchmark_leaks(spark: SparkSession, documents: DataFrame, data_dir: st
 
 def redact_secrets(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with the secrets in their texts replaced by a mark."""
-    return secret_scan.redact(documents, secret_scan.train_scanner(documents))
+    return secret_scan.redact(documents)
 
 
 def tokenise(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
