@@ -6,12 +6,18 @@ Everything is a DataFrame expression.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slidewise.llm.common import stored
+from slidewise.operators.ordered import with_order_stats
 
 MARKS = r"^[ \t]*((?:>[ \t]?)*)"
+RUN_WORDS, RUN_CHOICE = 5, 4
+# Turns of a conversation that one task searches, as a power of two.
+BLOCK_BITS = 20
 
 
 def with_identity(messages: DataFrame) -> DataFrame:
@@ -23,35 +29,57 @@ def with_identity(messages: DataFrame) -> DataFrame:
         "message", F.when(unnamed, F.xxhash64("conv_id", "turn", "role", "text")).otherwise(F.col("turn"))).drop("shared")
 
 
-def quote_levels(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, message, line, level, content, passage`` for every line of every message.
+def quoted_pieces(messages: DataFrame) -> DataFrame:
+    """``conv_id, turn, message, level, piece``: hashes by which the text of each level can be recognised.
 
-    ``passage`` is a hash of the content in lower case with white space and
-    end marks evened out; it is null for lines without letters or digits.
+    Words are compared in lower case without punctuation. A text gives a hash
+    for itself, for each of its lines, and for runs of ``RUN_WORDS`` words
+    across lines, as a quotation may be wrapped anew or cut. Of every
+    ``RUN_CHOICE`` neighbouring runs the one with the smallest hash is kept, so
+    two texts that share ``RUN_WORDS + RUN_CHOICE - 1`` words share a piece.
     """
-    lines = messages.select(
-        "conv_id", "turn", "message", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
-    marks = F.regexp_extract("raw", MARKS, 1)
-    plain = F.trim(F.regexp_replace(F.lower("content"), r"[^\p{L}\p{N}]+", " "))
-    return lines.select("conv_id", "turn", "message", "line",
-                        F.length(F.regexp_replace(marks, "[^>]", "")).alias("level"),
-                        F.regexp_replace("raw", MARKS, "").alias("content")).withColumn(
-        "passage", F.when(plain != "", F.xxhash64(plain)))
-
-
-def reply_links(lines: DataFrame) -> DataFrame:
-    """``conv_id, message, reply_to``: the latest message whose words a message quotes at its lowest level.
-
-    A passage belongs to the first message of its conversation that has it
-    unquoted, so each quoted line meets one row at most, however common it is.
+    def read(line: Column) -> Column:
+        marks = F.regexp_replace(F.regexp_extract(line, MARKS, 1), "[^>]", "")
+        words = F.regexp_replace(F.lower(F.regexp_replace(line, MARKS, "")), r"[^\p{L}\p{N}]+", " ")
+        return F.struct(F.length(marks).alias("level"), F.trim(words).alias("words"))
+
+    def runs_of(items: str, length: int, join: Callable[[Column], Column]) -> Column:
+        last = F.greatest(F.size(items) - length, F.lit(0))
+        return F.transform(F.sequence(F.lit(0), last), lambda at: join(F.slice(items, at + 1, F.lit(length))))
+
+    key = ["conv_id", "turn", "message"]
+    lines = messages.select(*key, F.transform(F.split("text", "\n"), read).alias("lines")).select(
+        *key, F.filter("lines", lambda line: line["words"] != "").alias("lines"))
+    levels = lines.select(*key, "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+    own = levels.select(*key, "level", F.filter("lines", lambda line: line["level"] == F.col("level"))["words"].alias("lines"))
+    words = own.select(*key, "level", "lines", F.split(F.array_join("lines", " "), " ").alias("words"))
+    runs = words.select(*key, "level", "lines", F.xxhash64(F.array_join("words", " ")).alias("whole"), runs_of(
+        "words", RUN_WORDS, lambda run: F.xxhash64(F.array_join(run, " "))).alias("runs"))
+    return runs.select(*key, "level", F.explode(F.array_distinct(F.concat(
+        F.array("whole"), F.transform("lines", lambda line: F.xxhash64(line)), runs_of("runs", RUN_CHOICE, F.array_min)))).alias("piece"))
+
+
+def reply_links(pieces: DataFrame) -> DataFrame:
+    """``conv_id, message, reply_to``: the earlier message whose words a message quotes at its lowest level.
+
+    Every quoted piece points to the latest earlier message that has it
+    unquoted; the message with most pieces wins, then the latest. Pieces are laid in order
+    of turns and searched in blocks, so a conversation or a phrase may hold any share of the rows.
     """
-    first = stored(lines.where("level = 0 and passage is not null and turn is not null").groupBy("conv_id", "passage")
-                   .agg(F.min(F.struct("turn", "message")).alias("source")), "passages")
-    quoted = lines.where("level > 0 and passage is not null").select("conv_id", "turn", "message", "level", "passage")
-    found = quoted.join(first, ["conv_id", "passage"]).where("source.turn < turn")
-    return found.groupBy("conv_id", "message").agg(
-        F.max(F.struct((-F.col("level")).alias("nearest"), "source")).alias("best")).select(
-        "conv_id", "message", F.col("best.source.message").alias("reply_to"))
+    known = pieces.where("conv_id is not null and turn is not null")
+    quoted = known.where("level > 0")
+    # Quotations come before the texts of their own turn.
+    sources = known.where("level = 0").groupBy("conv_id", "piece", "turn").agg(F.max("message").alias("message")).select(
+        "conv_id", "piece", (2 * F.col("turn") + 1).alias("at"), F.struct("turn", "message").alias("source"))
+    asked = quoted.select("conv_id", "piece", (2 * F.col("turn")).alias("at")).distinct()
+    passed = with_order_stats(sources.unionByName(asked, allowMissingColumns=True), ["conv_id", "piece"], ["at"],
+                              shift=BLOCK_BITS, max_before=("source", "latest"), nullable_groups=False)
+    found = passed.where("source is null and latest is not null").select(
+        "conv_id", "piece", F.expr("at div 2").alias("turn"), "latest")
+    hits = quoted.join(found, ["conv_id", "piece", "turn"]).groupBy("conv_id", "message", "level", "latest").count()
+    return hits.groupBy("conv_id", "message").agg(F.max(F.struct(
+        (-F.col("level")).alias("nearest"), "count", "latest")).alias("best")).select(
+        "conv_id", "message", F.col("best.latest.message").alias("reply_to"))
 
 
 def thread_starts(links: DataFrame) -> DataFrame:
@@ -81,7 +109,7 @@ def conversations_without_quotes(messages: DataFrame) -> DataFrame:
         messages["conv_id"].cast("long").alias("conv_id"), messages["turn"].cast("long").alias("turn"),
         messages["role"].cast("string").alias("role"),
         F.coalesce(messages["text"].cast("string"), F.lit("")).alias("text")).distinct(), "distinct_messages")), "messages")
-    links = stored(reply_links(quote_levels(once)), "reply_links")
+    links = stored(reply_links(stored(quoted_pieces(once), "quoted_pieces")), "reply_links")
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"^[ \t]*>")), "\n")
     return (once.join(links, ["conv_id", "message"], "left").join(thread_starts(links), ["conv_id", "message"], "left")
             .select("conv_id", F.coalesce("thread", "message").alias("thread"), "turn", "reply_to", "role",
