@@ -1,8 +1,8 @@
-"""Jobs that look at each series as a signal: spikes, and how well window averages foretell what comes next."""
+"""Jobs that look at each series as a signal: spikes, level shifts, and how well window averages foretell what comes next."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.operators.neighbours import BLOCK_ROWS, median, with_neighbours
@@ -77,3 +77,48 @@ def compare_weight_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.groupBy("id").agg(
         F.count(F.lit(1)).alias("forecasts"), F.avg(F.abs(F.col("unit") - F.col("reading"))).alias("unit_mae"),
         F.avg(F.abs(F.col("decay") - F.col("reading"))).alias("decay_mae"))
+
+
+def _value_order(column: str) -> Column:
+    """Whole numbers that never fall as the values rise, by which values are cut into ranges (logarithms keep any size apart)."""
+    return (F.signum(column) * F.log1p(F.abs(column)) * (1 << 40)).cast("long")
+
+
+def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each series' level shifted most, with the medians on either side (Pettitt's rank test).
+
+    A split's ``u`` says how far the ranks of the readings before it lie from
+    those of an even mix; a single spike moves ranks by little.  ``p_value`` is
+    the chance of such a ``u`` in a series without a shift.  A series may hold
+    any share of the readings: ranks, sums and medians come from blocks.
+    """
+    readings = finite_readings(spark, data_dir).select(
+        "id", "timestamp", "seq", (F.col("reading") + F.lit(0.0)).alias("value"))  # makes -0.0 equal 0.0
+    seq, ts = order_shifts(spark, data_dir)
+    by_value = ["_range", "value", "seq"]
+
+    values = written_once(readings.groupBy("id", "value").agg(F.count(F.lit(1)).alias("ties"), F.min("seq").alias("seq"))
+                          .withColumn("_range", _value_order("value")), "distinct-values")
+    ranks = with_order_stats(values, ["id"], by_value, shift=seq, sum_before=("ties", "below"), nullable_groups=False).select(
+        "id", "value", (2 * F.col("below") + F.col("ties") + 1).alias("twice_rank"))
+    ranked = written_once(readings.join(ranks, ["id", "value"]), "ranked-readings")
+
+    splits = with_order_stats(ranked, ["id"], ["timestamp", "seq"], shift=seq, lead_shift=ts, position="k", group_count="n",
+                              sum_before=("twice_rank", "ranks_before"), nullable_groups=False).where("k > 0")
+    u = F.abs(F.col("ranks_before") - F.col("k") * (F.col("n") + 1))
+    best = F.max(F.struct(u.alias("u"), (-F.col("k")).alias("earliest"), "n", "timestamp", "seq"))
+    shifts = written_once(splits.groupBy("id").agg(best.alias("best")).select(
+        "id", "best.n", F.col("best.seq").alias("shift_seq"), F.col("best.timestamp").alias("shift_timestamp"), "best.u"),
+        "level-shifts")
+
+    after = F.struct("timestamp", "seq") >= F.struct("shift_timestamp", "shift_seq")
+    sides = written_once(ranked.join(shifts, "id").select("id", after.alias("after"), "value", "seq", _value_order("value")
+                                                          .alias("_range")), "sides-of-shifts")
+    placed = with_order_stats(sides, ["id", "after"], by_value, shift=seq, position="at", group_count="size", nullable_groups=False)
+    middle = placed.where("at in ((size - 1) div 2, size div 2)")
+    levels = middle.groupBy("id").agg(F.avg(F.when(~F.col("after"), F.col("value"))).alias("level_before"),
+                                      F.avg(F.when(F.col("after"), F.col("value"))).alias("level_after"))
+    n = F.col("n").cast("double")
+    chance = 2 * F.exp(-6 * F.pow(F.col("u").cast("double"), 2) / (n * n * n + n * n))
+    return shifts.join(levels, "id").select("id", "n", "shift_seq", "shift_timestamp", "u",
+                                            F.least(F.lit(1.0), chance).alias("p_value"), "level_before", "level_after")

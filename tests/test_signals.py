@@ -75,3 +75,32 @@ def test_forecast_errors_equal_a_plain_backtest(spark, landed):
     assert got.keys() == want.keys() and 9 not in got and got[8][0] == 3
     for i in want:
         assert got[i] == pytest.approx(want[i])
+
+
+def test_level_shifts_equal_a_plain_search(spark, landed):
+    folder, series = landed
+    want = {}
+    for i, points in series.items():
+        values, n = [value for *_, value in points], len(points)
+        if n < 2:
+            continue
+        ranks = [2 * sum(x < value for x in values) + values.count(value) + 1 for value in values]
+        found = [abs(sum(ranks[:k]) - k * (n + 1)) for k in range(1, n)]
+        u, k = max(found), found.index(max(found)) + 1
+        want[i] = (n, points[k][1], points[k][0], u, min(1, 2 * math.exp(-6 * u ** 2 / (n ** 3 + n ** 2))),
+                   median(values[:k]), median(values[k:]))
+    got = {row.id: tuple(row)[1:] for row in signal_jobs.series_level_shifts(spark, folder).collect()}
+    assert got.keys() == want.keys() and 9 not in got and 8 in got
+    for i in want:
+        assert got[i] == pytest.approx(want[i])
+
+
+def test_a_level_shift_is_found_beside_spikes_and_extreme_values(spark, tmp_path):
+    # Made-up readings: the level falls from 5 to -5 at number 60; one spike, both zeros and huge values are in between.
+    values = [5.0 + k % 3 for k in range(60)] + [-5.0 - k % 3 for k in range(40)]
+    values[10], values[70], values[80], values[81] = 1e300, -1e300, 0.0, -0.0
+    spark.createDataFrame([(k, 1, value, 1000 * k) for k, value in enumerate(values)], LANDED_READINGS).write.parquet(
+        str(tmp_path / "readings.parquet"))
+    row, = signal_jobs.series_level_shifts(spark, str(tmp_path)).collect()
+    assert (row.shift_seq, row.shift_timestamp, row.u) == (60, 60_000, 2400) and row.p_value < 1e-9
+    assert (row.level_before, row.level_after) == (6.0, -6.0)
