@@ -29,12 +29,13 @@ def with_identity(messages: DataFrame) -> DataFrame:
         "message", F.when(unnamed, F.xxhash64("conv_id", "turn", "role", "text")).otherwise(F.col("turn"))).drop("shared")
 
 
-def quoted_pieces(messages: DataFrame) -> DataFrame:
-    """``conv_id, turn, message, level, piece``: hashes by which the text of each level can be recognised.
+def quoted_pieces(messages: DataFrame, with_runs: bool) -> DataFrame:
+    """``conv_id, turn, message, lowest, level, of, piece``: hashes by which the text of each level can be recognised.
 
-    Words are compared in lower case without punctuation. A text gives a hash
-    for itself, for each of its lines, and for runs of ``RUN_WORDS`` words
-    across lines, as a quotation may be wrapped anew or cut. Of every
+    Words are compared in lower case without punctuation. Every line gives a
+    hash; ``of`` is their number and ``lowest`` the message's lowest quoted level.
+    With ``with_runs`` the whole text gives one too, as do runs of ``RUN_WORDS``
+    words across lines, for quotations that were wrapped anew or cut. Of every
     ``RUN_CHOICE`` neighbouring runs the one with the smallest hash is kept, so
     two texts that share ``RUN_WORDS + RUN_CHOICE - 1`` words share a piece.
     """
@@ -50,21 +51,26 @@ def quoted_pieces(messages: DataFrame) -> DataFrame:
     key = ["conv_id", "turn", "message"]
     lines = messages.select(*key, F.transform(F.split("text", "\n"), read).alias("lines")).select(
         *key, F.filter("lines", lambda line: line["words"] != "").alias("lines"))
-    levels = lines.select(*key, "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
+    key.append("lowest")
+    levels = lines.select(*key[:-1], F.array_min(F.filter("lines.level", lambda level: level > 0)).alias("lowest"), "lines", F.explode(F.array_distinct("lines.level")).alias("level"))
     own = levels.select(*key, "level", F.filter("lines", lambda line: line["level"] == F.col("level"))["words"].alias("lines"))
-    words = own.select(*key, "level", "lines", F.split(F.array_join("lines", " "), " ").alias("words"))
-    runs = words.select(*key, "level", "lines", F.xxhash64(F.array_join("words", " ")).alias("whole"), runs_of(
-        "words", RUN_WORDS, lambda run: F.xxhash64(F.array_join(run, " "))).alias("runs"))
-    return runs.select(*key, "level", F.explode(F.array_distinct(F.concat(
-        F.array("whole"), F.transform("lines", lambda line: F.xxhash64(line)), runs_of("runs", RUN_CHOICE, F.array_min)))).alias("piece"))
+    hashes = F.transform("lines", lambda line: F.xxhash64(line))
+    if with_runs:
+        words = own.select(*key, "level", "lines", F.split(F.array_join("lines", " "), " ").alias("words"))
+        own = words.select(*key, "level", "lines", F.xxhash64(F.array_join("words", " ")).alias("whole"), runs_of(
+            "words", RUN_WORDS, lambda run: F.xxhash64(F.array_join(run, " "))).alias("runs"))
+        hashes = F.concat(F.array("whole"), hashes, runs_of("runs", RUN_CHOICE, F.array_min))
+    pieces = own.select(*key, "level", F.array_distinct(hashes).alias("pieces"))
+    return pieces.select(*key, "level", F.size("pieces").alias("of"), F.explode("pieces").alias("piece"))
 
 
 def reply_links(pieces: DataFrame) -> DataFrame:
-    """``conv_id, message, reply_to``: the earlier message whose words a message quotes at its lowest level.
+    """``conv_id, message, reply_to, verbatim``: the earlier message whose words a message quotes at its lowest level.
 
     Every quoted piece points to the latest earlier message that has it
     unquoted; the message with most pieces wins, then the latest. Pieces are laid in order
     of turns and searched in blocks, so a conversation or a phrase may hold any share of the rows.
+    ``verbatim`` says whether that message has at least half of the pieces of the lowest level.
     """
     known = pieces.where("conv_id is not null and turn is not null")
     quoted = known.where("level > 0")
@@ -76,10 +82,24 @@ def reply_links(pieces: DataFrame) -> DataFrame:
                               shift=BLOCK_BITS, max_before=("source", "latest"), nullable_groups=False)
     found = passed.where("source is null and latest is not null").select(
         "conv_id", "piece", F.expr("at div 2").alias("turn"), "latest")
-    hits = quoted.join(found, ["conv_id", "piece", "turn"]).groupBy("conv_id", "message", "level", "latest").count()
+    hits = quoted.join(found, ["conv_id", "piece", "turn"]).groupBy(
+        "conv_id", "message", "lowest", "level", "of", "latest").count()
     return hits.groupBy("conv_id", "message").agg(F.max(F.struct(
-        (-F.col("level")).alias("nearest"), "count", "latest")).alias("best")).select(
-        "conv_id", "message", F.col("best.latest.message").alias("reply_to"))
+        (-F.col("level")).alias("nearest"), "count", "latest", "lowest", "of")).alias("best")).select(
+        "conv_id", "message", F.col("best.latest.message").alias("reply_to"),
+        ((F.col("best.lowest") == -F.col("best.nearest")) & (2 * F.col("best.count") >= F.col("best.of"))).alias("verbatim"))
+
+
+def replies(messages: DataFrame) -> DataFrame:
+    """``conv_id, message, reply_to``: most quotations keep their lines, so only the others are searched for by runs of words."""
+    by_line = reply_links(stored(quoted_pieces(messages, with_runs=False), "quoted_lines"))
+    verbatim = stored(by_line.where("verbatim").drop("verbatim"), "verbatim_replies")
+    open_ones = stored(messages.where(F.col("conv_id").isNotNull() & F.col("turn").isNotNull() & F.col("text").rlike(
+        r"(?m)^[ \t]*>.*[\p{L}\p{N}]")).join(verbatim, ["conv_id", "message"], "left_anti").select("conv_id").distinct(), "open_replies")
+    if open_ones.isEmpty():
+        return verbatim
+    pieces = stored(quoted_pieces(messages.join(open_ones, "conv_id", "left_semi"), with_runs=True), "quoted_runs")
+    return verbatim.unionByName(reply_links(pieces).drop("verbatim").join(verbatim, ["conv_id", "message"], "left_anti"))
 
 
 def thread_starts(links: DataFrame) -> DataFrame:
@@ -109,7 +129,7 @@ def conversations_without_quotes(messages: DataFrame) -> DataFrame:
         messages["conv_id"].cast("long").alias("conv_id"), messages["turn"].cast("long").alias("turn"),
         messages["role"].cast("string").alias("role"),
         F.coalesce(messages["text"].cast("string"), F.lit("")).alias("text")).distinct(), "distinct_messages")), "messages")
-    links = stored(reply_links(stored(quoted_pieces(once), "quoted_pieces")), "reply_links")
+    links = stored(replies(once), "reply_links")
     own = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~line.rlike(r"^[ \t]*>")), "\n")
     return (once.join(links, ["conv_id", "message"], "left").join(thread_starts(links), ["conv_id", "message"], "left")
             .select("conv_id", F.coalesce("thread", "message").alias("thread"), "turn", "reply_to", "role",
