@@ -22,8 +22,8 @@ from xxhash import xxh64_intdigest
 
 from slidewise.llm.common import id_and_text
 
-# Pre-tokens that a Python process remembers before it starts afresh (about 200 MB).
-REMEMBERED = 1_000_000
+# Pre-tokens that a Python process remembers before it starts afresh (about 50 MB).
+REMEMBERED = 250_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -56,6 +56,11 @@ def pre_token_pattern(last: int = sys.maxunicode) -> re.Pattern:
                       f"|[{space}]+(?![^{space}])|[{space}]+")
 
 
+def joined_entries(vocabulary: list[bytes], ids: list[int]) -> bytes:
+    """The bytes that token ids stand for."""
+    return b"".join(map(vocabulary.__getitem__, ids))
+
+
 class PerfectHash:
     """A minimal perfect hash of fixed keys: ``n`` keys in ``n`` slots, one probe per lookup.
 
@@ -123,7 +128,7 @@ class BytePairCoder(dict):
         return list(chain.from_iterable(map(self.__getitem__, tokens)))
 
     def decode(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.vocabulary.__getitem__, ids))
+        return joined_entries(self.vocabulary, ids)
 
     def merge(self, token: bytes) -> tuple[int, ...]:
         """Joins the adjacent pair of lowest rank, the leftmost first, until no pair is in the vocabulary.
@@ -183,12 +188,13 @@ def encode_documents(documents: DataFrame, coder: BytePairCoder) -> DataFrame:
 
 def decode_documents(encoded: DataFrame, coder: BytePairCoder) -> DataFrame:
     """``doc_id, ids, decoded`` for rows of ``doc_id, ids``: the UTF-8 bytes that the ids stand for."""
-    shared = encoded.sparkSession.sparkContext.broadcast(coder)
+    shared = encoded.sparkSession.sparkContext.broadcast(coder.vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value
+        vocabulary = shared.value
         for batch in batches:
-            texts = [own.decode(np.frombuffer(ids.as_py() or b"", "<u4").tolist()) for ids in batch.column("ids")]
+            texts = [joined_entries(vocabulary, np.frombuffer(ids.as_py() or b"", "<u4").tolist())
+                     for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"),
                                               pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
