@@ -37,8 +37,22 @@ def with_neighbours(df: DataFrame, group: Sequence[str], order: Sequence[str], v
 
 
 def median(values: Column) -> Column:
-    """The median of an array of numbers: the mean of the middle two if their number is even."""
-    ordered = F.sort_array(values)
-    size = F.size(values)
-    low, high = F.floor((size - 1) / 2).cast("int"), F.floor(size / 2).cast("int")
-    return (F.get(ordered, low) + F.get(ordered, high)) / 2
+    """The median of an array of numbers: the mean of the middle two if their number is even.
+
+    The array is sorted as the one element of another array, so that both of
+    the middle values come from the same sort.
+    """
+    def middle(ordered: Column) -> Column:
+        size = F.size(ordered)
+        low, high = F.floor((size - 1) / 2).cast("int"), F.floor(size / 2).cast("int")
+        return (F.get(ordered, low) + F.get(ordered, high)) / 2
+
+    return F.get(F.transform(F.array(F.sort_array(values)), middle), F.lit(0))
+
+
+def median_and_deviation(values: Column) -> Column:
+    """``middle, spread``: the median of an array of numbers and the median of their distances from it."""
+    def measured(middle: Column) -> Column:
+        return F.struct(middle.alias("middle"), median(F.transform(values, lambda value: F.abs(value - middle))).alias("spread"))
+
+    return F.get(F.transform(F.array(median(values)), measured), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slidewise.operators.neighbours import BLOCK_ROWS, median, with_neighbours
+from slidewise.operators.neighbours import BLOCK_ROWS, median_and_deviation, with_neighbours
 from slidewise.operators.ordered import block_shift, with_order_stats
 from slidewise.operators.windows import DECAY, floor_to, window_positions
 from slidewise.plans.common import conformed, order_shifts, written_once
@@ -33,10 +33,14 @@ def series_spikes(spark: SparkSession, data_dir: str, reach: int = 10, threshold
     seq, ts = order_shifts(spark, data_dir)
     near = with_neighbours(readings, ["id"], ["timestamp", "seq"], "reading", reach, shift=seq, lead_shift=ts,
                            block_rows=block_rows)
-    near = near.withColumn("local_median", median(F.col("neighbours")))
-    spread = median(F.transform("neighbours", lambda value: F.abs(value - F.col("local_median"))))
-    off = F.abs(F.col("reading") - F.col("local_median"))
-    return near.where(off > threshold * MAD_SCALE * spread).select("seq", "id", "timestamp", "reading", "local_median")
+
+    def spike(near: Column) -> Column:
+        off = F.abs(F.col("reading") - near["middle"])
+        return F.when(off > threshold * MAD_SCALE * near["spread"], near["middle"])
+
+    # A filter on a computed column would compute it again wherever the condition names it; rows are exploded from it instead.
+    found = F.filter(F.transform(F.array(median_and_deviation(F.col("neighbours"))), spike), lambda middle: middle.isNotNull())
+    return near.select("seq", "id", "timestamp", "reading", F.explode(found).alias("local_median"))
 
 
 def next_after(points: DataFrame, asked: DataFrame, key: str, time: str, value: str) -> DataFrame:

@@ -46,6 +46,11 @@ def test_spikes_equal_a_plain_search(spark, landed):
     assert all(math.isclose(got[seq], want[seq]) for seq in want)
 
 
+def test_a_neighbourhood_is_sorted_once_for_each_median(spark, landed):
+    plan = signal_jobs.series_spikes(spark, landed[0])._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") == 2
+
+
 def test_neighbourhoods_do_not_depend_on_the_blocks(spark):
     rows = spark.range(500).select((F.col("id") % 2).alias("g"), "id", (F.col("id") * 1.0).alias("v"))
     found = [{row.id: row.neighbours for row in neighbours.with_neighbours(
