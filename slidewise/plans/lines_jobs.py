@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slidewise.functions.jsonline import parse_line
-from slidewise.plans.common import conformed_once, order_shifts
+from slidewise.plans.common import conformed, order_shifts
 from slidewise.session import apply_defaults, run_dir
 from slidewise.sinks.lines import MAX_BYTES, export_report, reading_lines, write_reading_lines
-from slidewise.sources.tables import read_table
+from slidewise.sources.tables import read_table, written_once
 
 
 def path_series_id(path_col: str = "path"):
@@ -96,10 +96,14 @@ def lines_keyed_minute_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_reading_lines(spark: SparkSession, data_dir: str, export_dir: str | None = None,
                          max_bytes: int = MAX_BYTES) -> DataFrame:
-    """Export the clean readings as JSON lines in the landing layout, and report every folder's files."""
+    """Export the clean readings as JSON lines in the landing layout, and report every folder's files.
+
+    The lines are stored first: placing them in files reads their sizes several times.
+    """
     path = export_dir or run_dir(spark, "exported-lines")
     seq, ts = order_shifts(spark, data_dir)
-    write_reading_lines(reading_lines(conformed_once(spark, data_dir)), path, max_bytes, shift=seq, lead_shift=ts)
+    lines = written_once(reading_lines(conformed(spark, data_dir)), "reading-lines")
+    write_reading_lines(lines, path, max_bytes, shift=seq, lead_shift=ts)
     return export_report(spark, path)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slidewise.plans import lines_jobs, results_jobs, stream_jobs, windowed
 from slidewise.plans.common import conformed
+from slidewise.schema import LANDED_READINGS
 from slidewise.sinks.lines import export_report, reading_lines, write_reading_lines
 from slidewise.sinks.parts import merge_into_parts, replace_rows
 from slidewise.sources.tables import read_written
@@ -96,3 +97,13 @@ def test_a_second_export_replaces_the_first(spark, tmp_path):
                                      "seq long, id int, reading double, timestamp long")
         write_reading_lines(reading_lines(rows), path, shift=4)
     assert [(r.folder, r.lines, r.files) for r in export_report(spark, path).collect()] == [("dt=1970-01-03/series=1", 5, 1)]
+
+
+def test_exported_lines_are_made_once(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, 7, 2.5, 1000)], LANDED_READINGS).write.parquet(str(tmp_path / "readings.parquet"))
+    plans = []
+    monkeypatch.setattr(lines_jobs, "write_reading_lines", lambda lines, *args, **kwargs: plans.append(
+        lines._jdf.queryExecution().optimizedPlan().toString()))
+    monkeypatch.setattr(lines_jobs, "export_report", lambda *args: None)
+    lines_jobs.export_small_files(spark, str(tmp_path))
+    assert plans and "_format_udf" not in plans[0]
