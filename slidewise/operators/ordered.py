@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 # Target rows per block.  Blocks are sorted in one task, so this bounds the
 # memory of the per-block window whatever the size of the group.
-DEFAULT_ROWS_PER_BLOCK = 1 << 22
+DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
 
 def block_shift(df: DataFrame, column: str, rows_per_block: int | None = None) -> int:
@@ -81,6 +81,21 @@ def block_shifts(df: DataFrame, columns: Sequence[str], rows_per_block: int | No
     return out
 
 
+# Rows that one task sorts or aggregates; each takes a few hundred bytes of memory there.
+ROWS_PER_TASK = 1 << 20
+
+
+def dealt_out(rows: DataFrame, keys: Sequence[str], total: int) -> DataFrame:
+    """``rows`` shuffled by ``keys``, in so many parts that a task's share does not grow with their number ``total``.
+
+    Up to ``ROWS_PER_TASK`` rows per core they stay as they are: Spark's own shuffles do then.
+    """
+    parts = -(-total // ROWS_PER_TASK)
+    if parts <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(parts, *keys)
+
+
 def _non_null_keys(df: DataFrame, group: Sequence[str]) -> tuple[DataFrame, list[str]]:
     """Stand-in group keys that are never null: the value with nulls replaced, plus a null flag.
 
@@ -115,32 +130,39 @@ def split_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], sh
     more than twice ``rows_per_block`` rows is cut again at quantiles of that
     column, into as many parts as it needs.  Only a single value that is too
     large by itself is split on, by the other columns and the shifted last one.
+
+    There is at most one crowded range in ``2 * rows_per_block`` rows, so their
+    cuts are broadcast and the rows stay where they are.
     """
     first, others, tiebreak = order[0], list(order[1:-1]), order[-1]
     types = dict(rows.dtypes)
     keys = [*group, "_c1"]
     rows = rows.withColumn("_c1", F.shiftright(F.col(first).cast("long"), lead_shift))
     full = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 2 * rows_per_block)
-    cuts = rows.select(*keys, first).join(full, on=keys).groupBy(*keys).agg(
+    cuts = rows.select(*keys, first).join(F.broadcast(full), on=keys).groupBy(*keys).agg(
         F.max("_n").alias("_n"),
         F.percentile_approx(first, [k / RANGE_CUTS for k in range(1, RANGE_CUTS)], 10_000).alias("_cuts"))
-    rows = rows.join(cuts, on=keys, how="left")
-    below = F.size(F.filter("_cuts", lambda cut: cut < F.col(first)))
-    equal = F.size(F.filter("_cuts", lambda cut: cut == F.col(first)))
+    # Rows are compared with the borders of the parts only.  A value over at least one part's share of the quantiles is
+    # the last one in its part.
     parts = F.least(F.ceil(F.col("_n") / rows_per_block), F.lit(RANGE_CUTS))
-    split = F.col("_cuts").isNotNull()
-    rows = rows.withColumn("_sub", F.when(split, F.floor(below * parts / RANGE_CUTS)).otherwise(0))
-    # A value over at least one part's share of the quantiles is the last one in its part.
-    rows = rows.withColumn("_heavy", F.when(split, equal * parts >= RANGE_CUTS).otherwise(False))
+    share = F.ceil(RANGE_CUTS / parts).cast("int")
+    borders = F.transform(F.sequence(F.lit(1).cast("long"), parts - 1),
+                          lambda k: F.get("_cuts", F.ceil(k * RANGE_CUTS / parts).cast("int") - 1))
+    large = F.array_distinct(F.filter("_cuts", lambda cut, k: F.get("_cuts", k - share + 1) == cut))
+    cuts = cuts.select(*keys, borders.alias("_bounds"), large.alias("_large"))
+    rows = rows.join(F.broadcast(cuts), on=keys, how="left")
+    split = F.col("_bounds").isNotNull()
+    rows = rows.withColumn("_sub", F.when(split, F.size(F.filter("_bounds", lambda bound: bound < F.col(first)))).otherwise(0))
+    rows = rows.withColumn("_heavy", F.when(split, F.array_contains("_large", F.col(first))).otherwise(False))
     fine = [f"_f{i}" for i in range(len(others))]
     for name, col in zip(fine, others):
         rows = rows.withColumn(name, F.when(F.col("_heavy"), F.col(col)).otherwise(F.lit(0).cast(types[col])))
     rows = rows.withColumn("_blk", F.when(F.col("_heavy"), F.shiftright(F.col(tiebreak), shift)).otherwise(F.lit(0)))
-    return rows.drop("_n", "_cuts"), ["_c1", "_sub", "_heavy", *fine, "_blk"]
+    return rows.drop("_bounds", "_large"), ["_c1", "_sub", "_heavy", *fine, "_blk"]
 
 
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
-                     lead_shift: int | None = None, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+                     lead_shift: int | None = None, rows_per_block: int | None = None,
                      position: str | None = None, group_count: str | None = None,
                      sum_before: tuple[str, str] | None = None,
                      max_before: tuple[str, str] | None = None,
@@ -174,7 +196,7 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     if lead:
         if lead_shift is None:
             lead_shift = block_shift(df, lead[0], rows_per_block)
-        rows, block_order = split_ranges(rows, group, order, shift, lead_shift, rows_per_block)
+        rows, block_order = split_ranges(rows, group, order, shift, lead_shift, rows_per_block or DEFAULT_ROWS_PER_BLOCK)
     else:
         rows = rows.withColumn("_blk", F.shiftright(F.col(tiebreak), shift))
         block_order = ["_blk"]
@@ -202,7 +224,9 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
         prefix.append(F.lag("_bl").over(by_block).alias("_blp"))
     prefixes = blocks.select(*bkeys, *prefix)
 
-    joined = rows.join(prefixes, on=bkeys, how="inner")
+    # Both sides are dealt out alike, or else the join would shuffle the rows again.
+    total = df.count()
+    joined = dealt_out(rows, bkeys, total).join(dealt_out(prefixes, bkeys, total), on=bkeys, how="inner")
     in_block = Window.partitionBy(*bkeys).orderBy(*order)
     earlier_rows = in_block.rowsBetween(Window.unboundedPreceding, -1)
     out = joined

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slidewise.operators.neighbours import BLOCK_ROWS, median_and_deviation, with_neighbours
@@ -88,6 +88,32 @@ def _value_order(column: str) -> Column:
     return (F.signum(column) * F.log1p(F.abs(column)) * (1 << 40)).cast("long")
 
 
+def side_medians(ranked: DataFrame) -> DataFrame:
+    """``id, level_before, level_after``: the medians of ``value`` where ``after`` is false and where it is true.
+
+    ``twice_rank`` tells the order of an id's ``n`` values, equal ones alike.  Rows
+    are counted by range of ranks first, in at least 64 ranges an id and more for
+    long series; only the ranges that hold the middle of a side are then counted
+    by rank, so few rows are moved for their place in the order.
+    """
+    side = ["id", "after"]
+    rows = ranked.withColumn("part", F.expr("twice_rank * (64 + n div 65536) div (2 * n + 1)")).drop("n")
+    along = Window.partitionBy(*side).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = rows.groupBy(*side, "part").agg(F.count(F.lit(1)).alias("n")).select(
+        *side, "part", "n", F.coalesce(F.sum("n").over(along), F.lit(0)).alias("before"),
+        F.sum("n").over(Window.partitionBy(*side)).alias("size"))
+    middle = written_once(parts.where("before <= size div 2 and before + n > (size - 1) div 2").drop("n"), "middle-ranks")
+
+    values = rows.join(middle, [*side, "part"]).groupBy(*side, "part", "before", "size", "twice_rank", "value").agg(
+        F.count(F.lit(1)).alias("n"))
+    within = Window.partitionBy(*side, "part").orderBy("twice_rank").rowsBetween(Window.unboundedPreceding, -1)
+    placed = values.withColumn("at", F.col("before") + F.coalesce(F.sum("n").over(within), F.lit(0)))
+    places = placed.withColumn("place", F.explode(F.expr("array_distinct(array((size - 1) div 2, size div 2))")))
+    return places.where("place >= at and place < at + n").groupBy("id").agg(
+        F.avg(F.when(~F.col("after"), F.col("value"))).alias("level_before"),
+        F.avg(F.when(F.col("after"), F.col("value"))).alias("level_after"))
+
+
 def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each series' level shifted most, with the medians on either side (Pettitt's rank test).
 
@@ -99,11 +125,12 @@ def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
     readings = finite_readings(spark, data_dir).select(
         "id", "timestamp", "seq", (F.col("reading") + F.lit(0.0)).alias("value"))  # makes -0.0 equal 0.0
     seq, ts = order_shifts(spark, data_dir)
-    by_value = ["_range", "value", "seq"]
 
-    values = written_once(readings.groupBy("id", "value").agg(F.count(F.lit(1)).alias("ties"), F.min("seq").alias("seq"))
-                          .withColumn("_range", _value_order("value")), "distinct-values")
-    ranks = with_order_stats(values, ["id"], by_value, shift=seq, sum_before=("ties", "below"), nullable_groups=False).select(
+    values = written_once(readings.groupBy("id", "value").agg(F.count(F.lit(1)).alias("ties")), "distinct-values").withColumn(
+        "_range", _value_order("value"))
+    # A value stands once per id, so the last column of the order never decides.
+    ranks = with_order_stats(values, ["id"], ["_range", "value", "ties"], shift=0, sum_before=("ties", "below"),
+                             nullable_groups=False).select(
         "id", "value", (2 * F.col("below") + F.col("ties") + 1).alias("twice_rank"))
     ranked = written_once(readings.join(ranks, ["id", "value"]), "ranked-readings")
 
@@ -116,12 +143,7 @@ def series_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
         "level-shifts")
 
     after = F.struct("timestamp", "seq") >= F.struct("shift_timestamp", "shift_seq")
-    sides = written_once(ranked.join(shifts, "id").select("id", after.alias("after"), "value", "seq", _value_order("value")
-                                                          .alias("_range")), "sides-of-shifts")
-    placed = with_order_stats(sides, ["id", "after"], by_value, shift=seq, position="at", group_count="size", nullable_groups=False)
-    middle = placed.where("at in ((size - 1) div 2, size div 2)")
-    levels = middle.groupBy("id").agg(F.avg(F.when(~F.col("after"), F.col("value"))).alias("level_before"),
-                                      F.avg(F.when(F.col("after"), F.col("value"))).alias("level_after"))
+    levels = side_medians(ranked.join(shifts, "id").select("id", after.alias("after"), "value", "twice_rank", "n"))
     n = F.col("n").cast("double")
     chance = 2 * F.exp(-6 * F.pow(F.col("u").cast("double"), 2) / (n * n * n + n * n))
     return shifts.join(levels, "id").select("id", "n", "shift_seq", "shift_timestamp", "u",

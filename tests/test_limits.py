@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from slidewise.functions.exact import partial_sums, total_sums
 from slidewise.functions.jsonline import classify_line
+from slidewise.operators import ordered
 from slidewise.operators.ordered import split_ranges
 from slidewise.operators.windows import SHIPPED_DECAY, weighted_average
 from slidewise.plans import late_jobs, series_jobs, stream_jobs
@@ -45,6 +46,24 @@ def test_blocks_stay_near_rows_over_target(spark):
         assert len(sizes) <= 60 and max(sizes) <= 2500
 
 
+def test_rows_are_shuffled_once_for_their_order_in_tasks_of_limited_size(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    spark.range(20_000).select((F.col("id") % 7).alias("g"), F.col("id").alias("t"), F.col("id").alias("seq")).write.parquet(
+        str(tmp_path / "rows"))
+    df = ordered.with_order_stats(spark.read.parquet(str(tmp_path / "rows")), ["g"], ["t", "seq"], shift=10, lead_shift=9,
+                                  position="at", nullable_groups=False)
+    tasks = df.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 10 and max(row["count"] for row in tasks) < 5000
+    assert df.where("at != t div 7").isEmpty()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df.explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # One for the rows; the small tables of ranges and blocks take the others.
+    assert capsys.readouterr().out.count("REPARTITION_BY_NUM") == 2
+
+
 def test_long_numbers_in_lines_are_set_aside_quickly():
     start = time.perf_counter()
     for text in ("9" * 5000, '"' + "9" * 5000 + '"', "1e1000000", "1e999999999"):

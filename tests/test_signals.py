@@ -109,3 +109,16 @@ def test_a_level_shift_is_found_beside_spikes_and_extreme_values(spark, tmp_path
     row, = signal_jobs.series_level_shifts(spark, str(tmp_path)).collect()
     assert (row.shift_seq, row.shift_timestamp, row.u) == (60, 60_000, 2400) and row.p_value < 1e-9
     assert (row.level_before, row.level_after) == (6.0, -6.0)
+
+
+def test_side_medians_count_ranks_and_move_few_rows(spark):
+    # Made-up series: a long one in two sides, one of equal values, and one with a reading on either side.
+    series = {1: [float(k * 37 % 5001) for k in range(5001)], 2: [4.0] * 300, 3: [1.0, 9.0]}
+    rows = []
+    for i, values in series.items():
+        order = sorted(values)
+        first, last = {x: k for k, x in reversed([*enumerate(order)])}, {x: k for k, x in enumerate(order)}
+        rows += [(i, k >= len(values) // 2, x, first[x] + last[x] + 2, len(values)) for k, x in enumerate(values)]
+    df = spark.createDataFrame(rows, "id int, after boolean, value double, twice_rank long, n long")
+    got = {row.id: (row.level_before, row.level_after) for row in signal_jobs.side_medians(df).collect()}
+    assert got == {i: (median(x[:len(x) // 2]), median(x[len(x) // 2:])) for i, x in series.items()}
