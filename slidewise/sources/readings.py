@@ -7,7 +7,9 @@ timestamps and unknown ids are still valid readings.  Rows with a missing
 field are set aside in a quarantine that names the missing fields.
 
 The ``IS NOT NULL`` filters reach the Parquet scan; the one shuffle is the
-de-duplication by ``seq``, which has a map-side partial stage.
+de-duplication by ``seq``.  Copies are few, so the rows of a large table are
+dealt out as they are: looking for copies before that would hold all rows of a
+scan task in memory.
 """
 
 from __future__ import annotations
@@ -15,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slidewise.operators.ordered import dealt_out
 from slidewise.schema import READING_FIELDS
 
 _COLUMNS = ("seq",) + READING_FIELDS
@@ -29,7 +32,7 @@ def _all_present() -> Column:
 
 def valid_readings(raw: DataFrame) -> DataFrame:
     """One row per ``seq`` whose id, reading and timestamp are all present."""
-    return raw.select(*_COLUMNS).where(_all_present()).dropDuplicates(["seq"])
+    return dealt_out(raw.select(*_COLUMNS).where(_all_present()), ["seq"], raw.count()).dropDuplicates(["seq"])
 
 
 def null_fields(fields=READING_FIELDS) -> Column:

@@ -14,7 +14,7 @@ from slidewise.operators.windows import SHIPPED_DECAY, weighted_average
 from slidewise.plans import late_jobs, series_jobs, stream_jobs
 from slidewise.schema import TOPIC_RECORDS
 from slidewise.sinks.tables import read_latest, write_next
-from slidewise.sources.readings import require_complete
+from slidewise.sources.readings import require_complete, valid_readings
 
 SINGLE = [1e-300, 5e-324, 1e-20, 1.2345678901234567e-5, 2.4, -0.1, 1e15 + 0.5, 1e30, -1.7976931348623157e308, 0.0,
           *[2.0 ** k for k in range(-1070, 1023, 61)]]
@@ -118,3 +118,10 @@ def test_topic_job_runs_until_stopped(spark, small_dir, tmp_path):
         assert stream_jobs.read_emitted(spark, f"{work}/windows").count() > before
     finally:
         query.stop()
+
+
+def test_copies_are_looked_for_in_tasks_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(ordered, "ROWS_PER_TASK", 1000)
+    raw = spark.range(20_000).selectExpr("id div 2 seq", "1 id", "2.0D reading", "id div 2 timestamp")
+    tasks = valid_readings(raw).groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) == 20 and sum(row["count"] for row in tasks) == 10_000
