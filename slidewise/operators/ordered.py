@@ -161,6 +161,20 @@ def split_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[str], sh
     return rows.drop("_bounds", "_large"), ["_c1", "_sub", "_heavy", *fine, "_blk"]
 
 
+def _last_row(cols: Sequence[str], order: Sequence[str]) -> Column:
+    """Aggregate giving a struct of ``cols`` from the last row by ``order``.
+
+    Spark sorts all rows of a task to aggregate structs, but not for single
+    numbers.  Those are enough where the last row is the one with the largest
+    first order column, or where only that column is asked for.
+    """
+    if list(cols) == list(order[:1]):
+        return F.struct(F.max(order[0]).alias(order[0]))
+    if len(order) == 1:
+        return F.struct(*[F.max_by(col, order[0]).alias(col) for col in cols])
+    return F.max_by(F.struct(*cols), F.struct(*order))
+
+
 def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str], *, shift: int,
                      lead_shift: int | None = None, rows_per_block: int | None = None,
                      position: str | None = None, group_count: str | None = None,
@@ -208,7 +222,7 @@ def with_order_stats(df: DataFrame, group: Sequence[str], order: Sequence[str],
     if max_before:
         aggs.append(F.max(max_before[0]).alias("_bm"))
     if previous:
-        aggs.append(F.max_by(F.struct(*previous[0]), F.struct(*order)).alias("_bl"))
+        aggs.append(_last_row(previous[0], order).alias("_bl"))
     blocks = rows.groupBy(*bkeys).agg(*aggs)
 
     by_block = Window.partitionBy(*group).orderBy(*block_order)

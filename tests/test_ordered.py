@@ -1,5 +1,7 @@
 import random
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from slidewise.operators.ordered import block_shift, with_order_stats
@@ -67,3 +69,14 @@ def test_null_group_is_its_own_group(spark):
     got = {r.seq: (r.pos, r.n) for r in with_order_stats(df, ["g"], ["t", "seq"], shift=1, lead_shift=1,
                                                          position="pos", group_count="n").collect()}
     assert got == {1: (1, 2), 2: (0, 2), 3: (0, 1)}
+
+
+@pytest.mark.parametrize("order, cols", [(["t", "seq"], ["t"]), (["seq"], ["t", "v"])])
+def test_rows_are_not_sorted_to_find_the_last_of_each_block(spark, capsys, order, cols):
+    df = spark.range(3000).selectExpr("id % 3 g", "id * 7919 % 500 t", "id seq", "if(id % 5 = 0, null, id / 2D) v")
+    got = with_order_stats(df, ["g"], order, shift=6, lead_shift=5, previous=(cols, "prev"))
+    got.explain()
+    assert "SortAggregate" not in capsys.readouterr().out
+    before = F.lag(F.struct(*cols)).over(Window.partitionBy("g").orderBy(*order))
+    expected = {row.seq: row.prev for row in df.withColumn("prev", before).collect()}
+    assert {row.seq: row.prev for row in got.collect()} == expected
