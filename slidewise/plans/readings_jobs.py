@@ -60,7 +60,7 @@ def payload_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("d.timestamp").alias("timestamp"))
 
 
-def _resent_groups(readings: DataFrame) -> DataFrame:
+def resent_groups(readings: DataFrame) -> DataFrame:
     # Spark normalises NaN and -0.0 in grouping keys, so NaN groups with NaN
     # and 0.0 with -0.0, as the duplicate rule asks.
     return readings.groupBy("id", "timestamp", "reading")
@@ -68,14 +68,14 @@ def _resent_groups(readings: DataFrame) -> DataFrame:
 
 def resent_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings that arrived more than once under different ``seq``: same id, timestamp and value."""
-    groups = _resent_groups(conformed(spark, data_dir)).agg(
+    groups = resent_groups(conformed(spark, data_dir)).agg(
         F.count(F.lit(1)).alias("copies"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"))
     return groups.where(F.col("copies") >= 2)
 
 
 def dedupe_resent_frame(readings: DataFrame) -> DataFrame:
     """Keep the first arrival of each (id, timestamp, reading); idempotent."""
-    first = _resent_groups(readings).agg(F.min(F.struct("seq", "reading")).alias("first"))
+    first = resent_groups(readings).agg(F.min(F.struct("seq", "reading")).alias("first"))
     return first.select(F.col("first.seq").alias("seq"), "id", F.col("first.reading").alias("reading"), "timestamp")
 
 

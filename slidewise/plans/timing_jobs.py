@@ -11,7 +11,7 @@ from slidewise.operators.late import windows_dropped, with_prior_max
 from slidewise.operators.ordered import block_shift, with_order_stats
 from slidewise.operators.windows import floor_to, window_bounds, window_starts
 from slidewise.plans.common import conformed, conformed_once, order_shifts, seq_shift, written_once
-from slidewise.plans.readings_jobs import dedupe_resent_frame
+from slidewise.plans.readings_jobs import resent_groups
 from slidewise.plans.signal_jobs import finite_readings
 from slidewise.sources.readings import stamped_in_seconds
 from slidewise.sources.tables import read_table
@@ -100,7 +100,7 @@ def emitter_batches(spark: SparkSession, data_dir: str, gap_ms: int = 500) -> Da
     order = {"group": ["id"], "order": ["timestamp", "seq"], "shift": seq, "lead_shift": ts, "nullable_groups": False}
     placed = with_order_stats(readings, previous=(["timestamp"], "prev"), **order)
     pause = F.coalesce(F.col("timestamp") - F.col("prev.timestamp") >= gap_ms, F.lit(True))
-    first = dedupe_resent_frame(readings).select("seq", F.lit(False).alias("resent"))
+    first = resent_groups(readings).agg(F.min("seq").alias("seq")).select("seq", F.lit(False).alias("resent"))
     marked = written_once(placed.withColumn("begins", pause.cast("long")).drop("prev", "reading").join(
         first, "seq", "left").withColumn("resent", F.coalesce("resent", F.lit(True))), "marked-readings")
     numbered = with_order_stats(marked, sum_before=("begins", "before"), **order)

@@ -92,6 +92,19 @@ def test_batches_are_put_together_again(spark, landed):
     assert sum(row[4] for row in want) > 10 and sum(row[5] for row in want) > 10
 
 
+def test_resent_readings_are_found_without_sorting(spark, landed, monkeypatch, capsys):
+    store = timing_jobs.written_once
+
+    def shown(df, name):
+        df.explain()
+        return store(df, name)
+
+    monkeypatch.setattr(timing_jobs, "written_once", shown)
+    timing_jobs.emitter_batches(spark, landed[0])
+    plans = capsys.readouterr().out
+    assert "Window" in plans and "SortAggregate" not in plans
+
+
 def test_grid_lies_on_the_lines_between_points(spark, landed):
     folder, rows = landed
     series, want = defaultdict(lambda: defaultdict(list)), {}
