@@ -30,11 +30,15 @@ HIDDEN = 8
 NEIGHBOURS = (-2, -1, 1, 2)
 NEAR = HIDDEN * len(NEIGHBOURS)
 BATCH = 32768
+# Scoring changes no weights, so it takes more tokens at once: more of them are equal and share their way up the tree.
+SCORE_BATCH = 16 * BATCH
+# This many tokens below one node go up the tree together.
+LONG_RUN = 512
+CACHED_BYTES = 32768
 CHUNK_BYTES = 2_000_000
 # A task trains on about this many words, so that the copies to be averaged are few.
 TASK_WORDS = 20_000_000
 BLOCK_ROWS = 4096
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BASE = 0x9E3779B97F4A7C15
 _CODES, _INNER, _FINAL = np.split(np.random.default_rng(1).integers(0, 1 << 64, 258, np.uint64), [256, 257])
 
@@ -52,13 +56,18 @@ class Words:
 
     def __init__(self, texts: list[bytes]):
         self.raw = np.frombuffer(b"\n".join(texts) + b"\n", np.uint8)
-        edges = np.flatnonzero(np.diff(_SPACE[self.raw], prepend=True))
+        space = (self.raw == 32) | (self.raw - np.uint8(9) < 5)
+        edges = np.flatnonzero(np.diff(space, prepend=True))
         self.starts, self.ends = edges[::2], edges[1::2]
         self.borders = np.cumsum([0, *(len(text) + 1 for text in texts)])
         room = 1 << len(self.raw).bit_length()
         self.back = _powers(pow(_BASE, -1, 1 << 64), room)
         self.sums = np.zeros(len(self.raw) + 1, np.uint64)
-        np.cumsum(_CODES[self.raw] * _powers(_BASE, room)[:len(self.raw)], out=self.sums[1:])
+        powers, sums = _powers(_BASE, room), self.sums[1:]
+        for start in range(0, len(sums), CACHED_BYTES):
+            part = slice(start, min(start + CACHED_BYTES, len(sums)))
+            np.multiply(_CODES[self.raw[part]], powers[part], out=sums[part])
+        np.cumsum(sums, out=sums)
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return (self.sums[ends] - self.sums[starts]) * self.back[starts]
@@ -102,8 +111,10 @@ class Vocabulary:
         """The token of every key, -1 where there is none."""
         if not len(self.keys):
             return np.full(len(keys), -1, np.int32)
+        # Most words of a text come again: each is looked up once, in ascending order.
+        keys, again = np.unique(keys, return_inverse=True)
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        return np.where(self.keys[at] == keys, self.ids[at], np.int32(-1))
+        return np.where(self.keys[at] == keys, self.ids[at], np.int32(-1))[again]
 
 
 def sequence(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -125,6 +136,24 @@ def sequence(texts: list[bytes], vocabulary: Vocabulary) -> tuple[np.ndarray, np
     return out, places, counts, words.per_text(words.starts)
 
 
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values begin."""
+    return np.flatnonzero(np.concatenate(([True], values[1:] != values[:-1])))
+
+
+def _climbs(nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many nodes each leaf goes up a tree until ``LONG_RUN`` tokens have met, or the root is reached."""
+    climbs, step = np.zeros(len(nodes), np.uint8), 0
+    left = np.arange(len(nodes))
+    while len(left):
+        first = _firsts(nodes)
+        short = (np.add.reduceat(counts[left], first) < LONG_RUN) & (nodes[first] > 1)
+        short = np.repeat(short, np.diff(first, append=len(nodes)))
+        left, nodes, step = left[short], nodes[short] >> 1, step + 1
+        climbs[left] = step
+    return climbs
+
+
 class WindowNetwork:
     """One row of weights per token and one for the gap.
 
@@ -137,14 +166,22 @@ class WindowNetwork:
     WIDTH = NEAR + HIDDEN + 1
 
     def __init__(self, weights: np.ndarray):
-        self.weights = weights
+        # Rows are read in ascending order, one column after the other.
+        self.weights = np.asfortranarray(weights)
         self.tokens = len(weights) - 1
+        self._slots = np.empty(len(weights), np.int32)
+
+    def _distinct(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``rows`` holds each row's number for the last time, and for every entry which place that is."""
+        self._slots[rows] = np.arange(len(rows))
+        at = self._slots[rows]
+        return np.flatnonzero(at == np.arange(len(rows))), at
 
     @classmethod
     def from_counts(cls, counts: np.ndarray) -> WindowNetwork:
         """Small random neighbour rows, and nodes that give every token its share of the corpus."""
         size = len(counts)
-        weights = np.zeros((size + 1, cls.WIDTH), np.float32)
+        weights = np.zeros((size + 1, cls.WIDTH), np.float32, order="F")
         for start in range(0, size + 1, BLOCK_ROWS):
             weights[start:start + BLOCK_ROWS, :NEAR] = cls.first_neighbours(start)[:size + 1 - start]
         weights[:, -1] = cls.first_nodes(counts)
@@ -177,38 +214,75 @@ class WindowNetwork:
         """
         if not len(places):
             return np.empty(0)
-        known, local = np.unique(ids[places[0] - 2:places[-1] + 3], return_inverse=True)
-        local = local.astype(np.int32)
-        places = places - places[0] + 2
-        # Equal tokens side by side: those below a node of the tree are then one run.
-        order = np.argsort(local[places], kind="stable")
+        ids, places = ids[places[0] - 2:places[-1] + 3], places - places[0] + 2
+        known = np.sort(ids[self._distinct(ids)[0]])
+        self._slots[known] = np.arange(len(known))
+        local = self._slots[ids]
+        counts = np.bincount(local[places], minlength=len(known))
+        tokens = np.flatnonzero(counts)
+        climbs = _climbs(known[tokens] + self.tokens, counts[tokens])
+        # Tokens that climb equally far side by side: those below a node of the tree are then one run.
+        by_climb = np.argsort(climbs, kind="stable")
+        tokens, climbs = tokens[by_climb], climbs[by_climb]
+        rank = np.zeros(len(known), np.min_scalar_type(len(known)))
+        rank[tokens] = np.arange(len(tokens))
+        order = np.argsort(rank[local[places]], kind="stable")
         places = places[order]
-        near = np.ascontiguousarray(self.weights[known, :NEAR].T)
-        hidden = np.ones((HIDDEN + 1, len(places)), near.dtype)
+        table = self.weights.T
+        near = table[:NEAR].take(known, axis=1).reshape(len(NEIGHBOURS), HIDDEN, -1).transpose(0, 2, 1).copy()
         beside = [local[places + offset] for offset in NEIGHBOURS]
-        np.tanh(sum(near[k * HIDDEN:(k + 1) * HIDDEN].take(at, axis=1) for k, at in enumerate(beside)), out=hidden[:HIDDEN])
-        runs = np.flatnonzero(np.diff(local[places], prepend=-1))
-        nodes = known[local[places[runs]]] + self.tokens
+        hidden = np.ones((HIDDEN + 1, len(places)), near.dtype)
+        hidden[:HIDDEN] = sum(rows.take(at, axis=0) for rows, at in zip(near, beside)).T
+        np.tanh(hidden[:HIDDEN], out=hidden[:HIDDEN])
         found, back = np.zeros(len(places), near.dtype), np.zeros_like(hidden)
-        while nodes[-1] > 1:
-            sizes = np.diff(runs, append=len(places))
-            side = np.repeat(np.where(nodes > 1, 2 * (nodes & 1) - 1, 0).astype(near.dtype), sizes)
-            nodes = nodes >> 1
-            new = np.diff(nodes, prepend=-1) > 0
-            nodes, runs = nodes[new], runs[new]
-            at = np.repeat(np.arange(len(runs)), np.diff(runs, append=len(places)))
-            weights = np.ascontiguousarray(self.weights[nodes, NEAR:].T).take(at, axis=1)
-            score = side * (weights * hidden).sum(axis=0)
-            loss = np.log(1 + np.exp(-np.abs(score))) - np.minimum(score, 0)
-            found -= loss * np.abs(side)
-            if learn:
-                error = side * (1 - np.exp(-loss))
-                learn(nodes, slice(NEAR, None), np.add.reduceat(error * hidden, runs, axis=1).T)
-                weights *= error
-                back += weights
+        rows, slopes = [], []
+
+        def turn(score: np.ndarray, run: slice) -> np.ndarray:
+            """Adds the log-chance of turns with these scores to ``found``; the slopes by the scores."""
+            other = np.exp(-np.abs(score))
+            loss = np.log(1 + other) - np.minimum(score, 0)
+            found[run] -= loss.sum(axis=0) if loss.ndim > 1 else loss
+            return np.where(score > 0, other, 1) / (1 + other) if learn else loss
+
+        nodes, sizes = known[tokens] + self.tokens, counts[tokens]
+        start = step = 0
+        while len(nodes):
+            # Long runs take the rest of their way to the root at once, as products of matrices.
+            ready = np.searchsorted(climbs, step, "right")
+            for node, size in zip(nodes[:ready].tolist(), sizes[:ready].tolist()):
+                run, start = slice(start, start + size), start + size
+                if node > 1:
+                    way = node >> np.arange(node.bit_length() - 1)
+                    side, way = (2 * (way & 1) - 1).astype(near.dtype), way >> 1
+                    weights = side * table[NEAR:].take(way, axis=1)
+                    error = turn(weights.T @ hidden[:, run], run)
+                    if learn:
+                        rows.append(way)
+                        slopes.append(side * (hidden[:, run] @ error.T))
+                        back[:, run] += weights @ error
+            nodes, climbs, sizes = nodes[ready:], climbs[ready:], sizes[ready:]
+            if len(nodes):
+                # All others go up by one node.
+                run, at = slice(start, None), np.repeat(np.arange(len(nodes)), sizes)
+                side, nodes = (2 * (nodes & 1) - 1).astype(near.dtype), nodes >> 1
+                weights = (side * table[NEAR:].take(nodes, axis=1)).take(at, axis=1)
+                error = turn(np.einsum("ij,ij->j", weights, hidden[:, run]), run)
+                if learn:
+                    rows.append(nodes)
+                    slopes.append(side * np.add.reduceat(error * hidden[:, run], np.cumsum(sizes) - sizes, axis=1))
+                    weights *= error
+                    back[:, run] += weights
+                first = _firsts(nodes)
+                nodes, climbs, sizes = nodes[first], climbs[first], np.add.reduceat(sizes, first)
+            step += 1
         if learn:
-            back = back[:HIDDEN] * (1 - hidden[:HIDDEN] ** 2)
-            learn(known, slice(NEAR), np.stack([np.bincount(at, unit, len(known)) for at in beside for unit in back], axis=1))
+            if rows:
+                every = np.concatenate(rows)
+                own, at = self._distinct(every)
+                learn(every[own], slice(NEAR, None),
+                      np.stack([np.bincount(at, unit)[own] for unit in np.concatenate(slopes, axis=1)]).T)
+            back = (back[:HIDDEN] * (1 - hidden[:HIDDEN] ** 2)).astype(float)
+            learn(known, slice(NEAR), np.stack([np.bincount(at, unit, len(known)) for at in beside for unit in back]).T)
         out = np.empty_like(found)
         out[order] = found
         return out
@@ -220,8 +294,10 @@ class WindowNetwork:
         """
         def learn(rows: np.ndarray, columns: slice, slope: np.ndarray) -> None:
             part = int(columns.start is not None)
-            past[rows, part] += (slope ** 2).mean(axis=1)
-            self.weights[rows, columns] += rate * slope / (np.sqrt(past[rows, part]) + 1e-6)[:, None]
+            sums = past[rows, part] + np.einsum("ij,ij->i", slope, slope) / slope.shape[1]
+            past[rows, part], scale = sums, rate / (np.sqrt(sums) + 1e-6)
+            for weights, change in zip(self.weights.T[columns], slope.T):
+                weights[rows] += scale * change
 
         for start in range(0, len(places), BATCH):
             self.log_probabilities(ids, places[start:start + BATCH], learn)
@@ -328,7 +404,7 @@ def score_documents(documents: DataFrame, vocabulary: Vocabulary, network: Windo
         own = WindowNetwork(weights)
         for doc_ids, chunk in _chunks(batches):
             ids, places, tokens, words = sequence(chunk, known)
-            scores = [own.log_probabilities(ids, places[a:a + BATCH]) for a in range(0, len(places), BATCH)]
+            scores = [own.log_probabilities(ids, places[a:a + SCORE_BATCH]) for a in range(0, len(places), SCORE_BATCH)]
             total = np.concatenate(([0.0], np.cumsum(np.concatenate([np.empty(0), *scores]))))
             ends = np.cumsum(tokens)
             yield pa.RecordBatch.from_arrays(

@@ -146,6 +146,33 @@ def test_network_slope_and_fit(documents):
     assert scores[0].per_word > scores[98].per_word and scores[99].n_words == 0 and scores[99].per_word is None
 
 
+def test_repeated_words_are_looked_up_once(monkeypatch):
+    looked_up, search = [], np.searchsorted
+    vocabulary = masked_lm.Vocabulary(masked_lm.Words([b"red green"]).keys(), np.array([9, 7]))
+    keys = masked_lm.Words([b"red blue green red " * 50]).keys()
+    monkeypatch.setattr(np, "searchsorted", lambda known, wanted: looked_up.append(len(wanted)) or search(known, wanted))
+    red, green = masked_lm.BYTES, masked_lm.BYTES + 1
+    assert vocabulary.find(keys).tolist() == [red, -1, green, red] * 50 and looked_up == [3]
+
+
+def test_tokens_score_alike_alone_and_together(monkeypatch):
+    rnd = np.random.default_rng(4)
+    weights = rnd.normal(0, 0.3, (601, masked_lm.WindowNetwork.WIDTH))
+    ids = np.concatenate([[600, 600], (600 * rnd.random(3000) ** 4).astype(int), [600, 600]])
+    results = []
+    for long_run in (1, 30, 10_000):
+        monkeypatch.setattr(masked_lm, "LONG_RUN", long_run)
+        slope = np.zeros_like(weights)
+
+        def learn(rows, columns, values):
+            assert len(set(rows.tolist())) == len(rows)
+            slope[rows, columns] += values
+
+        results.append((masked_lm.WindowNetwork(weights).log_probabilities(ids, np.arange(2, 3002), learn), slope))
+    for scores, slope in results[1:]:
+        assert scores == pytest.approx(results[0][0]) and slope == pytest.approx(results[0][1], abs=1e-9)
+
+
 def test_every_word_counts_in_the_likelihood(documents):
     frequent = [f"uncommonly-long-word-{i}" for i in range(600)]
     rows = documents(*[(i, " ".join(frequent)) for i in range(6)], (10, "see extraordinary things"), (11, "see extraordinury things"),
